@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from clickgraph.schemas import PAIR_SCHEMA
 
 # Options that make a headed CSV round trip exact: quotes inside quoted fields
-# are doubled, spaces at either end of a field are kept, empty text is written
-# as "" and read back as empty text, while a null is an empty field.
-CSV_OPTIONS = {
+# are doubled and spaces at either end of a field are kept. Spark writes empty
+# text as "" and a null as an empty field. On read, an empty field is null
+# whatever nullValue says, so nullValue is set to the NUL character, which no
+# title holds; that keeps "" as empty text.
+CSV_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
-    "multiLine": "true",
 }
+CSV_WRITE_OPTIONS = {**CSV_COMMON, "nullValue": ""}
+CSV_READ_OPTIONS = {**CSV_COMMON, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def select_pairs(df: DataFrame) -> DataFrame:
@@ -54,9 +55,9 @@ def write_pairs_csv(pairs: DataFrame, path: str, single_file: bool = True) -> No
     out = select_pairs(pairs)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the headed CSV back with the declared schema."""
-    return spark.read.schema(PAIR_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(PAIR_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
