@@ -17,12 +17,26 @@ from clickgraph.operators.topk import top_k, top_k_per_key
 
 # Orders of the stored layouts: by source, count descending then topic; by
 # topic, count descending then source; ranks by 6-decimal rank then topic;
-# live points newest first, larger count first.
-BY_SOURCE_ORDER = [F.col("count").desc(), F.col("topic").asc_nulls_last()]
-BY_TOPIC_ORDER = [F.col("count").desc(), F.col("source").asc_nulls_last()]
-RANK_ORDER = [F.round("rank", 6).desc(), F.col("topic").asc_nulls_last()]
-NEWEST_FIRST = [F.col("timestamp").desc(), F.col("count").desc(), F.col("batch_time").desc()]
-OLDEST_FIRST = [F.col("timestamp").asc(), F.col("count").asc(), F.col("batch_time").asc()]
+# live points newest first, larger count first. Functions, because a Column
+# needs a running session.
+def by_source_order():
+    return [F.col("count").desc(), F.col("topic").asc_nulls_last()]
+
+
+def by_topic_order():
+    return [F.col("count").desc(), F.col("source").asc_nulls_last()]
+
+
+def rank_order():
+    return [F.round("rank", 6).desc(), F.col("topic").asc_nulls_last()]
+
+
+def newest_first():
+    return [F.col("timestamp").desc(), F.col("count").desc(), F.col("batch_time").desc()]
+
+
+def oldest_first():
+    return [F.col("timestamp").asc(), F.col("count").asc(), F.col("batch_time").asc()]
 
 
 # ---- referrer names -------------------------------------------------------
@@ -46,13 +60,13 @@ def referrer_key(requests: DataFrame, referrers: DataFrame, key_col: str = "type
 def top_topics(counts: DataFrame, source_key: DataFrame, k: int = 10) -> DataFrame:
     """Pages one referrer sends most clicks to. ``source_key`` holds one ``key`` row."""
     rows = counts.join(F.broadcast(source_key), counts["source"] == source_key["key"]).drop("key")
-    return top_k(rows, BY_SOURCE_ORDER, k).select("position", "source", "count", "topic")
+    return top_k(rows, by_source_order(), k).select("position", "source", "count", "topic")
 
 
 def top_sources(counts: DataFrame, topic_key: DataFrame, k: int = 10) -> DataFrame:
     """Referrers that send one page most clicks. ``topic_key`` holds one ``key`` row."""
     rows = counts.join(F.broadcast(topic_key), counts["topic"] == topic_key["key"]).drop("key")
-    return top_k(rows, BY_TOPIC_ORDER, k).select("position", "source", "count", "topic")
+    return top_k(rows, by_topic_order(), k).select("position", "source", "count", "topic")
 
 
 def busiest_topic(counts: DataFrame) -> DataFrame:
@@ -63,12 +77,12 @@ def busiest_topic(counts: DataFrame) -> DataFrame:
 
 def top_topics_per_source(counts: DataFrame, k: int = 10) -> DataFrame:
     rows = counts.where(F.col("source").isNotNull())
-    return top_k_per_key(rows, ["source"], BY_SOURCE_ORDER, k).select("source", "position", "topic", "count")
+    return top_k_per_key(rows, ["source"], by_source_order(), k).select("source", "position", "topic", "count")
 
 
 def top_sources_per_topic(counts: DataFrame, k: int = 10) -> DataFrame:
     rows = counts.where(F.col("topic").isNotNull())
-    return top_k_per_key(rows, ["topic"], BY_TOPIC_ORDER, k).select("topic", "position", "source", "count")
+    return top_k_per_key(rows, ["topic"], by_topic_order(), k).select("topic", "position", "source", "count")
 
 
 def reference_pair_store(counts: DataFrame) -> DataFrame:
@@ -84,11 +98,11 @@ def top_ranked(history: DataFrame, date_text, k: int = 10) -> DataFrame:
     """A day's k highest ranks; text that is not a real yyyy-MM-dd date gives no rows."""
     day = strict_date(F.lit(date_text))
     rows = history.where(F.col("date") == day)
-    return top_k(rows, RANK_ORDER, k).select("position", "date", "rank", "topic")
+    return top_k(rows, rank_order(), k).select("position", "date", "rank", "topic")
 
 
 def top_ranked_per_date(history: DataFrame, k: int = 10) -> DataFrame:
-    return top_k_per_key(history, ["date"], RANK_ORDER, k).select("date", "position", "rank", "topic")
+    return top_k_per_key(history, ["date"], rank_order(), k).select("date", "position", "rank", "topic")
 
 
 def reference_rank_store(history: DataFrame) -> DataFrame:
@@ -109,12 +123,12 @@ def latest_activity(series: DataFrame) -> DataFrame:
 def recent_activity(series: DataFrame, key: str, k: int = 100) -> DataFrame:
     """One referrer's newest k points, newest first."""
     rows = series.where(F.col("source") == F.lit(key))
-    return top_k(rows, NEWEST_FIRST, k).select("position", "source", "count", "timestamp")
+    return top_k(rows, newest_first(), k).select("position", "source", "count", "timestamp")
 
 
 def recent_per_source(series: DataFrame, k: int = 100) -> DataFrame:
     rows = series.where(F.col("source").isNotNull())
-    return top_k_per_key(rows, ["source"], NEWEST_FIRST, k)
+    return top_k_per_key(rows, ["source"], newest_first(), k)
 
 
 def trailing_range(series: DataFrame, span_seconds: int | None = 20 * 60) -> DataFrame:
@@ -138,7 +152,7 @@ def dashboard_sources(referrers: DataFrame) -> DataFrame:
 def series_points(series: DataFrame, sources: DataFrame, k: int = 100) -> DataFrame:
     """Chart points: each source's newest k points, oldest first, in epoch ms."""
     recent = recent_per_source(series.join(sources, "source", "left_semi"), k)
-    ordered = top_k_per_key(recent.drop("position"), ["source"], OLDEST_FIRST, k)
+    ordered = top_k_per_key(recent.drop("position"), ["source"], oldest_first(), k)
     return ordered.select("source", "position", epoch_ms(F.col("timestamp")).alias("epoch_ms"), "count")
 
 

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickgraph.operators import graph, pagerank as pr
 from clickgraph.operators.traffic import click_edges as edges_from_clicks
-from clickgraph.plans.common import clicks, dump_edges, dump_weights
+from clickgraph.plans.common import (
+    CLICKS_SQL,
+    DUMP_EDGES_SQL,
+    clicks,
+    closed_graph_sql,
+    dump_edges,
+    dump_weights,
+    pagerank_sql,
+)
 
 SNAPSHOT_DATE = dt.date(2017, 2, 9)
 
@@ -74,3 +82,51 @@ def click_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.pagerank(click_weights(spark, data_dir), iterations=10)
+
+
+EDGE_WEIGHTS_SQL = DUMP_EDGES_SQL + "SELECT prev_title, curr_title, n FROM edges"
+
+DEAD_ENDS_SQL = DUMP_EDGES_SQL + """
+SELECT DISTINCT curr_title AS title FROM edges WHERE curr_title NOT IN (SELECT prev_title FROM edges)
+"""
+
+ENTRY_POINTS_SQL = DUMP_EDGES_SQL + """
+SELECT DISTINCT prev_title AS title FROM edges WHERE prev_title NOT IN (SELECT curr_title FROM edges)
+"""
+
+GRAPH_VERTICES_SQL = DUMP_EDGES_SQL + """
+, o AS (SELECT prev_title AS title, count(*) AS d, sum(n) AS w FROM edges GROUP BY 1),
+  i AS (SELECT curr_title AS title, count(*) AS d, sum(n) AS w FROM edges GROUP BY 1)
+SELECT coalesce(o.title, i.title) AS title,
+       CAST(coalesce(o.d, 0) AS BIGINT) AS out_degree, CAST(coalesce(i.d, 0) AS BIGINT) AS in_degree,
+       CAST(coalesce(o.w, 0) AS BIGINT) AS out_n, CAST(coalesce(i.w, 0) AS BIGINT) AS in_n
+FROM o FULL OUTER JOIN i ON o.title = i.title
+"""
+
+_DUMP_GRAPH_SQL = closed_graph_sql(DUMP_EDGES_SQL)
+
+CLOSED_GRAPH_SQL = _DUMP_GRAPH_SQL + "SELECT prev_title, curr_title, CAST(n AS BIGINT) AS n FROM closed"
+
+TRANSITION_WEIGHTS_SQL = _DUMP_GRAPH_SQL + "SELECT prev_title, curr_title, weight FROM weights"
+
+INITIAL_RANKS_SQL = _DUMP_GRAPH_SQL + "SELECT DISTINCT prev_title AS topic, 1.0::DOUBLE AS rank FROM closed"
+
+RANK_INFLOW_SQL = _DUMP_GRAPH_SQL + "SELECT curr_title AS topic, sum(weight) AS inflow FROM weights GROUP BY 1"
+
+RANK_STEP_SQL = _DUMP_GRAPH_SQL + """
+SELECT curr_title AS topic, 0.15 + 0.85 * sum(weight) AS rank FROM weights GROUP BY 1
+"""
+
+PAGERANK_SQL = pagerank_sql(_DUMP_GRAPH_SQL, 10) + "SELECT topic, rank FROM ranks WHERE i = 10"
+
+RANK_SNAPSHOT_SQL = pagerank_sql(_DUMP_GRAPH_SQL, 10) + """
+SELECT topic, rank, DATE '2017-02-09' AS date FROM ranks WHERE i = 10
+ORDER BY round(rank, 6) DESC, topic ASC LIMIT 100
+"""
+
+_CLICK_GRAPH_SQL = closed_graph_sql(CLICKS_SQL + """
+, edges AS (SELECT prev_title, curr_title, count(*) AS n FROM clicks
+            WHERE prev_title IS NOT NULL AND curr_title IS NOT NULL GROUP BY 1, 2)
+""")
+
+CLICK_PAGERANK_SQL = pagerank_sql(_CLICK_GRAPH_SQL, 10) + "SELECT topic, rank FROM ranks WHERE i = 10"

@@ -76,3 +76,25 @@ def referrer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "lookup_requests").where(F.col("kind") == "source")
     keyed = serving.referrer_key(requests, read_table(spark, data_dir, "referrers"))
     return keyed.select("request_id", "typed_key", "lookup_key")
+
+
+DUMP_PAIRS_BY_NAME_SQL = "SELECT prev_title, curr_title, n, type FROM pair_dump"
+
+HEAVIEST_PAIRS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC NULLS LAST, prev_title ASC NULLS LAST,
+                                      curr_title ASC NULLS LAST, type ASC NULLS LAST) AS INTEGER) AS position,
+       prev_title, curr_title, n, type
+FROM pair_dump ORDER BY position LIMIT 1000
+"""
+
+HEAVIEST_PAIRS_CSV_ROUNDTRIP_SQL = """
+SELECT prev_title, curr_title, n, type FROM pair_dump
+ORDER BY n DESC NULLS LAST, prev_title ASC NULLS LAST, curr_title ASC NULLS LAST, type ASC NULLS LAST LIMIT 1000
+"""
+
+REFERRER_KEY_SQL = """
+SELECT r.request_id, r.typed_key,
+       CASE WHEN r.typed_key IN (SELECT short_name FROM referrers WHERE on_dashboard)
+            THEN 'other-' || r.typed_key ELSE r.typed_key END AS lookup_key
+FROM lookup_requests r WHERE r.kind = 'source'
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickgraph.operators import graph, pagerank as pr, serving, traffic
 from clickgraph.operators.clicks import decode_clicks
+from clickgraph.plans.common import CLICKS_SQL, closed_graph_sql, pagerank_sql
 from clickgraph.plans.live import run_archive_job
 from clickgraph.session import fresh_path, use_utc
 from clickgraph.sources import stores
@@ -127,3 +128,91 @@ def pair_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         stores.upsert_pairs(spark, path, updates)
     return stores.read_bucketed_store(spark, path).select("source", "topic", "count", "from_update")
+
+
+_COUNTS_SQL = CLICKS_SQL + """
+, counts AS (SELECT prev_title AS source, curr_title AS topic, count(*) AS count FROM clicks GROUP BY 1, 2)
+"""
+
+BATCH_TOP_PAIRS_JOB_SQL = _COUNTS_SQL + """
+SELECT source, topic, count FROM counts
+ORDER BY count DESC, source ASC NULLS LAST, topic ASC NULLS LAST LIMIT 10
+"""
+
+PAIR_COUNT_STORE_JOB_SQL = _COUNTS_SQL + "SELECT source, topic, count FROM counts"
+
+_CLICK_GRAPH_SQL = closed_graph_sql(CLICKS_SQL + """
+, edges AS (SELECT prev_title, curr_title, count(*) AS n FROM clicks
+            WHERE prev_title IS NOT NULL AND curr_title IS NOT NULL GROUP BY 1, 2)
+""")
+
+CLICK_PAGERANK_JOB_SQL = pagerank_sql(_CLICK_GRAPH_SQL, 10) + """
+SELECT topic, rank, DATE '2017-02-09' AS date FROM ranks WHERE i = 10
+ORDER BY round(rank, 6) DESC, topic ASC LIMIT 100
+"""
+
+_RUNS_SQL = "WITH RECURSIVE" + CLICKS_SQL.replace("WITH ", "", 1) + """
+, run_edges AS (
+  SELECT r.run_id, c.prev_title, c.curr_title, count(*) AS n
+  FROM rank_runs r JOIN clicks c ON c.arrival_ts < timezone('UTC', r.cutoff_ts)
+  WHERE c.prev_title IS NOT NULL AND c.curr_title IS NOT NULL GROUP BY 1, 2, 3
+), run_closed AS (
+  SELECT run_id, prev_title, curr_title, n FROM run_edges
+  UNION ALL SELECT DISTINCT e.run_id, e.curr_title, e.curr_title, 1 FROM run_edges e
+    WHERE NOT EXISTS (SELECT 1 FROM run_edges x WHERE x.run_id = e.run_id AND x.prev_title = e.curr_title)
+  UNION ALL SELECT DISTINCT e.run_id, e.prev_title, e.prev_title, 0 FROM run_edges e
+    WHERE NOT EXISTS (SELECT 1 FROM run_edges x WHERE x.run_id = e.run_id AND x.curr_title = e.prev_title)
+), run_weights AS (
+  SELECT run_id, prev_title, curr_title, n::DOUBLE / sum(n) OVER (PARTITION BY run_id, prev_title) AS weight
+  FROM run_closed
+), ranks(run_id, i, topic, rank) AS (
+  SELECT DISTINCT run_id, 0, prev_title, 1.0::DOUBLE FROM run_weights
+  UNION ALL
+  SELECT r.run_id, r.i + 1, w.curr_title, 0.15 + 0.85 * sum(w.weight * r.rank)
+  FROM ranks r JOIN run_weights w ON r.run_id = w.run_id AND r.topic = w.prev_title
+  JOIN rank_runs rr ON rr.run_id = r.run_id
+  WHERE r.i < rr.iterations GROUP BY r.run_id, r.i, w.curr_title
+), final AS (
+  SELECT k.run_id, k.topic, k.rank, rr.run_date AS date FROM ranks k JOIN rank_runs rr ON rr.run_id = k.run_id
+  WHERE k.i = rr.iterations
+), snap AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY round(rank, 6) DESC, topic ASC) AS pos FROM final)
+  WHERE pos <= 100
+), history AS (
+  SELECT date, topic, rank, run_id FROM snap
+  WHERE run_id = (SELECT max(run_id) FROM rank_runs x WHERE x.run_date = snap.date)
+)
+"""
+
+RANK_HISTORY_RUNS_SQL = _RUNS_SQL + "SELECT date, topic, rank, CAST(run_id AS BIGINT) AS run_id FROM history"
+
+TOP_RANKED_SQL = _RUNS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY round(rank, 6) DESC, topic ASC) AS INTEGER) AS position, date, rank, topic
+FROM history WHERE date = DATE '2017-02-08' ORDER BY position LIMIT 10
+"""
+
+LOOKUP_ANSWERS_DATE_SQL = _RUNS_SQL + """
+, answers AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY date ORDER BY round(rank, 6) DESC, topic ASC) AS INTEGER) AS position
+  FROM history
+), asked AS (
+  SELECT request_id,
+         CASE WHEN regexp_full_match(typed_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(typed_key, '%Y-%m-%d') AS DATE) END AS day
+  FROM lookup_requests WHERE kind = 'date'
+)
+SELECT a.request_id, b.position, b.date, b.rank, b.topic
+FROM asked a JOIN answers b ON a.day = b.date WHERE b.position <= 10
+"""
+
+PAIR_STORE_UPSERT_SQL = _COUNTS_SQL.replace("FROM clicks GROUP BY 1, 2)", "FROM clicks GROUP BY 1, 2)", 1) + """
+, before AS (SELECT prev_title AS source, curr_title AS topic, count(*) AS count FROM clicks
+             WHERE arrival_ts < TIMESTAMP '2017-02-08 00:00:00' GROUP BY 1, 2)
+, after AS (SELECT prev_title AS source, curr_title AS topic, count(*) AS count FROM clicks
+            WHERE arrival_ts >= TIMESTAMP '2017-02-08 00:00:00' GROUP BY 1, 2)
+SELECT source, topic, count, true AS from_update FROM after
+UNION ALL
+SELECT b.source, b.topic, b.count, false FROM before b
+WHERE NOT EXISTS (SELECT 1 FROM after a WHERE a.source IS NOT DISTINCT FROM b.source
+                                           AND a.topic IS NOT DISTINCT FROM b.topic)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickgraph.operators import serving
+from clickgraph.plans.common import CLICKS_SQL, PAYLOAD_SQL
 from clickgraph.session import fresh_path, use_utc
 from clickgraph.sources.tables import read_table, stream_messages
 from clickgraph.streaming import archive as arch
@@ -189,3 +190,109 @@ def reconcile_hours(archived: DataFrame, series: DataFrame, rejects: DataFrame)
         F.coalesce("clicks", F.lit(0)).cast("long").alias("clicks"),
         F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
     )
+
+
+_LIVE_SQL = CLICKS_SQL + """
+, live AS (
+  SELECT date_trunc('second', arrival_ts) AS batch_time, prev_title AS source,
+         count(*) AS count, max(timestamp) AS timestamp
+  FROM clicks GROUP BY 1, 2
+), recent AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY source ORDER BY timestamp DESC, count DESC, batch_time DESC) AS INTEGER) AS position
+  FROM live WHERE source IS NOT NULL
+), latest AS (
+  SELECT source, count, timestamp FROM recent WHERE position = 1
+)
+"""
+
+LIVE_COUNTS_STREAM_SQL = _LIVE_SQL + "SELECT batch_time, source, count, timestamp FROM live"
+
+LATEST_ACTIVITY_SQL = _LIVE_SQL + "SELECT source, count, timestamp FROM latest"
+
+RECENT_ACTIVITY_SQL = _LIVE_SQL + """
+SELECT position, source, count, timestamp FROM recent WHERE source = 'other-google' AND position <= 100
+"""
+
+TRAILING_RANGE_SQL = _LIVE_SQL + """
+SELECT l.batch_time, l.source, l.count, l.timestamp FROM live l
+JOIN (SELECT source, max(timestamp) AS newest FROM live WHERE source IS NOT NULL GROUP BY 1) n ON l.source = n.source
+WHERE l.timestamp >= n.newest - INTERVAL 20 MINUTE
+"""
+
+SERIES_POINTS_SQL = _LIVE_SQL + """
+SELECT source,
+       CAST(row_number() OVER (PARTITION BY source ORDER BY timestamp ASC, count ASC, batch_time ASC) AS INTEGER) AS position,
+       epoch_ms(timestamp) AS epoch_ms, count
+FROM recent WHERE position <= 100 AND source IN (SELECT source FROM referrers WHERE on_dashboard)
+"""
+
+LIVE_STORE_REFERENCE_KEYS_SQL = _LIVE_SQL + """
+SELECT DISTINCT source, timestamp, count FROM live WHERE source IS NOT NULL
+"""
+
+LOOKUP_ANSWERS_HISTORY_SQL = _LIVE_SQL + """
+SELECT r.request_id, a.position, a.source, a.count, a.timestamp
+FROM lookup_requests r JOIN recent a ON 'other-' || r.typed_key = a.source
+WHERE r.kind = 'history' AND a.position <= 100
+"""
+
+LOOKUP_ANSWERS_LATEST_SQL = _LIVE_SQL + """
+SELECT r.request_id, a.source, a.count, a.timestamp
+FROM lookup_requests r JOIN latest a ON 'other-' || r.typed_key = a.source
+WHERE r.kind = 'latest'
+"""
+
+LIVE_COUNTS_COMPACTION_SQL = _LIVE_SQL + """
+SELECT batch_time, source, count, timestamp, CAST(batch_time AS DATE) AS day FROM live
+"""
+
+RUNNING_SOURCE_TOTALS_SQL = CLICKS_SQL + """
+SELECT prev_title AS source, count(*) AS count, max(timestamp) AS timestamp FROM clicks GROUP BY 1
+"""
+
+
+def windowed_sql(width: str, delay: str, unit: str) -> str:
+    """Window counts, late clicks and the final watermark; ``unit`` truncates to the window."""
+    return CLICKS_SQL + f"""
+, batches AS (SELECT date_trunc('second', arrival_ts) AS batch_time, max(timestamp) AS newest FROM clicks GROUP BY 1)
+, marks AS (
+  SELECT batch_time,
+         max(newest) OVER (ORDER BY batch_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL {delay} AS watermark
+  FROM batches
+), classified AS (
+  SELECT c.message_id, c.prev_title AS source, c.timestamp, m.batch_time, m.watermark,
+         date_trunc('{unit}', c.timestamp) AS window_start,
+         coalesce(date_trunc('{unit}', c.timestamp) + INTERVAL {width} <= m.watermark, false) AS late
+  FROM clicks c JOIN marks m ON date_trunc('second', c.arrival_ts) = m.batch_time
+), counts AS (
+  SELECT source, window_start, count(*) AS count FROM classified WHERE NOT late GROUP BY 1, 2
+), final_mark AS (SELECT max(timestamp) - INTERVAL {delay} AS mark FROM clicks)
+"""
+
+
+WINDOWED_COUNTS_STREAM_SQL = windowed_sql("1 SECOND", "5 SECOND", "second") + "SELECT * FROM counts"
+
+WINDOWED_COUNTS_HOURLY_SQL = windowed_sql("1 HOUR", "10 MINUTE", "hour") + "SELECT * FROM counts"
+
+WINDOWED_COUNTS_CLOSED_SQL = windowed_sql("1 SECOND", "5 SECOND", "second") + """
+SELECT * FROM counts WHERE window_start + INTERVAL 1 SECOND <= (SELECT mark FROM final_mark)
+"""
+
+LATE_CLICKS_SQL = windowed_sql("1 SECOND", "5 SECOND", "second") + """
+SELECT message_id, source, timestamp, batch_time, watermark FROM classified WHERE late
+"""
+
+ARCHIVE_STREAM_SQL = """
+SELECT value, strftime(timezone('UTC', arrival_ts), '%Y%m%d%H') AS hour
+FROM click_messages WHERE topic = 'clickstream' AND value IS NOT NULL
+"""
+
+ARCHIVE_SCAN_SQL = CLICKS_SQL + "SELECT prev_title, curr_title, type, timestamp FROM clicks"
+
+STREAM_FANOUT_SQL = PAYLOAD_SQL + """
+SELECT date_trunc('hour', arrival_ts) AS hour,
+       CAST(count(value) AS BIGINT) AS archived,
+       CAST(count(*) FILTER (WHERE is_object AND click_time IS NOT NULL) AS BIGINT) AS clicks,
+       CAST(count(*) FILTER (WHERE NOT is_object OR click_time IS NULL) AS BIGINT) AS rejected
+FROM judged GROUP BY 1
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickgraph.operators import serving, traffic
-from clickgraph.plans.common import clicks
+from clickgraph.plans.common import CLICKS_SQL, clicks
 from clickgraph.sources.tables import read_table
 
 SOURCE_KEY = "google"
@@ -48,3 +48,58 @@ def lookup_answers_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_answers_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "lookup_requests")
     return serving.answer_topic_lookups(requests, _counts(spark, data_dir), k=10)
+
+
+_COUNTS_SQL = CLICKS_SQL + """
+, counts AS (SELECT prev_title AS source, curr_title AS topic, count(*) AS count FROM clicks GROUP BY 1, 2)
+"""
+
+TOP_TOPICS_SQL = _COUNTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, topic ASC NULLS LAST) AS INTEGER) AS position,
+       source, count, topic
+FROM counts WHERE source = 'other-google' ORDER BY position LIMIT 10
+"""
+
+TOP_SOURCES_SQL = _COUNTS_SQL + """
+, busiest AS (SELECT topic FROM counts WHERE topic IS NOT NULL GROUP BY topic
+              ORDER BY sum(count) DESC, topic ASC LIMIT 1)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, source ASC NULLS LAST) AS INTEGER) AS position,
+       source, count, topic
+FROM counts WHERE topic = (SELECT topic FROM busiest) ORDER BY position LIMIT 10
+"""
+
+TOP_TOPICS_PER_SOURCE_SQL = _COUNTS_SQL + """
+SELECT source, position, topic, count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY source ORDER BY count DESC, topic ASC NULLS LAST) AS INTEGER) AS position
+  FROM counts WHERE source IS NOT NULL) WHERE position <= 10
+"""
+
+TOP_SOURCES_PER_TOPIC_SQL = _COUNTS_SQL + """
+SELECT topic, position, source, count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY topic ORDER BY count DESC, source ASC NULLS LAST) AS INTEGER) AS position
+  FROM counts WHERE topic IS NOT NULL) WHERE position <= 10
+"""
+
+LOOKUP_ANSWERS_SOURCE_SQL = _COUNTS_SQL + """
+, answers AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY source ORDER BY count DESC, topic ASC NULLS LAST) AS INTEGER) AS position
+  FROM counts WHERE source IS NOT NULL
+), keyed AS (
+  SELECT request_id,
+         CASE WHEN typed_key IN (SELECT short_name FROM referrers WHERE on_dashboard)
+              THEN 'other-' || typed_key ELSE typed_key END AS lookup_key
+  FROM lookup_requests WHERE kind = 'source'
+)
+SELECT k.request_id, a.position, a.source, a.topic, a.count
+FROM keyed k JOIN answers a ON k.lookup_key = a.source WHERE a.position <= 10
+"""
+
+LOOKUP_ANSWERS_TOPIC_SQL = _COUNTS_SQL + """
+, answers AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY topic ORDER BY count DESC, source ASC NULLS LAST) AS INTEGER) AS position
+  FROM counts WHERE topic IS NOT NULL
+)
+SELECT r.request_id, a.position, a.source, a.topic, a.count
+FROM lookup_requests r JOIN answers a ON r.typed_key = a.topic
+WHERE r.kind = 'topic' AND a.position <= 10
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickgraph.operators import traffic
 from clickgraph.operators.clicks import rejected_payloads as reject_messages
-from clickgraph.plans.common import clicks
+from clickgraph.plans.common import CLICKS_SQL, PAYLOAD_SQL, clicks
 from clickgraph.session import fresh_path, use_utc
 from clickgraph.sources.tables import read_messages
 
@@ -42,3 +42,34 @@ def click_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.approx_top_pairs(clicks(spark, data_dir), k=10, eps=1e-4)
+
+
+DECODE_CLICKS_SQL = CLICKS_SQL + """
+SELECT message_id, prev_title, curr_title, type, timestamp FROM clicks
+"""
+
+REJECTED_PAYLOADS_SQL = PAYLOAD_SQL + """
+SELECT message_id, value,
+       CASE WHEN NOT is_object THEN 'not_object' ELSE 'bad_timestamp' END AS reason
+FROM judged WHERE NOT is_object OR click_time IS NULL
+"""
+
+PAIR_COUNTS_SQL = CLICKS_SQL + """
+SELECT prev_title AS source, curr_title AS topic, count(*) AS count FROM clicks GROUP BY 1, 2
+"""
+
+TOP_PAIRS_SQL = CLICKS_SQL + """
+, counts AS (SELECT prev_title AS source, curr_title AS topic, count(*) AS count FROM clicks GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, source ASC NULLS LAST, topic ASC NULLS LAST) AS INTEGER) AS position,
+       source, topic, count
+FROM counts ORDER BY position LIMIT 10
+"""
+
+SOURCE_ACTIVITY_SQL = CLICKS_SQL + """
+SELECT prev_title AS source, count(*) AS count, max(timestamp) AS timestamp FROM clicks GROUP BY 1
+"""
+
+CLICK_EDGES_SQL = CLICKS_SQL + """
+SELECT prev_title, curr_title, count(*) AS n FROM clicks
+WHERE prev_title IS NOT NULL AND curr_title IS NOT NULL GROUP BY 1, 2
+"""
