@@ -296,3 +296,25 @@ SELECT date_trunc('hour', arrival_ts) AS hour,
        CAST(count(*) FILTER (WHERE NOT is_object OR click_time IS NULL) AS BIGINT) AS rejected
 FROM judged GROUP BY 1
 """
+
+
+def archive_size_roll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic with size-rolled files and list the files written."""
+    use_utc(spark)
+    base = fresh_path(spark, "rolled_archive")
+    query = arch.start_rolling_archive(stream_messages(spark, data_dir), f"{base}/files", f"{base}/checkpoint", every=None)
+    drain(query)
+    return arch.archive_files(spark, f"{base}/files")
+
+
+def live_counts_processing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live count on a one-second processing-time trigger until the topic
+    is drained, then stop; each micro-batch is counted alone."""
+    use_utc(spark)
+    base = fresh_path(spark, "processing_batches")
+    query = live.start_processing_batches(stream_messages(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return live.read_processing_batches(spark, f"{base}/table")

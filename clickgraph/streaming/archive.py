@@ -70,3 +70,55 @@ def scan_archive(spark: SparkSession, pattern: str) -> DataFrame:
     click schema applied line by line; lines that do not decode are left out."""
     lines = spark.read.schema("value string").text(pattern)
     return decode_lines(lines)
+
+
+def lines_per_file(mean_line_bytes: float, roll_bytes: int = 20_000_000, check_every: int = 1000) -> int:
+    """Lines per archive file: the first multiple of ``check_every`` lines whose
+    expected size passes ``roll_bytes`` at the measured mean line size."""
+    if not mean_line_bytes or mean_line_bytes <= 0:
+        return check_every
+    blocks = int(roll_bytes // (check_every * mean_line_bytes)) + 1
+    return blocks * check_every
+
+
+def start_rolling_archive(
+    messages: DataFrame,
+    archive_dir: str,
+    checkpoint: str,
+    every: str | None = "1 minute",
+    topic: str = CLICK_TOPIC,
+    roll_bytes: int = 20_000_000,
+    check_every: int = 1000,
+) -> StreamingQuery:
+    """Archive with files rolled by size, the way a single spooling consumer rolls
+    its file: each file holds a multiple of ``check_every`` lines and just passes
+    ``roll_bytes``. Each micro-batch measures its mean line size, sets Spark's
+    per-file line limit from it, and writes into its own epoch folder, replaced
+    on replay."""
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        lines = archive_lines(batch, topic).persist()
+        mean = lines.agg(F.avg(F.octet_length("value") + 1).alias("m")).first()["m"]
+        (
+            lines.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", lines_per_file(mean, roll_bytes, check_every))
+            .partitionBy("topic", "hour", "epoch")
+            .text(archive_dir)
+        )
+        lines.unpersist()
+
+    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, every).start()
+
+
+def archive_files(spark: SparkSession, archive_dir: str, topic: str = CLICK_TOPIC) -> DataFrame:
+    """One row per archive file: its hour, name, lines and bytes."""
+    rows = spark.read.schema("value string, topic string, hour string, epoch bigint").text(archive_dir)
+    return (
+        rows.where(F.col("topic") == F.lit(topic))
+        .withColumn("file", F.input_file_name())
+        .groupBy("hour", "file")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("value") + 1).cast("long").alias("bytes"))
+    )

@@ -98,3 +98,37 @@ def read_live_counts(spark: SparkSession, table: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected payloads; a replayed epoch replaced itself, so ids are unique."""
     return epochs.read_table(spark, path, REJECT_SCHEMA).drop(epochs.EPOCH)
+
+
+def start_processing_batches(
+    messages: DataFrame,
+    table: str,
+    checkpoint: str,
+    every: str = "1 second",
+    topic: str = CLICK_TOPIC,
+) -> StreamingQuery:
+    """The live counts as a processing-time trigger cuts them: each micro-batch is
+    counted alone and stamped with its id and the time it ran. Which clicks share
+    a batch depends on when they arrived relative to the trigger."""
+    spark = messages.sparkSession
+    schema = T.StructType(
+        [T.StructField("batch_time", T.TimestampType())] + LIVE_SCHEMA.fields[1:]
+    )
+    epochs.create_table(spark, table, schema)
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        good, _ = split_payloads(batch, topic=topic)
+        counts = good.groupBy(F.col("prev_title").alias("source")).agg(
+            F.count(F.lit(1)).alias("count"), F.max("timestamp").alias("timestamp")
+        )
+        stamped = counts.select(F.date_trunc("second", F.current_timestamp()).alias("batch_time"), "source", "count", "timestamp")
+        epochs.write_epoch(stamped, table, epoch_id)
+
+    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(processingTime=every).start()
+
+
+def read_processing_batches(spark: SparkSession, table: str) -> DataFrame:
+    schema = T.StructType([T.StructField("batch_time", T.TimestampType())] + LIVE_SCHEMA.fields[1:])
+    rows = epochs.read_table(spark, table, schema)
+    return rows.select(F.col(epochs.EPOCH).alias("batch_id"), "batch_time", "source", "count", "timestamp")

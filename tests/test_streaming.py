@@ -140,3 +140,23 @@ def test_archive_keeps_every_line_once_across_restarts(spark, tmp_path):
     assert got == want
     scanned = archive.scan_archive(spark, archive.archive_pattern(out)).count()
     assert scanned == 9
+
+
+def test_rolled_files_hold_whole_thousands(spark):
+    assert archive.lines_per_file(150.0) == 134_000
+    assert archive.lines_per_file(20_000.0) == 1_000
+    assert archive.lines_per_file(0.0) == 1_000
+    n = archive.lines_per_file(150.0)
+    assert n * 150.0 > 20_000_000 and (n - 1000) * 150.0 <= 20_000_000
+
+
+def test_processing_batches_count_every_click(spark, staged, tmp_path):
+    base = str(tmp_path / "pb")
+    q = live.start_processing_batches(stream_messages(spark, staged, 1), f"{base}/t", f"{base}/c", every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    rows = live.read_processing_batches(spark, f"{base}/t").collect()
+    assert sum(r["count"] for r in rows) == 9
+    assert {r.source for r in rows} == {G, B}
