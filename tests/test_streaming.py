@@ -144,7 +144,8 @@ def test_archive_keeps_every_line_once_across_restarts(spark, tmp_path):
 
 def test_rolled_files_hold_whole_thousands(spark):
     assert archive.lines_per_file(150.0) == 134_000
-    assert archive.lines_per_file(20_000.0) == 1_000
+    assert archive.lines_per_file(25_000.0) == 1_000
+    assert archive.lines_per_file(20_000.0) == 2_000
     assert archive.lines_per_file(0.0) == 1_000
     n = archive.lines_per_file(150.0)
     assert n * 150.0 > 20_000_000 and (n - 1000) * 150.0 <= 20_000_000
