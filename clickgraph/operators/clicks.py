@@ -15,12 +15,18 @@ def on_topic(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
 
 
 def with_payload(messages: DataFrame) -> DataFrame:
-    """Add the parsed payload, the strictly parsed click time and the reject reason."""
+    """Add the parsed payload, the strictly parsed click time and the reject reason.
+
+    The payload is produced by a generator (``inline`` of a one-element array).
+    The optimizer does not move filters below a generator, so the JSON is
+    parsed once per message, after any repartitioning, even though several
+    later columns and filters read it. Otherwise each reference would be
+    inlined into the pushed-down filter and parse the payload again.
+    """
     parsed = parse_payload(F.col("value"))
-    return (
-        messages.withColumn("_payload", parsed)
-        .withColumn("_click_time", strict_click_time(F.col("_payload.timestamp")))
-        .withColumn("_reason", reject_reason(F.col("_payload"), F.col("_click_time")))
+    staged = messages.select("*", F.inline(F.array(F.struct(parsed.alias("_payload")))))
+    return staged.withColumn("_click_time", strict_click_time(F.col("_payload.timestamp"))).withColumn(
+        "_reason", reject_reason(F.col("_payload"), F.col("_click_time"))
     )
 
 

@@ -81,7 +81,12 @@ def replay_rank_runs(spark: SparkSession, messages: DataFrame, runs: DataFrame,
     The run log is one row per run, so it is read to drive the loop; every run
     is a full distributed ranking job.
     """
-    clicks = decode_clicks(messages, keep=["arrival_ts"])
+    clicks = (
+        decode_clicks(messages, keep=["arrival_ts"])
+        .where(F.col("prev_title").isNotNull() & F.col("curr_title").isNotNull())
+        .select("prev_title", "curr_title", "arrival_ts")
+        .checkpoint(eager=True)
+    )
     for run in runs.orderBy("run_id").collect():
         seen = clicks.where(F.col("arrival_ts") < F.lit(run["cutoff_ts"]))
         weights = graph.transition_weights(graph.closed_graph(traffic.click_edges(seen)))
@@ -119,7 +124,7 @@ def pair_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Existing store from clicks that arrived before the split, then the later
     clicks' counts merged in twice (the second merge changes nothing)."""
     use_utc(spark)
-    clicks = decode_clicks(read_messages(spark, data_dir), keep=["arrival_ts"])
+    clicks = decode_clicks(read_messages(spark, data_dir), keep=["arrival_ts"]).persist(StorageLevel.MEMORY_AND_DISK)
     before = F.col("arrival_ts") < F.lit(SPLIT_TIME)
     existing = traffic.pair_counts(clicks.where(before))
     updates = traffic.pair_counts(clicks.where(~before))

@@ -17,15 +17,31 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch frame over all cores when its input has fewer splits.
+
+    Parquet splits at row-group boundaries, so a small table written as one
+    row group is read by one task, and payload parsing, the costly part of
+    every click job, would run on one core. Large inputs already have at
+    least as many splits as cores and are left alone, so they never pay for
+    this shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The click topic as delivered messages, with the declared message columns.
 
     Arrival times are stored with a zone; they are read as UTC timestamps.
     """
     df = read_table(spark, base_dir, "click_messages")
-    return df.select(
+    typed = df.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields]
     )
+    return spread(typed)
 
 
 def stream_messages(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickgraph.operators.clicks import CLICK_TOPIC, decode_clicks
+from clickgraph.sources.tables import spread
 from clickgraph.streaming import epochs
 from clickgraph.streaming.live import arrival_second
 from clickgraph.streaming.runner import with_trigger
@@ -134,7 +135,7 @@ def start_windowed_counts(
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        clicks = decode_clicks(batch, topic=topic, keep=["arrival_ts"]).persist()
+        clicks = decode_clicks(spread(batch), topic=topic, keep=["arrival_ts"]).persist()
         before = epochs.latest_before(session, tables.state, STATE_SCHEMA, epoch_id).first()
         carried = before["max_click"] if before is not None else None
         classified = classify(clicks, width_s, delay_s, carried).persist()
