@@ -8,6 +8,8 @@ referrer with a large share of all edges never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,22 +29,22 @@ def edge_weights(pairs: DataFrame) -> DataFrame:
     return usable.groupBy("prev_title", "curr_title").agg(F.sum("n").cast("long").alias("n"))
 
 
-def _sources(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("prev_title").alias("title")).distinct()
+def _sources(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return edges.select(*by, F.col("prev_title").alias("title")).distinct()
 
 
-def _targets(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("curr_title").alias("title")).distinct()
+def _targets(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return edges.select(*by, F.col("curr_title").alias("title")).distinct()
 
 
-def dead_ends(edges: DataFrame) -> DataFrame:
-    """Titles clicked to but never clicked from."""
-    return _targets(edges).join(_sources(edges), "title", "left_anti")
+def dead_ends(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Titles clicked to but never clicked from (within each ``by`` group)."""
+    return _targets(edges, by).join(_sources(edges, by), [*by, "title"], "left_anti")
 
 
-def entry_points(edges: DataFrame) -> DataFrame:
-    """Titles clicked from but never clicked to."""
-    return _sources(edges).join(_targets(edges), "title", "left_anti")
+def entry_points(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Titles clicked from but never clicked to (within each ``by`` group)."""
+    return _sources(edges, by).join(_targets(edges, by), [*by, "title"], "left_anti")
 
 
 def graph_vertices(edges: DataFrame) -> DataFrame:
@@ -63,19 +65,20 @@ def graph_vertices(edges: DataFrame) -> DataFrame:
     )
 
 
-def closed_graph(edges: DataFrame) -> DataFrame:
+def closed_graph(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Edges plus a weight-1 loop on each dead end and a weight-0 loop on each entry point.
 
     Afterwards every title is both a source and a target: a dead end feeds its
-    rank back to itself and an entry point stays in the rank vector.
+    rank back to itself and an entry point stays in the rank vector. With
+    ``by``, each group of edges (for example one ranking run) is closed alone.
     """
-    loops_in = dead_ends(edges).select(
-        F.col("title").alias("prev_title"), F.col("title").alias("curr_title"), F.lit(1).cast("long").alias("n")
+    loops_in = dead_ends(edges, by).select(
+        *by, F.col("title").alias("prev_title"), F.col("title").alias("curr_title"), F.lit(1).cast("long").alias("n")
     )
-    loops_out = entry_points(edges).select(
-        F.col("title").alias("prev_title"), F.col("title").alias("curr_title"), F.lit(0).cast("long").alias("n")
+    loops_out = entry_points(edges, by).select(
+        *by, F.col("title").alias("prev_title"), F.col("title").alias("curr_title"), F.lit(0).cast("long").alias("n")
     )
-    return edges.select("prev_title", "curr_title", "n").unionByName(loops_in).unionByName(loops_out)
+    return edges.select(*by, "prev_title", "curr_title", "n").unionByName(loops_in).unionByName(loops_out)
 
 
 def adjacency(edges: DataFrame) -> DataFrame:
@@ -88,10 +91,11 @@ def adjacency(edges: DataFrame) -> DataFrame:
     )
 
 
-def transition_weights(closed: DataFrame) -> DataFrame:
+def transition_weights(closed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """weight = n / (sum of n over the source's edges); a source's weights sum to 1."""
-    totals = closed.groupBy("prev_title").agg(F.sum("n").alias("_total"))
-    return closed.join(totals, "prev_title").select(
+    totals = closed.groupBy(*by, "prev_title").agg(F.sum("n").alias("_total"))
+    return closed.join(totals, [*by, "prev_title"]).select(
+        *by,
         "prev_title",
         "curr_title",
         F.try_divide(F.col("n").cast("double"), F.col("_total").cast("double")).alias("weight"),

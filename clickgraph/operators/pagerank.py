@@ -13,6 +13,8 @@ executor recomputes one step, not the whole history.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,28 +25,29 @@ DAMPING = 0.85
 ITERATIONS = 10
 
 
-def initial_ranks(closed: DataFrame) -> DataFrame:
+def initial_ranks(closed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every vertex of the closed graph at 1.0 (every vertex is a source there)."""
-    return closed.select(F.col("prev_title").alias("topic")).distinct().withColumn("rank", F.lit(1.0))
+    return closed.select(*by, F.col("prev_title").alias("topic")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def rank_inflow(weights: DataFrame, ranks: DataFrame) -> DataFrame:
+def rank_inflow(weights: DataFrame, ranks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rank flowing into each vertex: sum of rank(u) * weight(u, v) over its in-edges."""
-    contrib = weights.join(ranks, weights["prev_title"] == ranks["topic"]).select(
-        F.col("curr_title").alias("_target"), (F.col("rank") * F.col("weight")).alias("_c")
+    sources = ranks.select(*by, F.col("topic").alias("prev_title"), "rank")
+    contrib = weights.join(sources, [*by, "prev_title"]).select(
+        *by, F.col("curr_title").alias("_target"), (F.col("rank") * F.col("weight")).alias("_c")
     )
-    return contrib.groupBy(F.col("_target").alias("topic")).agg(F.sum("_c").alias("inflow"))
+    return contrib.groupBy(*by, F.col("_target").alias("topic")).agg(F.sum("_c").alias("inflow"))
 
 
-def rank_step(weights: DataFrame, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
+def rank_step(weights: DataFrame, ranks: DataFrame, damping: float = DAMPING, by: Sequence[str] = ()) -> DataFrame:
     """One damped step: (1 - d) + d * inflow."""
-    return rank_inflow(weights, ranks).select(
-        "topic", (F.lit(1.0 - damping) + F.lit(damping) * F.col("inflow")).alias("rank")
+    return rank_inflow(weights, ranks, by).select(
+        *by, "topic", (F.lit(1.0 - damping) + F.lit(damping) * F.col("inflow")).alias("rank")
     )
 
 
-def _prepare(weights: DataFrame) -> DataFrame:
-    prepared = weights.select("prev_title", "curr_title", "weight").repartition("prev_title")
+def _prepare(weights: DataFrame, by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+    prepared = weights.select(*by, "prev_title", "curr_title", "weight", *extra).repartition(*by, "prev_title")
     return prepared.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -112,6 +115,31 @@ def pagerank_until_stable(
     return ranks
 
 
+def pagerank_by(
+    weights: DataFrame,
+    by: Sequence[str],
+    iterations_col: str,
+    max_iterations: int,
+    damping: float = DAMPING,
+) -> DataFrame:
+    """Many independent rankings at once, one per ``by`` group.
+
+    ``weights`` carries each group's step count in ``iterations_col``. All
+    groups step together; a group whose count is reached keeps its ranks. One
+    loop of ``max_iterations`` steps replaces one loop per group, while each
+    step still touches only the groups still running.
+    """
+    keys = [*by, iterations_col]
+    cached = _prepare(weights, keys)
+    ranks = initial_ranks(cached, keys).checkpoint(eager=True)
+    for i in range(max_iterations):
+        running = F.col(iterations_col) > F.lit(i)
+        stepped = rank_step(cached.where(running), ranks.where(running), damping, keys)
+        ranks = ranks.where(~running).unionByName(stepped).checkpoint(eager=True)
+    cached.unpersist()
+    return ranks.drop(iterations_col)
+
+
 def rank_snapshot(ranks: DataFrame, date, k: int = 100) -> DataFrame:
     """The k highest ranks stamped with a date; ties on the 6-decimal rank go by topic."""
     order = [F.round("rank", 6).desc(), F.col("topic").asc_nulls_last()]

@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickgraph.operators import graph, pagerank as pr, serving, traffic
 from clickgraph.operators.clicks import decode_clicks
+from clickgraph.operators.topk import top_k_per_key
 from clickgraph.plans.common import CLICKS_SQL, closed_graph_sql, pagerank_sql
 from clickgraph.plans.live import run_archive_job
 from clickgraph.session import fresh_path, use_utc
@@ -74,25 +75,63 @@ def click_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("date") == F.lit(RUN_DATE)).select("topic", "rank", "date")
 
 
+def run_edges(clicks: DataFrame, runs: DataFrame, cutoffs: list) -> DataFrame:
+    """Click edges of every run: (run_id, prev_title, curr_title, n) over the
+    clicks that arrived before the run's cutoff.
+
+    Each click falls into the interval between two consecutive cutoffs; clicks
+    are counted once per (pair, interval), then each interval's counts go to
+    the runs whose cutoff lies after it. Raw clicks are read once however many
+    runs there are, and only the aggregated counts fan out to runs.
+    """
+    interval = F.lit(len(cutoffs))
+    for j in reversed(range(len(cutoffs))):
+        interval = F.when(F.col("arrival_ts") < F.lit(cutoffs[j]), F.lit(j)).otherwise(interval)
+    counted = (
+        clicks.where(F.col("prev_title").isNotNull() & F.col("curr_title").isNotNull())
+        .withColumn("_interval", interval)
+        .where(F.col("_interval") < len(cutoffs))
+        .groupBy("prev_title", "curr_title", "_interval")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    spread = counted.withColumn("_cut", F.explode(F.sequence(F.col("_interval"), F.lit(len(cutoffs) - 1))))
+    order = F.dense_rank().over(Window.orderBy("cutoff_ts")) - 1
+    indexed = runs.select("run_id", "cutoff_ts").withColumn("_cut", order.cast("int"))
+    return (
+        spread.join(indexed, "_cut")
+        .groupBy("run_id", "prev_title", "curr_title")
+        .agg(F.sum("_n").cast("long").alias("n"))
+    )
+
+
 def replay_rank_runs(spark: SparkSession, messages: DataFrame, runs: DataFrame, history: str, k: int = 100) -> None:
-    """Run each logged ranking run in run order over the messages that arrived
-    before its cutoff; a later run on a date replaces the earlier one.
+    """Replay the logged ranking runs into the rank history.
 
-    The run log is one row per run, so it is read to drive the loop; every run
-    is a full distributed ranking job.
+    Every run ranks the clicks that arrived before its cutoff with its own
+    step count. All runs are ranked in one batched loop keyed by run; their
+    snapshots are then written in run order, each replacing its date, so a
+    later run on a date replaces the earlier one. The run log (one row per
+    run) is read on the driver to set the cutoffs and the loop length.
     """
-    clicks = (
-        decode_clicks(messages, keep=["arrival_ts"])
-        .where(F.col("prev_title").isNotNull() & F.col("curr_title").isNotNull())
-        .select("prev_title", "curr_title", "arrival_ts")
+    log = runs.select("run_id", "run_date", "cutoff_ts", "iterations").orderBy("run_id").collect()
+    if not log:
+        return
+    cutoffs = sorted({r["cutoff_ts"] for r in log})
+    clicks = decode_clicks(messages, keep=["arrival_ts"])
+    edges = run_edges(clicks, runs, cutoffs).checkpoint(eager=True)
+    weights = graph.transition_weights(graph.closed_graph(edges, by=["run_id"]), by=["run_id"])
+    weights = weights.join(runs.select("run_id", "iterations"), "run_id")
+    max_steps = max(int(r["iterations"]) for r in log)
+    ranks = pr.pagerank_by(weights, ["run_id"], "iterations", max_steps)
+    order = [F.round("rank", 6).desc(), F.col("topic").asc_nulls_last()]
+    snaps = (
+        top_k_per_key(ranks, ["run_id"], order, k)
+        .join(runs.select("run_id", F.col("run_date").alias("date")), "run_id")
+        .select("topic", "rank", F.col("run_id").cast("long").alias("run_id"), "date")
         .checkpoint(eager=True)
     )
-    for run in runs.orderBy("run_id").collect():
-        seen = clicks.where(F.col("arrival_ts") < F.lit(run["cutoff_ts"]))
-        weights = graph.transition_weights(graph.closed_graph(traffic.click_edges(seen)))
-        ranks = pr.pagerank(weights, iterations=int(run["iterations"]))
-        snap = pr.rank_snapshot(ranks, run["run_date"], k).withColumn("run_id", F.lit(run["run_id"]).cast("long"))
-        stores.write_rank_snapshot(snap.select("topic", "rank", "run_id", "date"), history)
+    for run in log:
+        stores.write_rank_snapshot(snaps.where(F.col("run_id") == F.lit(run["run_id"])), history)
 
 
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
