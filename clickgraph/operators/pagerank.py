@@ -5,10 +5,16 @@
 
 Ranks sum to the vertex count. Dead ends keep their rank through their
 weight-1 loop and entry points settle at 1 - d. Each step is a join of the
-flat weighted edges to the ranks and an aggregate by target; the weighted
-edges are partitioned by source once and cached, and the rank vector is
-checkpointed to the shared checkpoint folder so plans stay short and a lost
-executor recomputes one step, not the whole history.
+flat weighted edges to the ranks and an aggregate by target. The weighted
+edges are partitioned once and cached, so steps move only the rank vector,
+and the rank vector is checkpointed to the shared checkpoint folder so plans
+stay short and a lost executor recomputes one step, not the whole history.
+
+A hub referrer can own a large share of all edges. Edges are therefore
+partitioned by (source, salt), the salt being a hash of the target modulo
+``salts``, and each source's rank is copied once per salt to meet them: a
+hub's edges spread over ``salts`` tasks, at the cost of ``salts`` copies of
+the (much smaller) rank vector per step.
 """
 
 from __future__ import annotations
@@ -23,6 +29,8 @@ from clickgraph.operators.topk import top_k
 
 DAMPING = 0.85
 ITERATIONS = 10
+SALTS = 8
+_SALT = "_salt"
 
 
 def initial_ranks(closed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -30,24 +38,44 @@ def initial_ranks(closed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return closed.select(*by, F.col("prev_title").alias("topic")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def rank_inflow(weights: DataFrame, ranks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rank flowing into each vertex: sum of rank(u) * weight(u, v) over its in-edges."""
+def rank_inflow(weights: DataFrame, ranks: DataFrame, by: Sequence[str] = (), salts: int | None = None) -> DataFrame:
+    """Rank flowing into each vertex: sum of rank(u) * weight(u, v) over its in-edges.
+
+    Edges salted by :func:`salt_edges` (pass their ``salts``) meet one rank
+    copy per salt.
+    """
     sources = ranks.select(*by, F.col("topic").alias("prev_title"), "rank")
-    contrib = weights.join(sources, [*by, "prev_title"]).select(
+    keys = [*by, "prev_title"]
+    if salts:
+        sources = sources.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(int(salts) - 1))))
+        keys.append(_SALT)
+    contrib = weights.join(sources, keys).select(
         *by, F.col("curr_title").alias("_target"), (F.col("rank") * F.col("weight")).alias("_c")
     )
     return contrib.groupBy(*by, F.col("_target").alias("topic")).agg(F.sum("_c").alias("inflow"))
 
 
-def rank_step(weights: DataFrame, ranks: DataFrame, damping: float = DAMPING, by: Sequence[str] = ()) -> DataFrame:
+def rank_step(
+    weights: DataFrame,
+    ranks: DataFrame,
+    damping: float = DAMPING,
+    by: Sequence[str] = (),
+    salts: int | None = None,
+) -> DataFrame:
     """One damped step: (1 - d) + d * inflow."""
-    return rank_inflow(weights, ranks, by).select(
+    return rank_inflow(weights, ranks, by, salts).select(
         *by, "topic", (F.lit(1.0 - damping) + F.lit(damping) * F.col("inflow")).alias("rank")
     )
 
 
-def _prepare(weights: DataFrame, by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
-    prepared = weights.select(*by, "prev_title", "curr_title", "weight", *extra).repartition(*by, "prev_title")
+def salt_edges(weights: DataFrame, salts: int = SALTS) -> DataFrame:
+    """Tag each edge with a salt in [0, salts) taken from its target."""
+    return weights.withColumn(_SALT, F.pmod(F.xxhash64("curr_title"), F.lit(int(salts))).cast("int"))
+
+
+def _prepare(weights: DataFrame, by: Sequence[str] = (), salts: int = SALTS) -> DataFrame:
+    prepared = salt_edges(weights.select(*by, "prev_title", "curr_title", "weight"), salts)
+    prepared = prepared.repartition(*by, "prev_title", _SALT)
     return prepared.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -56,16 +84,17 @@ def pagerank(
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     checkpoint_every: int = 1,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Ranks after a fixed number of damped steps; no convergence test.
 
     ``weights`` is the output of :func:`clickgraph.operators.graph.transition_weights`.
     Zero iterations leave every rank at 1.0.
     """
-    cached = _prepare(weights)
+    cached = _prepare(weights, salts=salts)
     ranks = initial_ranks(cached)
     for i in range(iterations):
-        ranks = rank_step(cached, ranks, damping)
+        ranks = rank_step(cached, ranks, damping, salts=salts)
         if checkpoint_every and (i + 1) % checkpoint_every == 0:
             ranks = ranks.checkpoint(eager=True)
     if iterations:
@@ -80,6 +109,7 @@ def pagerank_until_stable(
     rel_tol: float = 1e-7,
     check_every: int = 5,
     max_iterations: int = 10_000,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Ranks at the fixed point of the same recurrence, to ``rel_tol`` relative error.
 
@@ -89,17 +119,17 @@ def pagerank_until_stable(
     into a bound on each rank's relative error. The loop stops once the bound
     is under ``rel_tol``.
     """
-    cached = _prepare(weights)
+    cached = _prepare(weights, salts=salts)
     ranks = initial_ranks(cached).checkpoint(eager=True)
     floor = 1.0 - damping
     done = 0
     while done < max_iterations:
         prev = ranks
         for _ in range(check_every):
-            ranks = rank_step(cached, ranks, damping)
+            ranks = rank_step(cached, ranks, damping, salts=salts)
             done += 1
         ranks = ranks.checkpoint(eager=True)
-        last = rank_step(cached, ranks, damping).checkpoint(eager=True)
+        last = rank_step(cached, ranks, damping, salts=salts).checkpoint(eager=True)
         done += 1
         delta = (
             last.alias("b")
@@ -121,6 +151,7 @@ def pagerank_by(
     iterations_col: str,
     max_iterations: int,
     damping: float = DAMPING,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Many independent rankings at once, one per ``by`` group.
 
@@ -130,11 +161,11 @@ def pagerank_by(
     step still touches only the groups still running.
     """
     keys = [*by, iterations_col]
-    cached = _prepare(weights, keys)
+    cached = _prepare(weights.select(*keys, "prev_title", "curr_title", "weight"), keys, salts)
     ranks = initial_ranks(cached, keys).checkpoint(eager=True)
     for i in range(max_iterations):
         running = F.col(iterations_col) > F.lit(i)
-        stepped = rank_step(cached.where(running), ranks.where(running), damping, keys)
+        stepped = rank_step(cached.where(running), ranks.where(running), damping, keys, salts)
         ranks = ranks.where(~running).unionByName(stepped).checkpoint(eager=True)
     cached.unpersist()
     return ranks.drop(iterations_col)
