@@ -62,13 +62,22 @@ def rejected_payloads(messages: DataFrame, topic: str = CLICK_TOPIC, keep: list[
     return _rejects(with_payload(on_topic(messages, topic)), keep)
 
 
-def split_payloads(messages: DataFrame, topic: str = CLICK_TOPIC, keep: list[str] | None = None):
-    """Both halves from one parse: (clicks, rejects). They split the topic exactly."""
+def stage_payloads(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
+    """Messages of one topic with their parse; persist it to split it twice."""
+    return with_payload(on_topic(messages, topic))
+
+
+def split_staged(staged: DataFrame, keep: list[str] | None = None):
+    """(clicks, rejects) from a :func:`stage_payloads` frame."""
     keep = ["message_id"] + [c for c in (keep or []) if c != "message_id"]
-    staged = with_payload(on_topic(messages, topic))
     return _clicks(staged, keep), _rejects(staged, keep)
 
 
+def split_payloads(messages: DataFrame, topic: str = CLICK_TOPIC, keep: list[str] | None = None):
+    """Both halves from one parse: (clicks, rejects). They split the topic exactly."""
+    return split_staged(stage_payloads(messages, topic), keep)
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Clicks from archive lines (a ``value`` column); bad lines are left out."""
     staged = with_payload(lines)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickgraph.operators.clicks import CLICK_TOPIC, split_payloads
+from clickgraph.operators.clicks import CLICK_TOPIC, split_payloads, split_staged, stage_payloads
 from clickgraph.sources.tables import spread
 from clickgraph.streaming import epochs
 from clickgraph.streaming.runner import with_trigger
@@ -75,11 +75,11 @@ def start_live_counts(
     epochs.create_table(spark, quarantine, REJECT_SCHEMA)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch = spread(batch).persist()
-        good, bad = split_payloads(batch, topic=topic, keep=["arrival_ts"])
+        staged = stage_payloads(spread(batch), topic).persist()
+        good, bad = split_staged(staged, keep=["arrival_ts"])
         epochs.write_epoch(live_counts(good), table, epoch_id)
         epochs.write_epoch(bad.select(*REJECT_SCHEMA.fieldNames()), quarantine, epoch_id)
-        batch.unpersist()
+        staged.unpersist()
 
     writer = (
         messages.writeStream.foreachBatch(write_batch)
