@@ -40,6 +40,11 @@ def click_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.click_edges(clicks(spark, data_dir))
 
 
+def hourly_referrer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each referrer's clicks and share of all clicks per hour of click time."""
+    return traffic.hourly_referrer_share(clicks(spark, data_dir))
+
+
 def approx_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.approx_top_pairs(clicks(spark, data_dir), k=10, eps=1e-4)
 
@@ -73,3 +78,9 @@ CLICK_EDGES_SQL = CLICKS_SQL + """
 SELECT prev_title, curr_title, count(*) AS n FROM clicks
 WHERE prev_title IS NOT NULL AND curr_title IS NOT NULL GROUP BY 1, 2
 """
+
+HOURLY_REFERRER_SHARE_SQL = CLICKS_SQL + """
+, per_source AS (SELECT date_trunc('hour', timestamp) AS hour, prev_title AS source, count(*) AS clicks
+                 FROM clicks GROUP BY 1, 2)
+SELECT hour, source, clicks, clicks::DOUBLE / sum(clicks) OVER (PARTITION BY hour) AS share FROM per_source
+"""

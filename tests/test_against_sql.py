@@ -18,6 +18,7 @@ CASES = {
     "top_pairs": (traffic.top_pairs, traffic.TOP_PAIRS_SQL),
     "source_activity": (traffic.source_activity, traffic.SOURCE_ACTIVITY_SQL),
     "click_edges": (traffic.click_edges, traffic.CLICK_EDGES_SQL),
+    "hourly_referrer_share": (traffic.hourly_referrer_share, traffic.HOURLY_REFERRER_SHARE_SQL),
     "edge_weights": (graph.edge_weights, graph.EDGE_WEIGHTS_SQL),
     "dead_ends": (graph.dead_ends, graph.DEAD_ENDS_SQL),
     "entry_points": (graph.entry_points, graph.ENTRY_POINTS_SQL),
