@@ -23,9 +23,10 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. If it is unset, makes a
-    fresh folder and registers it as the checkpoint folder, which is only
-    right for single-machine use.
+    Reads ``spark.checkpoint.dir`` from the session. If it is unset on a
+    single-machine (``local``) session, makes a fresh folder and registers it
+    as the checkpoint folder; on a cluster a machine-local folder would be
+    lost with its executor, so an unset folder is an error there.
     """
     sc = spark.sparkContext
     jdir = sc._jsc.sc().getCheckpointDir()
@@ -33,6 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
         return jdir.get()
     base = spark.conf.get(_CHECKPOINT_KEY, None)
     if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="clickgraph-")
         spark.conf.set(_CHECKPOINT_KEY, base)
     sc.setCheckpointDir(base)
