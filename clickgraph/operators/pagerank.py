@@ -10,11 +10,13 @@ edges are partitioned once and cached, so steps move only the rank vector,
 and the rank vector is checkpointed to the shared checkpoint folder so plans
 stay short and a lost executor recomputes one step, not the whole history.
 
-A hub referrer can own a large share of all edges. Edges are therefore
-partitioned by (source, salt), the salt being a hash of the target modulo
-``salts``, and each source's rank is copied once per salt to meet them: a
-hub's edges spread over ``salts`` tasks, at the cost of ``salts`` copies of
-the (much smaller) rank vector per step.
+A hub referrer can own a large share of all edges. A source with more than
+``edges_per_piece`` out-edges is split into pieces (at most ``max_pieces``):
+its edges are partitioned by (source, piece), the piece being a hash of the
+target, and its rank is copied once per piece to meet them. Every other
+source is one piece, so its rank is not copied. Each rank row carries its
+vertex's piece count, which the step passes on from edge targets to the new
+ranks.
 """
 
 from __future__ import annotations
@@ -29,8 +31,12 @@ from clickgraph.operators.topk import top_k
 
 DAMPING = 0.85
 ITERATIONS = 10
-SALTS = 8
-_SALT = "_salt"
+EDGES_PER_PIECE = 1_000_000
+MAX_PIECES = 64
+
+_PIECES = "_pieces"
+_TARGET_PIECES = "_target_pieces"
+_PIECE = "_piece"
 
 
 def initial_ranks(closed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -38,45 +44,75 @@ def initial_ranks(closed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return closed.select(*by, F.col("prev_title").alias("topic")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def rank_inflow(weights: DataFrame, ranks: DataFrame, by: Sequence[str] = (), salts: int | None = None) -> DataFrame:
-    """Rank flowing into each vertex: sum of rank(u) * weight(u, v) over its in-edges.
-
-    Edges salted by :func:`salt_edges` (pass their ``salts``) meet one rank
-    copy per salt.
-    """
+def rank_inflow(weights: DataFrame, ranks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rank flowing into each vertex: sum of rank(u) * weight(u, v) over its in-edges."""
     sources = ranks.select(*by, F.col("topic").alias("prev_title"), "rank")
-    keys = [*by, "prev_title"]
-    if salts:
-        sources = sources.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(int(salts) - 1))))
-        keys.append(_SALT)
-    contrib = weights.join(sources, keys).select(
+    contrib = weights.join(sources, [*by, "prev_title"]).select(
         *by, F.col("curr_title").alias("_target"), (F.col("rank") * F.col("weight")).alias("_c")
     )
     return contrib.groupBy(*by, F.col("_target").alias("topic")).agg(F.sum("_c").alias("inflow"))
 
 
-def rank_step(
+def rank_step(weights: DataFrame, ranks: DataFrame, damping: float = DAMPING, by: Sequence[str] = ()) -> DataFrame:
+    """One damped step: (1 - d) + d * inflow."""
+    return rank_inflow(weights, ranks, by).select(
+        *by, "topic", (F.lit(1.0 - damping) + F.lit(damping) * F.col("inflow")).alias("rank")
+    )
+
+
+def split_hubs(
     weights: DataFrame,
-    ranks: DataFrame,
-    damping: float = DAMPING,
     by: Sequence[str] = (),
-    salts: int | None = None,
+    edges_per_piece: int = EDGES_PER_PIECE,
+    max_pieces: int = MAX_PIECES,
 ) -> DataFrame:
-    """One damped step: (1 - d) + d * inflow."""
-    return rank_inflow(weights, ranks, by, salts).select(
-        *by, "topic", (F.lit(1.0 - damping) + F.lit(damping) * F.col("inflow")).alias("rank")
+    """Weighted edges tagged for the loop: the source's piece count, the
+    target's piece count and the edge's piece, partitioned by (source, piece)
+    and cached."""
+    edges = weights.select(*by, "prev_title", "curr_title", "weight")
+    degree = edges.groupBy(*by, "prev_title").agg(F.count(F.lit(1)).alias("_degree"))
+    pieces = degree.select(
+        *by,
+        "prev_title",
+        F.least(F.lit(int(max_pieces)), F.greatest(F.lit(1), F.ceil(F.col("_degree") / F.lit(int(edges_per_piece)))))
+        .cast("int")
+        .alias(_PIECES),
+    )
+    targets = pieces.select(*by, F.col("prev_title").alias("curr_title"), F.col(_PIECES).alias(_TARGET_PIECES))
+    tagged = (
+        edges.join(pieces, [*by, "prev_title"])
+        .join(targets, [*by, "curr_title"])
+        .withColumn(_PIECE, F.pmod(F.xxhash64("curr_title"), F.col(_PIECES)).cast("int"))
     )
+    return tagged.repartition(*by, "prev_title", _PIECE).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def salt_edges(weights: DataFrame, salts: int = SALTS) -> DataFrame:
-    """Tag each edge with a salt in [0, salts) taken from its target."""
-    return weights.withColumn(_SALT, F.pmod(F.xxhash64("curr_title"), F.lit(int(salts))).cast("int"))
+def _start(tagged: DataFrame, by: Sequence[str]) -> DataFrame:
+    return (
+        tagged.select(*by, F.col("prev_title").alias("topic"), _PIECES)
+        .distinct()
+        .withColumn("rank", F.lit(1.0))
+    )
 
 
-def _prepare(weights: DataFrame, by: Sequence[str] = (), salts: int = SALTS) -> DataFrame:
-    prepared = salt_edges(weights.select(*by, "prev_title", "curr_title", "weight"), salts)
-    prepared = prepared.repartition(*by, "prev_title", _SALT)
-    return prepared.persist(StorageLevel.MEMORY_AND_DISK)
+def _step(tagged: DataFrame, ranks: DataFrame, damping: float, by: Sequence[str]) -> DataFrame:
+    """One step on hub-split edges; ranks carry their vertex's piece count."""
+    sources = ranks.select(
+        *by,
+        F.col("topic").alias("prev_title"),
+        "rank",
+        F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1)).alias(_PIECE),
+    )
+    contrib = tagged.join(sources, [*by, "prev_title", _PIECE]).select(
+        *by, "curr_title", _TARGET_PIECES, (F.col("rank") * F.col("weight")).alias("_c")
+    )
+    return contrib.groupBy(*by, F.col("curr_title").alias("topic"), F.col(_TARGET_PIECES).alias(_PIECES)).agg(
+        (F.lit(1.0 - damping) + F.lit(damping) * F.sum("_c")).alias("rank")
+    )
+
+
+def _finish(ranks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return ranks.select(*by, "topic", "rank")
 
 
 def pagerank(
@@ -84,23 +120,22 @@ def pagerank(
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     checkpoint_every: int = 1,
-    salts: int = SALTS,
+    edges_per_piece: int = EDGES_PER_PIECE,
 ) -> DataFrame:
     """Ranks after a fixed number of damped steps; no convergence test.
 
     ``weights`` is the output of :func:`clickgraph.operators.graph.transition_weights`.
     Zero iterations leave every rank at 1.0.
     """
-    cached = _prepare(weights, salts=salts)
-    ranks = initial_ranks(cached)
+    tagged = split_hubs(weights, edges_per_piece=edges_per_piece)
+    ranks = _start(tagged, [])
     for i in range(iterations):
-        ranks = rank_step(cached, ranks, damping, salts=salts)
+        ranks = _step(tagged, ranks, damping, [])
         if checkpoint_every and (i + 1) % checkpoint_every == 0:
             ranks = ranks.checkpoint(eager=True)
-    if iterations:
-        ranks = ranks.checkpoint(eager=True)
-    cached.unpersist()
-    return ranks
+    ranks = ranks.checkpoint(eager=True)
+    tagged.unpersist()
+    return _finish(ranks)
 
 
 def pagerank_until_stable(
@@ -109,7 +144,7 @@ def pagerank_until_stable(
     rel_tol: float = 1e-7,
     check_every: int = 5,
     max_iterations: int = 10_000,
-    salts: int = SALTS,
+    edges_per_piece: int = EDGES_PER_PIECE,
 ) -> DataFrame:
     """Ranks at the fixed point of the same recurrence, to ``rel_tol`` relative error.
 
@@ -119,17 +154,16 @@ def pagerank_until_stable(
     into a bound on each rank's relative error. The loop stops once the bound
     is under ``rel_tol``.
     """
-    cached = _prepare(weights, salts=salts)
-    ranks = initial_ranks(cached).checkpoint(eager=True)
+    tagged = split_hubs(weights, edges_per_piece=edges_per_piece)
+    ranks = _start(tagged, []).checkpoint(eager=True)
     floor = 1.0 - damping
     done = 0
     while done < max_iterations:
-        prev = ranks
         for _ in range(check_every):
-            ranks = rank_step(cached, ranks, damping, salts=salts)
+            ranks = _step(tagged, ranks, damping, [])
             done += 1
         ranks = ranks.checkpoint(eager=True)
-        last = rank_step(cached, ranks, damping, salts=salts).checkpoint(eager=True)
+        last = _step(tagged, ranks, damping, []).checkpoint(eager=True)
         done += 1
         delta = (
             last.alias("b")
@@ -140,9 +174,8 @@ def pagerank_until_stable(
         ranks = last
         if delta is None or delta * damping / (1.0 - damping) / floor < rel_tol:
             break
-        del prev
-    cached.unpersist()
-    return ranks
+    tagged.unpersist()
+    return _finish(ranks)
 
 
 def pagerank_by(
@@ -151,7 +184,7 @@ def pagerank_by(
     iterations_col: str,
     max_iterations: int,
     damping: float = DAMPING,
-    salts: int = SALTS,
+    edges_per_piece: int = EDGES_PER_PIECE,
 ) -> DataFrame:
     """Many independent rankings at once, one per ``by`` group.
 
@@ -161,14 +194,14 @@ def pagerank_by(
     step still touches only the groups still running.
     """
     keys = [*by, iterations_col]
-    cached = _prepare(weights.select(*keys, "prev_title", "curr_title", "weight"), keys, salts)
-    ranks = initial_ranks(cached, keys).checkpoint(eager=True)
+    tagged = split_hubs(weights.select(*keys, "prev_title", "curr_title", "weight"), keys, edges_per_piece)
+    ranks = _start(tagged, keys).checkpoint(eager=True)
     for i in range(max_iterations):
         running = F.col(iterations_col) > F.lit(i)
-        stepped = rank_step(cached.where(running), ranks.where(running), damping, keys, salts)
+        stepped = _step(tagged.where(running), ranks.where(running), damping, keys)
         ranks = ranks.where(~running).unionByName(stepped).checkpoint(eager=True)
-    cached.unpersist()
-    return ranks.drop(iterations_col)
+    tagged.unpersist()
+    return _finish(ranks, by)
 
 
 def rank_snapshot(ranks: DataFrame, date, k: int = 100) -> DataFrame:

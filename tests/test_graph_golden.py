@@ -41,9 +41,10 @@ def test_weights(spark):
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 2, 10])
-def test_ranks(spark, iterations):
+@pytest.mark.parametrize("edges_per_piece", [1, 1_000_000])
+def test_ranks(spark, iterations, edges_per_piece):
     weights = graph.transition_weights(graph.closed_graph(edges(spark, SMALL_GRAPH)))
-    got = ranks_of(pr.pagerank(weights, iterations))
+    got = ranks_of(pr.pagerank(weights, iterations, edges_per_piece=edges_per_piece))
     want = EXPECTED_RANKS[iterations]
     assert set(got) == set(want)
     for k, v in want.items():
@@ -114,3 +115,17 @@ def test_fixed_point(spark):
     for name, i in index.items():
         assert got[name] == pytest.approx(want[i], rel=1e-6)
     assert got["other-google"] == pytest.approx(0.15)
+
+
+def test_batched_runs_with_split_hubs(spark):
+    weights = graph.transition_weights(graph.closed_graph(edges(spark, SMALL_GRAPH)))
+    per_run = [
+        weights.withColumn("run_id", F.lit(run_id)).withColumn("iterations", F.lit(steps))
+        for run_id, steps in [(1, 2), (2, 10), (3, 0)]
+    ]
+    all_runs = per_run[0].unionByName(per_run[1]).unionByName(per_run[2])
+    batched = pr.pagerank_by(all_runs, ["run_id"], "iterations", 10, edges_per_piece=1)
+    got = {(r.run_id, r.topic): r.rank for r in batched.collect()}
+    for run_id, steps in [(1, 2), (2, 10), (3, 0)]:
+        for k, v in EXPECTED_RANKS[steps].items():
+            assert got[(run_id, k)] == pytest.approx(v, abs=1e-9)
