@@ -69,7 +69,9 @@ def split_hubs(
     """Weighted edges tagged for the loop: the source's piece count, the
     target's piece count and the edge's piece, partitioned by (source, piece)
     and cached."""
-    edges = weights.select(*by, "prev_title", "curr_title", "weight")
+    # The edges feed three branches below; persist them so their lineage
+    # (decoding, counting, closing the graph) runs once.
+    edges = weights.select(*by, "prev_title", "curr_title", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     degree = edges.groupBy(*by, "prev_title").agg(F.count(F.lit(1)).alias("_degree"))
     pieces = degree.select(
         *by,
@@ -84,7 +86,10 @@ def split_hubs(
         .join(targets, [*by, "curr_title"])
         .withColumn(_PIECE, F.pmod(F.xxhash64("curr_title"), F.col(_PIECES)).cast("int"))
     )
-    return tagged.repartition(*by, "prev_title", _PIECE).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = tagged.repartition(*by, "prev_title", _PIECE).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged.count()
+    edges.unpersist()
+    return tagged
 
 
 def _start(tagged: DataFrame, by: Sequence[str]) -> DataFrame:
