@@ -83,12 +83,14 @@ def lookup_answers_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answer_latest_lookups(requests, live_series(spark, data_dir))
 
 
-def compact_live_counts(spark: SparkSession, table: str, target: str, files_per_day: int = 1) -> None:
+def compact_live_counts(spark: SparkSession, table: str, target: str, files_per_day: int = 4) -> None:
     """Rewrite a live table (merged per batch) into one folder per UTC day of
-    ``batch_time``, each a few files; a day's folder is replaced as a whole."""
+    ``batch_time``, each at most ``files_per_day`` files written in parallel;
+    a day's folder is replaced as a whole."""
     merged = live.read_live_counts(spark, table).withColumn("day", F.to_date("batch_time"))
+    piece = F.pmod(F.xxhash64("batch_time", "source"), F.lit(int(files_per_day)))
     (
-        merged.repartition(files_per_day, "day")
+        merged.repartition("day", piece)
         .sortWithinPartitions("day", "batch_time", "source")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
