@@ -8,6 +8,7 @@ partition and nothing is added twice. Readers merge the partitions.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,3 +43,17 @@ def latest_before(spark: SparkSession, path: str, schema: T.StructType, epoch_id
     rows = read_table(spark, path, schema).where(F.col(EPOCH) < epoch_id)
     newest = rows.agg(F.max(EPOCH).alias("_newest"))
     return rows.join(newest, rows[EPOCH] == newest["_newest"]).drop("_newest")
+
+
+def previous_epoch(spark: SparkSession, path: str, schema: T.StructType, epoch_id: int) -> DataFrame | None:
+    """Rows of epoch ``epoch_id - 1``, read from its own folder so the cost does
+    not grow with the number of epochs. Spark numbers the micro-batches it
+    runs consecutively, so that folder exists after the first epoch; when it
+    does not (the first epoch, or a table started mid-stream), the newest
+    earlier epoch is found by a scan."""
+    if epoch_id <= 0:
+        return None
+    try:
+        return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{EPOCH}={int(epoch_id) - 1}")
+    except AnalysisException:
+        return latest_before(spark, path, schema, epoch_id).drop(EPOCH)

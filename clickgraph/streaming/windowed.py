@@ -136,7 +136,8 @@ def start_windowed_counts(
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
         clicks = decode_clicks(spread(batch), topic=topic, keep=["arrival_ts"]).persist()
-        before = epochs.latest_before(session, tables.state, STATE_SCHEMA, epoch_id).first()
+        state = epochs.previous_epoch(session, tables.state, STATE_SCHEMA, epoch_id)
+        before = state.first() if state is not None else None
         carried = before["max_click"] if before is not None else None
         classified = classify(clicks, width_s, delay_s, carried).persist()
         epochs.write_epoch(window_counts(classified), tables.counts, epoch_id)
