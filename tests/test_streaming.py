@@ -161,3 +161,16 @@ def test_processing_batches_count_every_click(spark, staged, tmp_path):
     rows = live.read_processing_batches(spark, f"{base}/t").collect()
     assert sum(r["count"] for r in rows) == 9
     assert {r.source for r in rows} == {G, B}
+
+
+def test_previous_epoch_state(spark, tmp_path):
+    from clickgraph.streaming import epochs
+
+    path = str(tmp_path / "state")
+    epochs.create_table(spark, path, windowed.STATE_SCHEMA)
+    for epoch, second in [(0, 10), (2, 20)]:
+        epochs.write_epoch(spark.createDataFrame([(at(second),)], windowed.STATE_SCHEMA), path, epoch)
+    assert epochs.previous_epoch(spark, path, windowed.STATE_SCHEMA, 0) is None
+    assert epochs.previous_epoch(spark, path, windowed.STATE_SCHEMA, 1).first()["max_click"] == at(10)
+    assert epochs.previous_epoch(spark, path, windowed.STATE_SCHEMA, 3).first()["max_click"] == at(20)
+    assert epochs.previous_epoch(spark, path, windowed.STATE_SCHEMA, 5).first()["max_click"] == at(20)
