@@ -194,19 +194,24 @@ def pagerank_by(
     """Many independent rankings at once, one per ``by`` group.
 
     ``weights`` carries each group's step count in ``iterations_col``. All
-    groups step together; a group whose count is reached keeps its ranks. One
-    loop of ``max_iterations`` steps replaces one loop per group, while each
-    step still touches only the groups still running.
+    groups step together; a group whose count is reached leaves the loop with
+    its ranks. One loop of ``max_iterations`` steps replaces one loop per
+    group, and each step touches only the groups still running.
     """
     keys = [*by, iterations_col]
     tagged = split_hubs(weights.select(*keys, "prev_title", "curr_title", "weight"), keys, edges_per_piece)
     ranks = _start(tagged, keys).checkpoint(eager=True)
+    finished = []
     for i in range(max_iterations):
+        # Groups that have taken their steps leave the loop once, as they are.
+        finished.append(ranks.where(F.col(iterations_col) <= F.lit(i)))
         running = F.col(iterations_col) > F.lit(i)
-        stepped = _step(tagged.where(running), ranks.where(running), damping, keys)
-        ranks = ranks.where(~running).unionByName(stepped).checkpoint(eager=True)
+        ranks = _step(tagged.where(running), ranks.where(running), damping, keys).checkpoint(eager=True)
     tagged.unpersist()
-    return _finish(ranks, by)
+    result = ranks
+    for part in finished:
+        result = result.unionByName(part)
+    return _finish(result, by)
 
 
 def rank_snapshot(ranks: DataFrame, date, k: int = 100) -> DataFrame:

@@ -28,7 +28,15 @@ def shared_dir(spark: SparkSession) -> str:
     as the checkpoint folder; on a cluster a machine-local folder would be
     lost with its executor, so an unset folder is an error there.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        base = spark.conf.get(_CHECKPOINT_KEY, None)
+        if not base:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return base
     jdir = sc._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
@@ -37,7 +45,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="clickgraph-")
-        spark.conf.set(_CHECKPOINT_KEY, base)
     sc.setCheckpointDir(base)
     return sc._jsc.sc().getCheckpointDir().get()
 

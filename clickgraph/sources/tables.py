@@ -26,8 +26,14 @@ def spread(df: DataFrame) -> DataFrame:
     least as many splits as cores and are left alone, so they never pay for
     this shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (Spark Connect) keep
+        # the input as it is split.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
