@@ -33,6 +33,7 @@ DAMPING = 0.85
 ITERATIONS = 10
 EDGES_PER_PIECE = 1_000_000
 MAX_PIECES = 64
+EDGES_PER_PARTITION = 2_000_000
 
 _PIECES = "_pieces"
 _TARGET_PIECES = "_target_pieces"
@@ -86,7 +87,14 @@ def split_hubs(
         .join(targets, [*by, "curr_title"])
         .withColumn(_PIECE, F.pmod(F.xxhash64("curr_title"), F.col(_PIECES)).cast("int"))
     )
-    tagged = tagged.repartition(*by, "prev_title", _PIECE).persist(StorageLevel.MEMORY_AND_DISK)
+    # The cached edges keep their partitioning for the whole loop, so size it
+    # from the edge count: enough partitions for the data, at least one per core.
+    try:
+        cores = weights.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        cores = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(cores, -(-edges.count() // EDGES_PER_PARTITION))
+    tagged = tagged.repartition(parts, *by, "prev_title", _PIECE).persist(StorageLevel.MEMORY_AND_DISK)
     tagged.count()
     edges.unpersist()
     return tagged
