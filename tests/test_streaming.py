@@ -174,3 +174,15 @@ def test_previous_epoch_state(spark, tmp_path):
     assert epochs.previous_epoch(spark, path, windowed.STATE_SCHEMA, 1).first()["max_click"] == at(10)
     assert epochs.previous_epoch(spark, path, windowed.STATE_SCHEMA, 3).first()["max_click"] == at(20)
     assert epochs.previous_epoch(spark, path, windowed.STATE_SCHEMA, 5).first()["max_click"] == at(20)
+
+
+def test_window_count_compaction(spark, staged, tmp_path):
+    base = run_windowed(spark, staged, str(tmp_path / "w"))
+    table = windowed.WindowedTables(base).counts
+    target = str(tmp_path / "by_day")
+    for _ in range(2):
+        windowed.compact_window_counts(spark, table, target)
+    back = spark.read.parquet(target).select("source", "window_start", "count", "day").collect()
+    want = windowed.read_window_counts(spark, table).collect()
+    assert sorted((r.source, r.window_start, r["count"]) for r in back) == sorted(map(tuple, want))
+    assert {r.day for r in back} == {dt.date(2017, 2, 7)}
