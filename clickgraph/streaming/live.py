@@ -133,3 +133,18 @@ def read_processing_batches(spark: SparkSession, table: str) -> DataFrame:
     schema = T.StructType([T.StructField("batch_time", T.TimestampType())] + LIVE_SCHEMA.fields[1:])
     rows = epochs.read_table(spark, table, schema)
     return rows.select(F.col(epochs.EPOCH).alias("batch_id"), "batch_time", "source", "count", "timestamp")
+
+
+def compact_quarantine(spark: SparkSession, path: str, target: str, files_per_day: int = 4) -> None:
+    """Rewrite the quarantine's epoch partitions as one folder per UTC day of
+    arrival, at most ``files_per_day`` files each; a day is replaced whole."""
+    rows = read_quarantine(spark, path).withColumn("day", F.to_date("arrival_ts"))
+    piece = F.pmod(F.xxhash64("message_id"), F.lit(int(files_per_day)))
+    (
+        rows.repartition("day", piece)
+        .sortWithinPartitions("day", "arrival_ts", "message_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(target)
+    )

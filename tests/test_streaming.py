@@ -186,3 +186,17 @@ def test_window_count_compaction(spark, staged, tmp_path):
     want = windowed.read_window_counts(spark, table).collect()
     assert sorted((r.source, r.window_start, r["count"]) for r in back) == sorted(map(tuple, want))
     assert {r.day for r in back} == {dt.date(2017, 2, 7)}
+
+
+def test_quarantine_compaction(spark, tmp_path):
+    folder = str(tmp_path / "topic")
+    # Broken payloads made up for the test.
+    bad = messages(spark, [(dt.datetime(2017, 2, 7, 17, 0, 0), "not json"), (dt.datetime(2017, 2, 8, 1, 0, 0), "[]")], 50)
+    stage_batches(spark, folder, three_batches(spark) + [bad])
+    base = str(tmp_path / "live")
+    run_live(spark, folder, base)
+    target = str(tmp_path / "q_by_day")
+    for _ in range(2):
+        live.compact_quarantine(spark, f"{base}/q", target)
+    rows = spark.read.parquet(target).collect()
+    assert sorted((r.message_id, str(r.day)) for r in rows) == [(50, "2017-02-07"), (51, "2017-02-08")]
