@@ -18,15 +18,18 @@ def clicks(spark: SparkSession, data_dir: str, keep: list[str] | None = None) ->
 
 
 def dump_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pair dump's pair columns."""
     use_utc(spark)
     return read_pairs_table(spark, table_path(data_dir, "pair_dump"))
 
 
 def dump_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dump edges: usable rows merged per pair."""
     return edge_weights(dump_pairs(spark, data_dir))
 
 
 def dump_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transition weights of the closed dump graph."""
     return transition_weights(closed_graph(dump_edges(spark, data_dir)))
 
 

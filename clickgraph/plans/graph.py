@@ -22,65 +22,80 @@ SNAPSHOT_DATE = dt.date(2017, 2, 9)
 
 
 def edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump edges: usable rows merged into one weighted edge per pair."""
     return dump_edges(spark, data_dir)
 
 
 def dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages clicked to but never clicked from in the dump edges."""
     return graph.dead_ends(dump_edges(spark, data_dir))
 
 
 def entry_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referrers clicked from but never clicked to in the dump edges."""
     return graph.entry_points(dump_edges(spark, data_dir))
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex of the dump graph with its degree and weight each way."""
     return graph.graph_vertices(dump_edges(spark, data_dir))
 
 
 def closed_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dump graph closed with loops so every vertex is a source and a target."""
     return graph.closed_graph(dump_edges(spark, data_dir))
 
 
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vertex's out-links in the closed dump graph as one sorted list."""
     return graph.adjacency(graph.closed_graph(dump_edges(spark, data_dir)))
 
 
 def transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each source's weight going over each edge of the closed dump graph."""
     return dump_weights(spark, data_dir)
 
 
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The starting rank vector: every vertex at 1.0."""
     return pr.initial_ranks(graph.closed_graph(dump_edges(spark, data_dir)))
 
 
 def rank_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank flowing into each vertex from the starting ranks, before damping."""
     weights = dump_weights(spark, data_dir)
     return pr.rank_inflow(weights, pr.initial_ranks(weights))
 
 
 def rank_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One damped ranking step from the starting ranks."""
     weights = dump_weights(spark, data_dir)
     return pr.rank_step(weights, pr.initial_ranks(weights))
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks of the dump graph after ten damped steps."""
     return pr.pagerank(dump_weights(spark, data_dir), iterations=10)
 
 
 def pagerank_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks of the dump graph at the fixed point of the recurrence."""
     return pr.pagerank_until_stable(dump_weights(spark, data_dir))
 
 
 def rank_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 highest-ranked pages of the dump graph, stamped with the snapshot date."""
     ranks = pr.pagerank(dump_weights(spark, data_dir), iterations=10)
     return pr.rank_snapshot(ranks, SNAPSHOT_DATE, k=100)
 
 
 def click_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transition weights of the graph built from individual clicks."""
     return graph.transition_weights(graph.closed_graph(edges_from_clicks(clicks(spark, data_dir))))
 
 
 def click_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks of every page from individual clicks after ten steps."""
     return pr.pagerank(click_weights(spark, data_dir), iterations=10)
 
 

@@ -22,10 +22,12 @@ SEND_TIME = "2017-02-07 16:34:48"
 
 
 def dump_pairs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pair dump's four pair columns, picked by name."""
     return dump_pairs(spark, data_dir)
 
 
 def heaviest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 dump rows with the largest count, with their position."""
     return top_rows(dump_pairs(spark, data_dir), k=POOL_SIZE)
 
 
@@ -37,6 +39,7 @@ def heaviest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heaviest_pairs_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heaviest rows written as headed CSV and read back."""
     path = fresh_path(spark, "heaviest_csv")
     dump.write_pairs_csv(heaviest(spark, data_dir), path)
     return dump.read_pairs_csv(spark, path)
@@ -54,6 +57,7 @@ def encode(rows: DataFrame, at: str | None = None) -> DataFrame:
 
 
 def encode_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heaviest rows with their JSON payload, stamped with a fixed send time."""
     use_utc(spark)
     return encode(heaviest(spark, data_dir), at=SEND_TIME)
 
@@ -66,6 +70,7 @@ def publish_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three million clicks drawn uniformly from the heaviest rows."""
     pool = heaviest(spark, data_dir).persist()
     size = pool.count()
     out = draw(spark, pool, DRAWS, SEED, size) if size else pool.select("position", "prev_title", "curr_title", "type")
@@ -73,6 +78,7 @@ def sample_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referrer_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged source lookups with the stored source name each one looks up."""
     requests = read_table(spark, data_dir, "lookup_requests").where(F.col("kind") == "source")
     keyed = serving.referrer_key(requests, read_table(spark, data_dir, "referrers"))
     return keyed.select("request_id", "typed_key", "lookup_key")

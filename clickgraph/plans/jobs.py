@@ -52,6 +52,7 @@ def rank_job(spark: SparkSession, archive: str, history: str, run_date, iteratio
 
 
 def batch_top_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the top-pairs job twice on the archived topic; the by-source store read back."""
     archive = archive_pattern(run_archive_job(spark, data_dir))
     base = fresh_path(spark, "pair_stores")
     for _ in range(2):
@@ -60,6 +61,7 @@ def batch_top_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_count_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every pair count in both layouts; the by-topic store read back."""
     archive = archive_pattern(run_archive_job(spark, data_dir))
     base = fresh_path(spark, "pair_stores")
     pair_store_job(spark, archive, f"{base}/by_source", f"{base}/by_topic")
@@ -67,6 +69,7 @@ def pair_count_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ranking job twice for one date; that date's history read back."""
     archive = archive_pattern(run_archive_job(spark, data_dir))
     history = fresh_path(spark, "rank_history")
     for _ in range(2):
@@ -135,6 +138,7 @@ def replay_rank_runs(spark: SparkSession, messages: DataFrame, runs: DataFrame,
 
 
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the logged ranking runs into a fresh history and read it back."""
     use_utc(spark)
     history = fresh_path(spark, "rank_history")
     runs = read_table(spark, data_dir, "rank_runs").select("run_id", "run_date", "cutoff_ts", "iterations")
@@ -143,18 +147,22 @@ def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank history after replaying every logged run."""
     return rank_history(spark, data_dir).select("date", "topic", "rank", "run_id")
 
 
 def top_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-ranked pages of one day of the replayed history."""
     return serving.top_ranked(rank_history(spark, data_dir), "2017-02-08", k=10)
 
 
 def rank_store_reference_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as a (date, rank)-keyed store keeps it."""
     return serving.reference_rank_store(rank_history(spark, data_dir)).select("date", "rank", "topic")
 
 
 def lookup_answers_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every logged ranking lookup."""
     requests = read_table(spark, data_dir, "lookup_requests")
     return serving.answer_date_lookups(requests, rank_history(spark, data_dir), k=10)
 

@@ -34,22 +34,27 @@ def run_live_job(spark: SparkSession, data_dir: str) -> str:
 
 
 def live_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live job over the topic and read its merged series back."""
     return live.read_live_counts(spark, f"{run_live_job(spark, data_dir)}/table")
 
 
 def live_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live series: clicks per referrer per arrival second."""
     return live_series(spark, data_dir).select("batch_time", "source", "count", "timestamp")
 
 
 def latest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each referrer's newest live point."""
     return serving.latest_activity(live_series(spark, data_dir))
 
 
 def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot referrer's newest 100 live points."""
     return serving.recent_activity(live_series(spark, data_dir), HOT_REFERRER, k=100)
 
 
 def trailing_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each referrer's live points of its last 20 minutes."""
     return serving.trailing_range(live_series(spark, data_dir), TRAILING_SPAN_S)
 
 
@@ -58,27 +63,33 @@ def _dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart points of the dashboard referrers, oldest first."""
     return serving.series_points(live_series(spark, data_dir), _dashboard(spark, data_dir), k=100)
 
 
 def series_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live history response of each dashboard referrer."""
     return serving.series_json(live_series(spark, data_dir), _dashboard(spark, data_dir), k=100)
 
 
 def latest_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live polling response of each dashboard referrer."""
     return serving.latest_json(live_series(spark, data_dir), _dashboard(spark, data_dir))
 
 
 def live_store_reference_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live series as a (source, time, count)-keyed store keeps it."""
     return serving.reference_live_store(live_series(spark, data_dir))
 
 
 def lookup_answers_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every logged live-history lookup."""
     requests = read_table(spark, data_dir, "lookup_requests")
     return serving.answer_history_lookups(requests, live_series(spark, data_dir), k=100)
 
 
 def lookup_answers_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every logged live-polling lookup."""
     requests = read_table(spark, data_dir, "lookup_requests")
     return serving.answer_latest_lookups(requests, live_series(spark, data_dir))
 
@@ -100,6 +111,7 @@ def compact_live_counts(spark: SparkSession, table: str, target: str, files_per_
 
 
 def live_counts_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table compacted by day, twice, and read back."""
     base = run_live_job(spark, data_dir)
     target = f"{base}/by_day"
     compact_live_counts(spark, f"{base}/table", target)
@@ -119,24 +131,29 @@ def _run_windowed(spark: SparkSession, data_dir: str, width_s: int, delay_s: int
 
 
 def windowed_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per referrer per one-second window behind a five-second watermark."""
     base = _run_windowed(spark, data_dir, 1, 5)
     return windowed.read_window_counts(spark, windowed.WindowedTables(base).counts)
 
 
 def windowed_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per referrer per hour behind a ten-minute watermark."""
     base = _run_windowed(spark, data_dir, 3600, 600)
     return windowed.read_window_counts(spark, windowed.WindowedTables(base).counts)
 
 
 def windowed_counts_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-second windows the watermark closed, each emitted once."""
     return windowed.read_closed_windows(spark, _run_windowed(spark, data_dir, 1, 5))
 
 
 def late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks the one-second windowed job dropped as late."""
     return windowed.read_late_clicks(spark, _run_windowed(spark, data_dir, 1, 5))
 
 
 def running_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals per referrer kept as streaming state."""
     use_utc(spark)
     base = fresh_path(spark, "totals")
     query = totals.start_running_totals(stream_messages(spark, data_dir), f"{base}/table", f"{base}/checkpoint", every=None)
@@ -154,10 +171,12 @@ def run_archive_job(spark: SparkSession, data_dir: str) -> str:
 
 
 def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic and read the lines back with their hour."""
     return arch.read_archive(spark, run_archive_job(spark, data_dir))
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic and read the clicks back by folder pattern."""
     return arch.scan_archive(spark, arch.archive_pattern(run_archive_job(spark, data_dir)))
 
 

@@ -17,35 +17,42 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages the google referrer sends most clicks to."""
     typed = spark.createDataFrame([(SOURCE_KEY,)], "typed_key string")
     key = serving.referrer_key(typed, read_table(spark, data_dir, "referrers")).select(F.col("lookup_key").alias("key"))
     return serving.top_topics(_counts(spark, data_dir), key, k=10)
 
 
 def top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The referrers sending the busiest page most clicks."""
     counts = _counts(spark, data_dir)
     return serving.top_sources(counts, serving.busiest_topic(counts), k=10)
 
 
 def top_topics_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every referrer's ten most-clicked pages."""
     return serving.top_topics_per_source(_counts(spark, data_dir), k=10)
 
 
 def top_sources_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's ten heaviest referrers."""
     return serving.top_sources_per_topic(_counts(spark, data_dir), k=10)
 
 
 def pair_store_reference_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The by-source store as a (source, count)-keyed store keeps it."""
     return serving.reference_pair_store(_counts(spark, data_dir))
 
 
 def lookup_answers_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every logged source lookup."""
     requests = read_table(spark, data_dir, "lookup_requests")
     referrers = read_table(spark, data_dir, "referrers")
     return serving.answer_source_lookups(requests, referrers, _counts(spark, data_dir), k=10)
 
 
 def lookup_answers_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every logged topic lookup."""
     requests = read_table(spark, data_dir, "lookup_requests")
     return serving.answer_topic_lookups(requests, _counts(spark, data_dir), k=10)
 

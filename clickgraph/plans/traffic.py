@@ -25,18 +25,22 @@ def rejected_payloads(spark: SparkSession, data_dir: str, quarantine: str | None
 
 
 def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per referrer and page."""
     return traffic.pair_counts(clicks(spark, data_dir))
 
 
 def top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-clicked referrer-to-page pairs."""
     return traffic.top_pairs(traffic.pair_counts(clicks(spark, data_dir)), k=10)
 
 
 def source_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click count and latest click time per referrer."""
     return traffic.source_activity(clicks(spark, data_dir))
 
 
 def click_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted edges from clicks, each click weighing one."""
     return traffic.click_edges(clicks(spark, data_dir))
 
 
@@ -46,6 +50,7 @@ def hourly_referrer_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten heaviest pairs from a bounded-memory sketch."""
     return traffic.approx_top_pairs(clicks(spark, data_dir), k=10, eps=1e-4)
 
 
