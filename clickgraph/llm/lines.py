@@ -28,9 +28,10 @@ def drop_shared_lines(
     repeat an id and text count as further documents and get equal results.
     Other columns stay as they are.
 
-    Each document sends one hash for each different line, counted before and
-    after the shuffle, so a line found everywhere stays cheap. The frequent
-    hashes are stored, which lets the join that follows split a frequent one.
+    The lines' hashes are stored, so that texts are compared once. Each document
+    then sends one hash for each different line, counted before and after the
+    shuffle, so a line found everywhere stays cheap. The frequent hashes are
+    stored too, which lets the join that follows split a frequent one.
     """
     body = whole_text(text)
     lines = F.split(body, "\n", -1)
@@ -44,7 +45,7 @@ def drop_shared_lines(
             long_enough & (F.length(key) >= min_chars), F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b"))
         )
 
-    keys = docs.select("line_dedup", F.transform(lines, hashed).alias("keys"))
+    keys = stored(docs.select("line_dedup", F.transform(lines, hashed).alias("keys")), "line-keys")
     frequent = (
         keys.select("line_dedup.id", F.explode(F.array_distinct("keys")).alias("k"))
         .where("k IS NOT NULL")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgraph.llm import licenses, lines, packing, quality, secrets, tokens
+from clickgraph.llm import decontamination, hosts, licenses, lines, near_duplicates, packing, quality, repeats, secrets, tokens
 from clickgraph.session import fresh_path
 from clickgraph.sources.tables import read_table
 
@@ -73,3 +73,34 @@ def pack_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """Pack documents for a model that reads 4096 tokens and knows 1 as the end of a text."""
     tokenizer = tokens.load_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return packing.pack_documents(docs, tokenizer, capacity=4096, end_id=1)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with a shingle similarity of 0.85 or more, and the one to keep."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also an edited one."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+#: Addresses that are allowed or blocked whatever links to them.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by rules on its address or by its host's links."""
+    return hosts.judge_pages(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without any 400 bytes that also stand elsewhere."""
+    left = repeats.drop_repeats(read_table(spark, data_dir, "documents"), length=400, keep_first=False)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

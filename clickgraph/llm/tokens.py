@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -44,49 +45,51 @@ class Encoder:
     up instead of encoded again.
     """
 
-    #: Stretches remembered before the memory is cleared, about 100 MB.
-    MOST = 400_000
+    #: Stretches remembered before the memory is cleared, about 250 MB.
+    MOST = 1_200_000
 
     _cut = re.compile(r"(?<=\S)(?=[ \n\t\r])")
-    _uneven = re.compile(r"\s\s|[^\S \n]")
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        #: Ids by stretch. A key leaves out the space the stretch begins with;
+        #: one that starts with a return stands for exactly what follows.
         self._known: dict[str, bytes] = {}
 
-    def _learn(self, pieces: Iterable[str]) -> None:
+    def _learn(self, keys: set[str]) -> None:
         """Encode stretches; marks at the end of a word are encoded apart from it."""
         known = self._known
         words = {}
-        for piece in pieces:
-            word = piece.rstrip(".,;:!?|")
-            words[piece] = (word, piece[len(word) :]) if word and word[-1].isalpha() else (piece, "")
-        new = list({part for pair in words.values() for part in pair if part and part not in known})
-        for part, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[part] = np.array(encoding.ids, "<u4").tobytes()
-        known[""] = b""
-        for piece, (word, marks) in words.items():
-            known[piece] = known[word] + known[marks]
-
-    def _pieces(self, text: str) -> list[str]:
-        if self._uneven.search(text):
-            return self._cut.split(text)
-        # Single spaces and newlines only: a plain split is several times faster.
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return [first, *[piece if piece[:1] == "\n" else " " + piece for piece in rest]]
+        for key in keys:
+            word = key.rstrip(".,;:!?|")
+            words[key] = (word, "\r" + key[len(word) :]) if word and word[-1].isalpha() else (key, "\r")
+        new = [part for part in {part for pair in words.values() for part in pair} if part not in known]
+        texts = [part[1:] if part[:1] == "\r" else part if part[:1] == "\n" else " " + part for part in new]
+        for part, encoding in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            known[part] = struct.pack(f"<{len(encoding.ids)}I", *encoding.ids)
+        for key, (word, marks) in words.items():
+            known[key] = known[word] + known[marks]
+
+    def _keys(self, text: str) -> list[str]:
+        if " ".join(text.split()) == text.replace("\n", " "):
+            # Words between single spaces and newlines: a plain split is several times faster.
+            return ("\r" + text.replace("\n", " \n")).split(" ")
+        return ["\r" + piece for piece in self._cut.split(text)]
 
     def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
+        known = self._known
         for text in texts:
-            pieces = self._pieces(text)
-            new = {piece for piece in pieces if piece not in self._known}
-            if new:
-                if len(self._known) > self.MOST:
-                    self._known.clear()
-                    new = set(pieces)
-                self._learn(new)
-            yield b"".join(map(self._known.__getitem__, pieces))
+            keys = self._keys(text)
+            ids = list(map(known.get, keys))
+            if None in ids:
+                if len(known) > self.MOST:
+                    known.clear()
+                    ids = [None] * len(keys)
+                self._learn({key for key, found in zip(keys, ids, strict=True) if found is None})
+                ids = [known[key] if found is None else found for key, found in zip(keys, ids, strict=True)]
+            yield b"".join(ids)
 
 
 @lru_cache(maxsize=2)

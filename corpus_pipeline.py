@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgraph.llm import lines, quality
+from clickgraph.llm import decontamination, lines, near_duplicates, quality
 from clickgraph.llm.frames import stored
 from clickgraph.llm.queries import pack_sequences
 from clickgraph.sources.tables import read_table
@@ -26,6 +26,18 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return kept.drop("line_dedup").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    groups = near_duplicates.near_duplicates(docs)
+    others = stored(groups.where("NOT kept").select(F.col("doc_id").alias("copy")), "copies")
+    return docs.join(others, F.col("doc_id") == F.col("copy"), "left_anti")
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no item of the benchmark."""
+    return decontamination.drop_leaks(docs, read_table(spark, data_dir, "benchmark"))
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The place of every document in the training sequences."""
     return pack_sequences(docs)
@@ -34,6 +46,8 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", keep_good),
     ("line dedup", drop_lines),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("best-fit packing", pack),
 ]
 
