@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgraph.llm import decontamination, hosts, licenses, lines, near_duplicates, packing, quality, repeats, secrets, tokens
+from clickgraph.llm import credentials, decontamination, hosts, licenses, lines, near_duplicates, packing, quality, repeats, tokens
 from clickgraph.session import fresh_path
 from clickgraph.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def _sha256(text: Column) -> Column:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials: counts by kind, spans and a digest of the known shapes."""
-    found = secrets.find_secrets(read_table(spark, data_dir, "documents"), ["doc_id"])
+    found = credentials.find_secrets(read_table(spark, data_dir, "documents"), ["doc_id"])
     known = F.filter("secrets", lambda x: x["kind"] != "random")
 
     def listed(spans: Column) -> Column:
@@ -27,7 +27,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    counts = [count(kind) for kind, *_ in secrets.SHAPES]
+    counts = [count(kind) for kind, *_ in credentials.SHAPES]
     return found.select("doc_id", *counts, _sha256(listed(known)).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 

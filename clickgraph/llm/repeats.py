@@ -14,6 +14,7 @@ its anchor, and only strings with one anchor have to be compared:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,14 +30,21 @@ _BASE = 0x9E3779B97F4A7C15
 _STRETCH = "doc long, digest long, low long, high long, anchor long, a long, b long"
 
 
+@cache
+def _powers(seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2^64."""
+    base = _BASE + 2 * seed
+    up, down = (np.full(2 * _CHUNK, x, np.uint64) for x in (base, pow(base, -1, 1 << 64)))
+    up[0] = down[0] = 1
+    return np.cumprod(up), np.cumprod(down)
+
+
 def _hashes(data: np.ndarray, seed: int, size: int) -> np.ndarray:
     """A 64-bit hash of every run of ``size`` bytes, by running sums."""
-    base = _BASE + 2 * seed
-    up, down = np.full(len(data), base, np.uint64), np.full(len(data), pow(base, -1, 1 << 64), np.uint64)
-    up[:1] = down[:1] = 1
+    up, down = _powers(seed)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * np.cumprod(up), out=sums[1:])
-    return mix((sums[size:] - sums[:-size]) * np.cumprod(down)[: len(data) - size + 1])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: len(data) - size + 1])
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -65,36 +73,37 @@ def _stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 def _digests(data: np.ndarray, seed: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each part of the data."""
+    up, down = _powers(seed)
+    # Hashes of eight bytes at each place, summed by place relative to the start of the part.
     eights = _hashes(data, seed, 8)
-    # The sum of mixed hashes by place, relative to the start of the part.
-    base = _BASE + 2 * seed
-    up, down = np.full(len(eights), base, np.uint64), np.full(len(eights), pow(base, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    sums = np.append(np.uint64(0), np.cumsum(eights * np.cumprod(up)))
-    return mix((sums[ends - 7] - sums[starts]) * np.cumprod(down)[starts] + (ends - starts).astype(np.uint64)).view(np.int64)
+    sums = np.append(np.uint64(0), np.cumsum(eights * up[: len(eights)]))
+    return mix((sums[ends - 7] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)).view(np.int64)
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     """Each position's place in the order of suffixes, cut after ``length`` bytes.
 
-    Equal numbers mean equal strings. Orders by 8, 16, 32 and more bytes follow
-    from each other, as a string is two halves.
+    Equal numbers mean equal strings. The order by 8 bytes gives that by 24, as a
+    string is three thirds, then that by 72 and so on; in data over two million
+    bytes, whose ranks need more bits, strings are taken in halves.
     """
-    size = 8
-    padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
+    size, bits, parts = 8, *((21, 3) if len(data) < (1 << 21) - 1 else (32, 2))
+    padded = np.append(data, np.zeros(size, np.uint8)).astype(np.uint64)
     key = np.zeros(len(data), np.uint64)
     for i in range(size):
         key = (key << np.uint64(8)) | padded[i : i + len(data)]
     while True:
         ranks = np.unique(key, return_inverse=True)[1].astype(np.uint64)
-        if size == length:
+        if size >= length:
             return ranks
-        # The second part may overlap the first, so any length can be reached.
-        step = min(size, length - size)
-        later = np.zeros_like(ranks)
-        later[: len(ranks) - step] = ranks[step:] + np.uint64(1)
-        key = (ranks << np.uint64(32)) | later
-        size += step
+        longer = min(parts * size, length)
+        key = ranks
+        for part in range(1, parts):
+            # Parts may overlap, so that any length can be reached.
+            step = min(part * size, longer - size)
+            key = key << np.uint64(bits)
+            key[: len(data) - step] |= ranks[step:] + np.uint64(1)
+        size = longer
 
 
 def _repeated_starts(texts: list[bytes], length: int) -> list[tuple[list[int], list[int]]]:
@@ -138,9 +147,13 @@ def drop_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, do
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, digest, value in batch.itertuples(index=False):
-                for low, high, anchor, a, b in _stretches(value.encode(), length):
-                    yield pd.DataFrame({"doc": doc, "digest": digest, "low": low, "high": high, "anchor": anchor, "a": a, "b": b})
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
+                found = [(row, *x) for row, value in enumerate(part["text"]) for x in _stretches(value.encode(), length)]
+                if found:
+                    rows = np.repeat([x[0] for x in found], [len(x[1]) for x in found])
+                    columns = {name: np.concatenate([x[i] for x in found]) for i, name in enumerate(["low", "high", "anchor", "a", "b"], 1)}
+                    yield pd.DataFrame({"doc": part["doc"].to_numpy()[rows], "digest": part["digest"].to_numpy()[rows], **columns})
 
     stretches = stored(docs.mapInPandas(cut, _STRETCH), "stretches")
     first = F.min(F.struct("doc", "digest", "low", "high")).alias("first")
@@ -150,19 +163,20 @@ def drop_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, do
     several = stored(kinds.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     wanted = kinds.join(several, "anchor").select("anchor", "a", "b", "first.*")
     by_doc = wanted.groupBy("doc", "digest").agg(F.collect_list(F.struct("anchor", "a", "b", "low", "high")).alias("parts"))
-    sources = docs.dropDuplicates(["doc", "digest"])
-    parts = sources.join(by_doc, ["doc", "digest"]).select("doc", "digest", F.encode("text", "UTF-8").alias("text"), F.explode("parts").alias("p"))
+    parts = docs.join(by_doc, ["doc", "digest"]).select("doc", "digest", F.encode("text", "UTF-8").alias("text"), F.explode("parts").alias("p"))
     texts = parts.select("p.anchor", "p.a", "p.b", "doc", "digest", "p.low", F.substring("text", F.col("p.low") + 1, F.col("p.high") - F.col("p.low") + length).alias("text"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = pd.DataFrame()
         for batch in batches:
-            held = pd.concat([held, batch])
-            # The last anchor may go on in the next batch.
-            last = held["anchor"] == held["anchor"].iloc[-1]
-            if not last.all():
-                yield found(held[~last])
-                held = held[last]
+            # Some hundred texts at a time sort faster than all at once.
+            for at in range(0, len(batch), 500):
+                held = pd.concat([held, batch.iloc[at : at + 500]])
+                # The last anchor may go on behind.
+                last = held["anchor"] == held["anchor"].iloc[-1]
+                if not last.all():
+                    yield found(held[~last])
+                    held = held[last]
         if len(held):
             yield found(held)
 
@@ -170,6 +184,8 @@ def drop_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, do
         runs = _repeated_starts([bytes(x) for x in rows["text"]], length)
         return rows[["anchor", "a", "b"]].assign(again=[x for x, _ in runs], earlier=[x for _, x in runs])
 
+    # Repeated rows give their texts more than once.
+    texts = texts.dropDuplicates(["anchor", "a", "b"])
     ordered = texts.repartition("anchor").sortWithinPartitions("anchor", "doc", "digest", "low")
     edges = ordered.mapInPandas(compare, "anchor long, a long, b long, again array<long>, earlier array<long>")
     edges = stored(edges.where("size(again) > 0"), "stretch-edges")
@@ -194,13 +210,14 @@ def drop_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, do
         for batch in batches:
             rows = []
             for doc, value, lows, runs in batch[["doc", "text", "lows", "runs"]].itertuples(index=False):
-                data = np.frombuffer(value.encode(), np.uint8)
-                change = np.zeros(len(data) + 1, np.int32)
-                if lows is not None:
-                    # Each run of starts covers the strings that begin there.
-                    edges = np.concatenate([np.asarray(run) + low for low, run in zip(lows, runs, strict=True)])
-                    np.add.at(change, edges[::2], 1)
-                    np.add.at(change, edges[1::2] + length - 1, -1)
+                value = value.encode()
+                if lows is None:
+                    rows.append((doc, value, len(value), 0, 0))
+                    continue
+                data = np.frombuffer(value, np.uint8)
+                # Each run of starts covers the strings that begin there.
+                edges = np.concatenate([np.asarray(run) + low for low, run in zip(lows, runs, strict=True)])
+                change = np.bincount(edges[::2], minlength=len(data) + 1) - np.bincount(edges[1::2] + length - 1, minlength=len(data) + 1)
                 covered = np.cumsum(change[:-1]) > 0
                 spans = int(np.count_nonzero(np.diff(covered.astype(np.int8), prepend=0) == 1))
                 rows.append((doc, data[~covered].tobytes(), len(data), int(covered.sum()), spans))
