@@ -45,8 +45,8 @@ class Encoder:
     up instead of encoded again.
     """
 
-    #: Stretches remembered before the memory is cleared, about 250 MB.
-    MOST = 1_200_000
+    #: Stretches in one generation of the memory, about 60 MB.
+    MOST = 250_000
 
     _cut = re.compile(r"(?<=\S)(?=[ \n\t\r])")
 
@@ -57,12 +57,17 @@ class Encoder:
         #: Ids by stretch. A key leaves out the space the stretch begins with;
         #: one that starts with a return stands for exactly what follows.
         self._known: dict[str, bytes] = {}
+        #: The generation before. Words still in use move on to the new one.
+        self._old: dict[str, bytes] = {}
 
     def _learn(self, keys: set[str]) -> None:
         """Encode stretches; marks at the end of a word are encoded apart from it."""
         known = self._known
         words = {}
         for key in keys:
+            if key in self._old:
+                known[key] = self._old[key]
+                continue
             word = key.rstrip(".,;:!?|")
             words[key] = (word, "\r" + key[len(word) :]) if word and word[-1].isalpha() else (key, "\r")
         new = [part for part in {part for pair in words.values() for part in pair} if part not in known]
@@ -79,14 +84,13 @@ class Encoder:
         return ["\r" + piece for piece in self._cut.split(text)]
 
     def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
-        known = self._known
         for text in texts:
+            if len(self._known) > self.MOST:
+                self._old, self._known = self._known, {}
+            known = self._known
             keys = self._keys(text)
             ids = list(map(known.get, keys))
             if None in ids:
-                if len(known) > self.MOST:
-                    known.clear()
-                    ids = [None] * len(keys)
                 self._learn({key for key, found in zip(keys, ids, strict=True) if found is None})
                 ids = [known[key] if found is None else found for key, found in zip(keys, ids, strict=True)]
             yield b"".join(ids)
