@@ -24,28 +24,35 @@ from clickgraph.llm.tokens import encoder
 GROUPS = 64
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool = True, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """Encode documents, end each with ``end_id`` and cut those over ``capacity``.
 
-    One row a piece: doc_id, piece, start, length, ids_crc32 and ids (little-endian
-    unsigned 32-bit integers). A missing or empty text gives one piece holding
+    One row a piece: doc_id, piece, start, length, ids_crc32 and, if ``with_ids``,
+    ids (little-endian unsigned 32-bit integers). A missing or empty text gives one piece holding
     the end id. Repeated rows give repeated pieces; other columns are left out.
     """
     end = np.array([end_id], "<u4").tobytes()
 
+    columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    names = [column.split()[0] for column in columns.split(", ")]
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc, encoded in zip(batch["doc"].astype(object), encoder(tokenizer)(batch["text"]), strict=True):
-                ids = encoded + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((None if pd.isna(doc) else int(doc), piece, at // 4, len(part) // 4, zlib.crc32(part), part))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"]).astype({"doc_id": "Int64"})
+            for first in range(0, len(batch), 500):
+                part, rows = batch.iloc[first : first + 500], []
+                for doc, encoded in zip(part["doc"].astype(object), encoder(tokenizer)(part["text"]), strict=True):
+                    ids = encoded + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        cut_ids = ids[at : at + 4 * capacity]
+                        row = (None if pd.isna(doc) else int(doc), piece, at // 4, len(cut_ids) // 4, zlib.crc32(cut_ids), cut_ids)
+                        rows.append(row[: len(names)])
+                yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     share_package(docs.sparkSession)
     source = docs.select(F.col(doc_id).cast("long").alias("doc"), whole_text(text).alias("text"))
-    return source.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
+    return source.mapInPandas(cut, columns)
 
 
 class Plan:
@@ -182,4 +189,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
 
     The layout leaves out the ids themselves, which :func:`cut_pieces` gives.
     """
-    return pack(stored(cut_pieces(docs, tokenizer, capacity, end_id).drop("ids"), "pieces"), capacity)
+    return pack(stored(cut_pieces(docs, tokenizer, capacity, end_id, with_ids=False), "pieces"), capacity)

@@ -12,6 +12,7 @@ bytes. Spark reads and writes both tables, so they work in any store.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
@@ -45,12 +46,14 @@ class Encoder:
     up instead of encoded again.
     """
 
-    #: Stretches in one generation of the memory, about 60 MB.
-    MOST = 250_000
+    #: Stretches in one generation of the memory, about 50 MB.
+    MOST = 200_000
 
     _cut = re.compile(r"(?<=\S)(?=[ \n\t\r])")
 
     def __init__(self, tokenizer: str) -> None:
+        # A task has one core; threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
