@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from clickgraph.llm.components import connected_components
 from clickgraph.llm.frames import share_package, stored, whole_text
@@ -41,7 +42,7 @@ def _sketch(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(sketch, "doc long, n_shingles long, digest binary, slots binary, bands array<long>")
 
 
-@F.pandas_udf("int")
+@F.pandas_udf(IntegerType())
 def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     """Slots in which two signatures agree."""
     if not len(a):
