@@ -22,23 +22,22 @@ CLICK_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 NOT_OBJECT = "not_object"
 BAD_TIMESTAMP = "bad_timestamp"
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "columnNameOfCorruptRecord": _CORRUPT,
-}
+# A payload is parsed as the first of two array elements, the second being this
+# one. Text after the object, or a second object, then breaks the pair.
+_END = ',{"timestamp":"#end"}]'
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_payload(value: Column) -> Column:
-    """Parse a payload into a struct of text fields plus a corrupt-record slot."""
-    return F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    """Parse a payload into a struct of text fields; null unless it is one JSON object."""
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(_END)), T.ArrayType(PAYLOAD_SCHEMA), _PARSE_OPTIONS)
+    # The one-element array keeps the parsed pair, so it is not parsed again for each use.
+    return F.transform(F.array(pair), lambda x: F.when(F.size(x) == 2, F.get(x, F.lit(0))))[0]
 
 
 def is_object(parsed: Column) -> Column:
     """True when the parsed payload was a JSON object (never null)."""
-    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+    return parsed.isNotNull()
 
 
 def strict_click_time(text: Column) -> Column:

@@ -24,7 +24,7 @@ from clickgraph.sources.tables import read_messages, read_table
 from clickgraph.streaming.archive import archive_pattern, scan_archive
 
 RUN_DATE = dt.date(2017, 2, 9)
-SPLIT_TIME = dt.datetime(2017, 2, 8, 0, 0, 0)
+SPLIT_TIME = dt.datetime(2017, 2, 8, tzinfo=dt.timezone.utc)
 
 
 def top_pairs_job(spark: SparkSession, archive: str, by_source: str, by_topic: str, k: int = 10) -> None:

@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from clickgraph.functions.payload import parse_payload
 from clickgraph.functions.payload import encode_payload
 from clickgraph.operators.clicks import decode_clicks, rejected_payloads, split_payloads
 from tests.helpers import at, messages
@@ -76,3 +77,25 @@ def test_encode_then_decode_gives_rows_back(spark):
     msgs = messages(spark, [(at(48), v) for v in values])
     back = [(r.prev_title, r.curr_title, r.type) for r in decode_clicks(msgs).orderBy("message_id").collect()]
     assert back == rows
+
+
+def test_only_one_strict_object_is_accepted(spark):
+    good = '{"prev_title": "A", "curr_title": "B", "type": "link", "timestamp": "2017-02-07 16:34:48"}'
+    # Deliberately broken payloads, made up for the test.
+    broken = [
+        good + " xyz",
+        good + good,
+        good + "," + good,
+        good + ",",
+        good[:-1] + ', "n": NaN}',
+        good[:-1] + ', "n": -Infinity}',
+        "[" + good + "]",
+        good[:-1],
+        "",
+        "null",
+        "7",
+    ]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate([good, f"  {good}\r\n", *broken])], "i int, value string")
+    found = rows.select("i", parse_payload(F.col("value")).alias("p")).where("p IS NOT NULL").collect()
+    assert [r.i for r in found] == [0, 1]
+    assert found[0].p.curr_title == "B"
