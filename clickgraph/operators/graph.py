@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickgraph.sources.tables import stored
+
 
 def edge_weights(pairs: DataFrame) -> DataFrame:
     """One edge per (prev_title, curr_title) of usable dump rows, n summed.
@@ -92,8 +94,12 @@ def adjacency(edges: DataFrame) -> DataFrame:
 
 
 def transition_weights(closed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """weight = n / (sum of n over the source's edges); a source's weights sum to 1."""
-    totals = closed.groupBy(*by, "prev_title").agg(F.sum("n").alias("_total"))
+    """weight = n / (sum of n over the source's edges); a source's weights sum to 1.
+
+    The totals are stored first, so the join can split a source with very many edges.
+    """
+    closed = stored(closed, "closed-graph")
+    totals = stored(closed.groupBy(*by, "prev_title").agg(F.sum("n").alias("_total")), "source-totals")
     return closed.join(totals, [*by, "prev_title"]).select(
         *by,
         "prev_title",

@@ -11,7 +11,7 @@ and the rank vector is checkpointed to the shared checkpoint folder so plans
 stay short and a lost executor recomputes one step, not the whole history.
 
 A hub referrer can own a large share of all edges. A source with more than
-``edges_per_piece`` out-edges is split into pieces (at most ``max_pieces``):
+``edges_per_piece`` out-edges is split into pieces:
 its edges are partitioned by (source, piece), the piece being a hash of the
 target, and its rank is copied once per piece to meet them. Every other
 source is one piece, so its rank is not copied. Each rank row carries its
@@ -21,6 +21,7 @@ ranks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -28,11 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgraph.operators.topk import top_k
+from clickgraph.sources.tables import stored
 
 DAMPING = 0.85
 ITERATIONS = 10
 EDGES_PER_PIECE = 1_000_000
-MAX_PIECES = 64
 EDGES_PER_PARTITION = 2_000_000
 
 _PIECES = "_pieces"
@@ -65,7 +66,6 @@ def split_hubs(
     weights: DataFrame,
     by: Sequence[str] = (),
     edges_per_piece: int = EDGES_PER_PIECE,
-    max_pieces: int = MAX_PIECES,
 ) -> DataFrame:
     """Weighted edges tagged for the loop: the source's piece count, the
     target's piece count and the edge's piece, partitioned by (source, piece)
@@ -77,10 +77,9 @@ def split_hubs(
     pieces = degree.select(
         *by,
         "prev_title",
-        F.least(F.lit(int(max_pieces)), F.greatest(F.lit(1), F.ceil(F.col("_degree") / F.lit(int(edges_per_piece)))))
-        .cast("int")
-        .alias(_PIECES),
+        F.ceil(F.col("_degree") / F.lit(int(edges_per_piece))).cast("int").alias(_PIECES),
     )
+    pieces = stored(pieces, "hub-pieces")
     targets = pieces.select(*by, F.col("prev_title").alias("curr_title"), F.col(_PIECES).alias(_TARGET_PIECES))
     tagged = (
         edges.join(pieces, [*by, "prev_title"])
@@ -151,12 +150,21 @@ def pagerank(
     return _finish(ranks)
 
 
+def steps_to_settle(vertices: int, damping: float = DAMPING, rel_tol: float = 1e-7) -> int:
+    """Steps after which every rank is within ``rel_tol`` of the fixed point.
+
+    The starting ranks and the settled ones each sum to the vertex count, so they
+    are at most twice that apart. A step shrinks the distance by ``damping``, and
+    no settled rank is under 1 - damping.
+    """
+    return max(1, math.ceil(math.log(rel_tol * (1.0 - damping) / (2 * max(1, vertices))) / math.log(damping)))
+
+
 def pagerank_until_stable(
     weights: DataFrame,
     damping: float = DAMPING,
     rel_tol: float = 1e-7,
     check_every: int = 5,
-    max_iterations: int = 10_000,
     edges_per_piece: int = EDGES_PER_PIECE,
 ) -> DataFrame:
     """Ranks at the fixed point of the same recurrence, to ``rel_tol`` relative error.
@@ -165,13 +173,14 @@ def pagerank_until_stable(
     that moves the ranks by delta (L1) the distance to the fixed point is at
     most delta * d / (1 - d). Every rank is at least 1 - d, which turns that
     into a bound on each rank's relative error. The loop stops once the bound
-    is under ``rel_tol``.
+    is under ``rel_tol``. On large graphs rounding can keep the change above
+    that, so it also stops after the steps that suffice for any graph of the size.
     """
     tagged = split_hubs(weights, edges_per_piece=edges_per_piece)
     ranks = _start(tagged, []).checkpoint(eager=True)
     floor = 1.0 - damping
-    done = 0
-    while done < max_iterations:
+    done, enough = 0, steps_to_settle(ranks.count(), damping, rel_tol)
+    while done < enough:
         for _ in range(check_every):
             ranks = _step(tagged, ranks, damping, [])
             done += 1

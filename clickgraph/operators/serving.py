@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickgraph.functions.keys import prefixed, strict_date
 from clickgraph.functions.timefmt import epoch_ms, http_date
 from clickgraph.operators.topk import top_k, top_k_per_key
+from clickgraph.sources.tables import stored
 
 # Orders of the stored layouts: by source, count descending then topic; by
 # topic, count descending then source; ranks by 6-decimal rank then topic;
@@ -186,37 +187,44 @@ def reference_live_store(series: DataFrame) -> DataFrame:
 
 
 # ---- logged lookups ---------------------------------------------------------
+# Many requests ask for the same few keys. Answers are worked out once per asked
+# key and stored, so that Spark can split the join with the requests for a key.
+
+def _asked(rows: DataFrame, column: str, requests: DataFrame, key: str) -> DataFrame:
+    """Rows whose key somebody asked for."""
+    return rows.join(requests.select(F.col(key).alias(column)).distinct(), column, "left_semi")
+
 
 def answer_source_lookups(requests: DataFrame, referrers: DataFrame, counts: DataFrame, k: int = 10) -> DataFrame:
     keyed = referrer_key(requests.where(F.col("kind") == "source"), referrers)
-    answers = top_topics_per_source(counts, k)
+    answers = stored(top_topics_per_source(_asked(counts, "source", keyed, "lookup_key"), k), "answers")
     joined = keyed.join(answers, keyed["lookup_key"] == answers["source"])
     return joined.select("request_id", "position", "source", "topic", "count")
 
 
 def answer_topic_lookups(requests: DataFrame, counts: DataFrame, k: int = 10) -> DataFrame:
     asked = requests.where(F.col("kind") == "topic")
-    answers = top_sources_per_topic(counts, k)
+    answers = stored(top_sources_per_topic(_asked(counts, "topic", asked, "typed_key"), k), "answers")
     joined = asked.join(answers, asked["typed_key"] == answers["topic"])
     return joined.select("request_id", "position", "source", "topic", "count")
 
 
 def answer_date_lookups(requests: DataFrame, history: DataFrame, k: int = 10) -> DataFrame:
     asked = requests.where(F.col("kind") == "date").withColumn("_day", strict_date(F.col("typed_key")))
-    answers = top_ranked_per_date(history, k)
+    answers = stored(top_ranked_per_date(history, k), "answers")
     joined = asked.join(answers, asked["_day"] == answers["date"])
     return joined.select("request_id", "position", "date", "rank", "topic")
 
 
 def answer_history_lookups(requests: DataFrame, series: DataFrame, k: int = 100) -> DataFrame:
     asked = requests.where(F.col("kind") == "history").withColumn("_key", prefixed(F.col("typed_key")))
-    answers = recent_per_source(series, k)
+    answers = stored(recent_per_source(_asked(series, "source", asked, "_key"), k), "answers")
     joined = asked.join(answers, asked["_key"] == answers["source"])
     return joined.select("request_id", "position", "source", "count", "timestamp")
 
 
 def answer_latest_lookups(requests: DataFrame, series: DataFrame) -> DataFrame:
     asked = requests.where(F.col("kind") == "latest").withColumn("_key", prefixed(F.col("typed_key")))
-    answers = latest_activity(series)
+    answers = stored(latest_activity(_asked(series, "source", asked, "_key")), "answers")
     joined = asked.join(answers, asked["_key"] == answers["source"])
     return joined.select("request_id", "source", "count", "timestamp")

@@ -17,6 +17,7 @@ from clickgraph.plans.common import (
     dump_weights,
     pagerank_sql,
 )
+from clickgraph.sources.tables import stored
 
 SNAPSHOT_DATE = dt.date(2017, 2, 9)
 
@@ -64,13 +65,13 @@ def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank flowing into each vertex from the starting ranks, before damping."""
     weights = dump_weights(spark, data_dir)
-    return pr.rank_inflow(weights, pr.initial_ranks(weights))
+    return pr.rank_inflow(weights, stored(pr.initial_ranks(weights), "initial-ranks"))
 
 
 def rank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """One damped ranking step from the starting ranks."""
     weights = dump_weights(spark, data_dir)
-    return pr.rank_step(weights, pr.initial_ranks(weights))
+    return pr.rank_step(weights, stored(pr.initial_ranks(weights), "initial-ranks"))
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def rank_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transition weights of the graph built from individual clicks."""
-    return graph.transition_weights(graph.closed_graph(edges_from_clicks(clicks(spark, data_dir))))
+    edges = stored(edges_from_clicks(clicks(spark, data_dir)), "click-edges")
+    return graph.transition_weights(graph.closed_graph(edges))
 
 
 def click_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

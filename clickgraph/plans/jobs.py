@@ -20,7 +20,7 @@ from clickgraph.plans.common import CLICKS_SQL, closed_graph_sql, pagerank_sql
 from clickgraph.plans.live import run_archive_job
 from clickgraph.session import fresh_path, use_utc
 from clickgraph.sources import stores
-from clickgraph.sources.tables import read_messages, read_table
+from clickgraph.sources.tables import read_messages, read_table, stored
 from clickgraph.streaming.archive import archive_pattern, scan_archive
 
 RUN_DATE = dt.date(2017, 2, 9)
@@ -46,9 +46,9 @@ def pair_store_job(spark: SparkSession, archive: str, by_source: str, by_topic:
 
 def rank_job(spark: SparkSession, archive: str, history: str, run_date, iterations: int = 10, k: int = 100) -> None:
     """Rank pages by clicks over the archive and replace ``run_date`` in the history."""
-    edges = traffic.click_edges(scan_archive(spark, archive))
+    edges = stored(traffic.click_edges(scan_archive(spark, archive)), "click-edges")
     ranks = pr.pagerank(graph.transition_weights(graph.closed_graph(edges)), iterations=iterations)
-    stores.write_rank_snapshot(pr.rank_snapshot(ranks, run_date, k), history)
+    stores.write_rank_snapshot(pr.rank_snapshot(ranks, run_date, k), history, run_date)
 
 
 def batch_top_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def replay_rank_runs(spark: SparkSession, messages: DataFrame, runs: DataFrame,
         .checkpoint(eager=True)
     )
     for run in log:
-        stores.write_rank_snapshot(snaps.where(F.col("run_id") == F.lit(run["run_id"])), history)
+        stores.write_rank_snapshot(snaps.where(F.col("run_id") == F.lit(run["run_id"])), history, run["run_date"])
 
 
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,9 +177,10 @@ def pair_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = traffic.pair_counts(clicks.where(~before))
     path = fresh_path(spark, "pair_store")
     stores.create_pair_store(existing, path)
-    for _ in range(2):
-        stores.upsert_pairs(spark, path, updates)
-    return stores.read_bucketed_store(spark, path).select("source", "topic", "count", "from_update")
+    for version in (1, 2):
+        stores.upsert_pairs(path, updates, version)
+    clicks.unpersist()
+    return stores.read_merged_store(spark, path).select("source", "topic", "count", "from_update")
 
 
 _COUNTS_SQL = CLICKS_SQL + """

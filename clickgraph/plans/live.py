@@ -94,30 +94,12 @@ def lookup_answers_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answer_latest_lookups(requests, live_series(spark, data_dir))
 
 
-def compact_live_counts(spark: SparkSession, table: str, target: str, files_per_day: int = 4) -> None:
-    """Rewrite a live table (merged per batch) into one folder per UTC day of
-    ``batch_time``, each at most ``files_per_day`` files written in parallel;
-    a day's folder is replaced as a whole."""
-    merged = live.read_live_counts(spark, table).withColumn("day", F.to_date("batch_time"))
-    piece = F.pmod(F.xxhash64("batch_time", "source"), F.lit(int(files_per_day)))
-    (
-        merged.repartition("day", piece)
-        .sortWithinPartitions("day", "batch_time", "source")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(target)
-    )
-
-
 def live_counts_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table compacted by day, twice, and read back."""
     base = run_live_job(spark, data_dir)
-    target = f"{base}/by_day"
-    compact_live_counts(spark, f"{base}/table", target)
-    compact_live_counts(spark, f"{base}/table", target)
-    schema = "batch_time timestamp, source string, count bigint, timestamp timestamp, day date"
-    return spark.read.schema(schema).parquet(target)
+    for version in (1, 2):
+        live.compact_live_counts(spark, f"{base}/table", f"{base}/by_day", version)
+    return live.read_live_days(spark, f"{base}/by_day")
 
 
 def _run_windowed(spark: SparkSession, data_dir: str, width_s: int, delay_s: int) -> str:
@@ -144,7 +126,7 @@ def windowed_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_counts_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-second windows the watermark closed, each emitted once."""
-    return windowed.read_closed_windows(spark, _run_windowed(spark, data_dir, 1, 5))
+    return windowed.read_closed_windows(spark, _run_windowed(spark, data_dir, 1, 5), ended=(1, 5))
 
 
 def late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickgraph.schemas import MESSAGE_SCHEMA
+from clickgraph.session import fresh_path
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -17,6 +18,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a new table in the shared folder and read it back.
+
+    Later steps don't compute it again, and Spark can split a join with it where
+    a key is frequent, which it can't where one side is an aggregate on that key.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch frame over all cores when its input has fewer splits.
 

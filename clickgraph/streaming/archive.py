@@ -1,16 +1,17 @@
 """Archive the raw click topic: payloads unchanged, one per line, in hourly folders.
 
-The archive is a Structured Streaming text sink partitioned by topic and
-arrival hour (``yyyyMMddHH``, UTC). The sink commits each micro-batch in its
-metadata log together with the checkpoint, so a stop and restart neither
-loses nor repeats lines. Within a micro-batch the lines of an hour are spread
-over at most ``files_per_hour`` writers, which bounds the files an hour gains
-per micro-batch while a busy hour is still written in parallel.
+Folders are named by topic, arrival hour (``yyyyMMddHH``, UTC) and micro-batch.
+A micro-batch that is repeated after a failure replaces its own folders, so
+whoever reads the folders by pattern finds every line once. Each hour of a
+micro-batch gets as many files as its bytes need.
+
+A line ends with a newline only. The few payloads that hold a newline themselves
+have it marked (see :func:`to_line`), so they stay on one line and come back whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,17 +20,52 @@ from clickgraph.operators.clicks import CLICK_TOPIC, decode_lines
 from clickgraph.streaming.runner import with_trigger
 
 
-def archive_lines(messages: DataFrame, topic: str = CLICK_TOPIC, files_per_hour: int = 4) -> DataFrame:
+#: Bytes of an hour's lines that one task writes.
+BYTES_PER_WRITER = 128 << 20
+#: Stands before a letter for a newline (n) or for itself (r). JSON text can't hold it.
+_MARK = "\x1e"
+
+
+def to_line(value: Column) -> Column:
+    """A payload as one line: unchanged unless it holds a newline or the mark."""
+    marked = F.replace(value, F.lit(_MARK), F.lit(_MARK + "r"))
+    return F.replace(marked, F.lit("\n"), F.lit(_MARK + "n"))
+
+
+def from_line(line: Column) -> Column:
+    """The payload that :func:`to_line` made the line of."""
+    marked = F.replace(line, F.lit(_MARK + "n"), F.lit("\n"))
+    return F.replace(marked, F.lit(_MARK + "r"), F.lit(_MARK))
+
+
+def _read_lines(spark: SparkSession, path: str, schema: str, all_below: bool = False) -> DataFrame:
+    rows = spark.read.schema(schema).option("lineSep", "\n").option("recursiveFileLookup", all_below).text(path)
+    return rows.withColumn("value", from_line(F.col("value")))
+
+
+def archive_lines(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
     """The lines to archive: non-null payloads of one topic with their folder labels."""
     kept = messages.where((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
-    spread_on = [F.col("value")] + ([F.col("message_id")] if "message_id" in messages.columns else [])
-    lines = kept.select(
-        "value",
-        "topic",
-        hour_label(F.col("arrival_ts")).alias("hour"),
-        F.pmod(F.xxhash64(*spread_on), F.lit(files_per_hour)).alias("_spread"),
+    line = to_line(F.col("value")).alias("value")
+    return kept.select(line, "topic", hour_label(F.col("arrival_ts")).alias("hour"), F.xxhash64("value", "arrival_ts").alias("_deal"))
+
+
+def _write_lines(lines: DataFrame, archive_dir: str, epoch_id: int, max_records: int | None) -> None:
+    writers = F.ceil(F.sum(F.octet_length("value") + 1) / F.lit(BYTES_PER_WRITER))
+    # One row per hour of the micro-batch.
+    hours = lines.groupBy("hour").agg(writers.alias("_writers"))
+    dealt = lines.join(F.broadcast(hours), "hour").withColumn("_writer", F.pmod("_deal", "_writers"))
+    writer = (
+        dealt.repartition("hour", "_writer")
+        .select("value", "topic", "hour", F.lit(int(epoch_id)).cast("long").alias("epoch"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("lineSep", "\n")
+        .partitionBy("topic", "hour", "epoch")
     )
-    return lines.repartition("hour", "_spread").drop("_spread")
+    if max_records:
+        writer = writer.option("maxRecordsPerFile", int(max_records))
+    writer.text(archive_dir)
 
 
 def start_archive(
@@ -38,25 +74,22 @@ def start_archive(
     checkpoint: str,
     every: str | None = "1 minute",
     topic: str = CLICK_TOPIC,
-    files_per_hour: int = 4,
     max_records_per_file: int | None = None,
 ) -> StreamingQuery:
     """Start the archiver. ``max_records_per_file`` rolls files by line count."""
-    writer = (
-        archive_lines(messages, topic, files_per_hour)
-        .writeStream.format("text")
-        .partitionBy("topic", "hour")
-        .option("path", archive_dir)
-        .option("checkpointLocation", checkpoint)
-    )
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        lines = archive_lines(batch, topic).persist()
+        _write_lines(lines, archive_dir, epoch_id, max_records_per_file)
+        lines.unpersist()
+
+    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, every).start()
 
 
 def read_archive(spark: SparkSession, archive_dir: str, topic: str = CLICK_TOPIC) -> DataFrame:
-    """Archived lines with their hour label, from the sink's committed files only."""
-    rows = spark.read.schema("value string, topic string, hour string").text(archive_dir)
+    """Archived payloads with their hour label."""
+    rows = _read_lines(spark, archive_dir, "value string, topic string, hour string, epoch bigint")
     return rows.where(F.col("topic") == F.lit(topic)).select("value", "hour")
 
 
@@ -68,8 +101,7 @@ def archive_pattern(archive_dir: str, topic: str = CLICK_TOPIC, hours: str = "*"
 def scan_archive(spark: SparkSession, pattern: str) -> DataFrame:
     """Clicks from archive files matched by a folder pattern, with the declared
     click schema applied line by line; lines that do not decode are left out."""
-    lines = spark.read.schema("value string").text(pattern)
-    return decode_lines(lines)
+    return decode_lines(_read_lines(spark, pattern, "value string", all_below=True))
 
 
 def lines_per_file(mean_line_bytes: float, roll_bytes: int = 20_000_000, check_every: int = 1000) -> int:
@@ -99,14 +131,7 @@ def start_rolling_archive(
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         lines = archive_lines(batch, topic).persist()
         mean = lines.agg(F.avg(F.octet_length("value") + 1).alias("m")).first()["m"]
-        (
-            lines.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", lines_per_file(mean, roll_bytes, check_every))
-            .partitionBy("topic", "hour", "epoch")
-            .text(archive_dir)
-        )
+        _write_lines(lines, archive_dir, epoch_id, lines_per_file(mean, roll_bytes, check_every))
         lines.unpersist()
 
     writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -115,7 +140,8 @@ def start_rolling_archive(
 
 def archive_files(spark: SparkSession, archive_dir: str, topic: str = CLICK_TOPIC) -> DataFrame:
     """One row per archive file: its hour, name, lines and bytes."""
-    rows = spark.read.schema("value string, topic string, hour string, epoch bigint").text(archive_dir)
+    schema = "value string, topic string, hour string, epoch bigint"
+    rows = spark.read.schema(schema).option("lineSep", "\n").text(archive_dir)
     return (
         rows.where(F.col("topic") == F.lit(topic))
         .withColumn("file", F.input_file_name())

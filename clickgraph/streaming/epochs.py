@@ -1,7 +1,7 @@
 """Replay-safe micro-batch tables.
 
 A ``foreachBatch`` sink writes each micro-batch into its own ``epoch``
-partition with dynamic partition overwrite. Spark replays an epoch after a
+partition. Spark replays an epoch after a
 failure with the same id and the same rows, so the replay replaces its own
 partition and nothing is added twice. Readers merge the partitions.
 """
@@ -17,14 +17,8 @@ EPOCH = "epoch"
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    """Replace one epoch's partition of a table with ``df``."""
-    (
-        df.withColumn(EPOCH, F.lit(int(epoch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EPOCH)
-        .parquet(path)
-    )
+    """Make ``df`` one epoch's partition of a table, also if it has no rows."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{EPOCH}={int(epoch_id)}")
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:

@@ -148,3 +148,28 @@ def compact_quarantine(spark: SparkSession, path: str, target: str, files_per_da
         .partitionBy("day")
         .parquet(target)
     )
+
+
+def compact_live_counts(spark: SparkSession, table: str, target: str, version: int) -> None:
+    """Rewrite a live table, merged per batch, into one folder per UTC day of ``batch_time``.
+
+    The days are written as a new ``version``, a number above all earlier ones.
+    Readers move to them when the one small file that lists them appears, so they
+    see each day either as it was or as it is now.
+    """
+    merged = read_live_counts(spark, table).withColumn("day", F.to_date("batch_time"))
+    order = ["day", "batch_time", "source"]
+    days = f"{target}/days/version={version}"
+    merged.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").partitionBy("day").parquet(days)
+    written = spark.read.schema("source string, day date").parquet(days).select("day").distinct()
+    written.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{target}/current")
+
+
+def read_live_days(spark: SparkSession, target: str) -> DataFrame:
+    """The newest version of every compacted day."""
+    listed = spark.read.schema("day date, version int").parquet(f"{target}/current")
+    # One row per day.
+    newest = F.broadcast(listed.groupBy("day").agg(F.max("version").alias("version")))
+    schema = "batch_time timestamp, source string, count bigint, timestamp timestamp, version int, day date"
+    days = spark.read.schema(schema).parquet(f"{target}/days")
+    return days.join(newest, ["day", "version"], "left_semi").select("batch_time", "source", "count", "timestamp", "day")

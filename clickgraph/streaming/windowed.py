@@ -21,9 +21,7 @@ than one day of seconds.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -52,14 +50,16 @@ LATE_SCHEMA = T.StructType(
     ]
 )
 
-STATE_SCHEMA = T.StructType([T.StructField("max_click", T.TimestampType())])
+#: In microseconds since 1970: the newest arrival second, the latest click time that came
+#: before that second, and the latest of all.
+STATE_SCHEMA = T.StructType([T.StructField(name, T.LongType()) for name in ("second", "before", "reached")])
 
 
 def _seconds(n: int) -> Column:
     return F.expr(f"INTERVAL '{int(n)}' SECOND")
 
 
-def batch_watermarks(clicks: DataFrame, delay_s: int, carried: dt.datetime | None = None) -> DataFrame:
+def batch_watermarks(clicks: DataFrame, delay_s: int, carried: Row | None = None) -> DataFrame:
     """One row per arrival second: its watermark (null when nothing came before)."""
     per_second = clicks.groupBy(arrival_second().alias("batch_time")).agg(F.max("timestamp").alias("_max"))
     per_second = per_second.withColumn("_day", F.to_date("batch_time"))
@@ -72,12 +72,14 @@ def batch_watermarks(clicks: DataFrame, delay_s: int, carried: dt.datetime | Non
     days = days.select("_day", F.max("_day_max").over(across).alias("_before_day"))
     prior = [F.col("_before_in_day"), F.col("_before_day")]
     if carried is not None:
-        prior.append(F.lit(carried).cast("timestamp"))
+        # A second that the last micro-batch began doesn't count its own clicks as earlier.
+        later = F.unix_micros("batch_time") > F.lit(carried["second"])
+        prior.append(F.timestamp_micros(F.when(later, F.lit(carried["reached"])).otherwise(F.lit(carried["before"]).cast("long"))))
     joined = per_second.join(days, "_day")
     return joined.select("batch_time", (F.greatest(*prior) - _seconds(delay_s)).alias("watermark"))
 
 
-def classify(clicks: DataFrame, width_s: int, delay_s: int, carried: dt.datetime | None = None) -> DataFrame:
+def classify(clicks: DataFrame, width_s: int, delay_s: int, carried: Row | None = None) -> DataFrame:
     """Clicks with their batch, window start, batch watermark and a ``late`` flag."""
     marks = batch_watermarks(clicks, delay_s, carried)
     staged = clicks.withColumn("batch_time", arrival_second()).join(marks, "batch_time")
@@ -106,6 +108,28 @@ def windowed_counts(clicks: DataFrame, width_s: int = 1, delay_s: int = 5) -> Da
     return window_counts(classify(clicks, width_s, delay_s))
 
 
+def _advance(clicks: DataFrame, carried: Row | None) -> tuple[int, int | None, int] | None:
+    """The state after a micro-batch; None before the first click."""
+    arrived, clicked = F.unix_micros(arrival_second()), F.unix_micros("timestamp")
+    newest = clicks.agg(F.max(arrived)).first()[0]
+    if newest is None:
+        return tuple(carried) if carried is not None else None
+    second = max(newest, carried["second"]) if carried is not None else newest
+    before, reached = clicks.agg(F.max(F.when(arrived < second, clicked)), F.max(clicked)).first()
+    befores, all_clicks = [before], [reached]
+    if carried is not None:
+        befores.append(carried["before"] if carried["second"] == second else carried["reached"])
+        all_clicks.append(carried["reached"])
+    return second, max((t for t in befores if t is not None), default=None), max(all_clicks)
+
+
+def _ended(width_s: int, delay_s: int, clicked: int | None) -> Column:
+    """Windows that the watermark after a click at ``clicked`` has passed."""
+    if clicked is None:
+        return F.lit(False)
+    return F.unix_micros(F.col("window_start")) + (int(width_s) + int(delay_s)) * 1_000_000 <= F.lit(clicked)
+
+
 class WindowedTables:
     """Where one windowed job keeps its tables."""
 
@@ -113,6 +137,7 @@ class WindowedTables:
         self.counts = f"{base}/counts"
         self.late = f"{base}/late"
         self.closed = f"{base}/closed"
+        self.open = f"{base}/open"
         self.state = f"{base}/state"
 
 
@@ -131,6 +156,7 @@ def start_windowed_counts(
     epochs.create_table(spark, tables.counts, WINDOW_SCHEMA)
     epochs.create_table(spark, tables.late, LATE_SCHEMA)
     epochs.create_table(spark, tables.closed, WINDOW_SCHEMA)
+    epochs.create_table(spark, tables.open, WINDOW_SCHEMA)
     epochs.create_table(spark, tables.state, STATE_SCHEMA)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -138,22 +164,20 @@ def start_windowed_counts(
         clicks = decode_clicks(spread(batch), topic=topic, keep=["arrival_ts"]).persist()
         state = epochs.previous_epoch(session, tables.state, STATE_SCHEMA, epoch_id)
         before = state.first() if state is not None else None
-        carried = before["max_click"] if before is not None else None
-        classified = classify(clicks, width_s, delay_s, carried).persist()
-        epochs.write_epoch(window_counts(classified), tables.counts, epoch_id)
+        classified = classify(clicks, width_s, delay_s, before).persist()
+        counted = window_counts(classified).persist()
+        epochs.write_epoch(counted, tables.counts, epoch_id)
         epochs.write_epoch(late_rows(classified), tables.late, epoch_id)
-        newest = clicks.agg(F.max("timestamp").alias("m")).first()["m"]
-        reached = max([t for t in (carried, newest) if t is not None], default=None)
-        state = session.createDataFrame([(reached,)], STATE_SCHEMA)
-        epochs.write_epoch(state, tables.state, epoch_id)
-        if reached is not None:
-            after = reached - dt.timedelta(seconds=delay_s)
-            closing = F.col("window_start") + _seconds(width_s) <= F.lit(after)
-            if carried is not None:
-                before_wm = carried - dt.timedelta(seconds=delay_s)
-                closing = closing & (F.col("window_start") + _seconds(width_s) > F.lit(before_wm))
-            merged = read_window_counts(session, tables.counts).where(closing)
-            epochs.write_epoch(merged, tables.closed, epoch_id)
+        after = _advance(clicks, before)
+        epochs.write_epoch(session.createDataFrame([after] if after else [], STATE_SCHEMA), tables.state, epoch_id)
+        # The newest second may go on in the next micro-batch, so its own clicks close no window yet.
+        ended = _ended(width_s, delay_s, after[1] if after else None)
+        waiting = epochs.previous_epoch(session, tables.open, WINDOW_SCHEMA, epoch_id)
+        windows = _merged(counted if waiting is None else counted.unionByName(waiting)).persist()
+        epochs.write_epoch(windows.where(ended), tables.closed, epoch_id)
+        epochs.write_epoch(windows.where(~ended), tables.open, epoch_id)
+        windows.unpersist()
+        counted.unpersist()
         classified.unpersist()
         clicks.unpersist()
 
@@ -161,14 +185,30 @@ def start_windowed_counts(
     return with_trigger(writer, every).start()
 
 
+def _merged(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("source", "window_start").agg(F.sum("count").cast("long").alias("count"))
+
+
 def read_window_counts(spark: SparkSession, path: str) -> DataFrame:
     """Final count per (source, window_start): the epochs' partial counts summed."""
-    rows = epochs.read_table(spark, path, WINDOW_SCHEMA)
-    return rows.groupBy("source", "window_start").agg(F.sum("count").cast("long").alias("count"))
+    return _merged(epochs.read_table(spark, path, WINDOW_SCHEMA))
 
 
-def read_closed_windows(spark: SparkSession, base: str) -> DataFrame:
-    return epochs.read_table(spark, WindowedTables(base).closed, WINDOW_SCHEMA).drop(epochs.EPOCH)
+def read_closed_windows(spark: SparkSession, base: str, ended: tuple[int, int] | None = None) -> DataFrame:
+    """Windows that can no longer change, each once.
+
+    While the stream runs, its newest arrival second may still go on. Once it
+    has stopped, pass the job's width and delay in seconds as ``ended`` to add
+    the windows that this last second closed.
+    """
+    tables = WindowedTables(base)
+    closed = epochs.read_table(spark, tables.closed, WINDOW_SCHEMA).drop(epochs.EPOCH)
+    last = spark.read.parquet(tables.state).agg(F.max(epochs.EPOCH)).first()[0] if ended else None
+    if last is None:
+        return closed
+    state = epochs.previous_epoch(spark, tables.state, STATE_SCHEMA, last + 1).first()
+    waiting = epochs.previous_epoch(spark, tables.open, WINDOW_SCHEMA, last + 1)
+    return closed.unionByName(waiting.where(_ended(*ended, state["reached"])))
 
 
 def read_late_clicks(spark: SparkSession, base: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickgraph.operators import serving
 from clickgraph.operators.clicks import decode_clicks
@@ -167,13 +168,14 @@ def test_previous_epoch_state(spark, tmp_path):
     from clickgraph.streaming import epochs
 
     path = str(tmp_path / "state")
-    epochs.create_table(spark, path, windowed.STATE_SCHEMA)
+    schema = T.StructType([T.StructField("max_click", T.TimestampType())])
+    epochs.create_table(spark, path, schema)
     for epoch, second in [(0, 10), (2, 20)]:
-        epochs.write_epoch(spark.createDataFrame([(at(second),)], windowed.STATE_SCHEMA), path, epoch)
-    assert epochs.previous_epoch(spark, path, windowed.STATE_SCHEMA, 0) is None
-    assert epochs.previous_epoch(spark, path, windowed.STATE_SCHEMA, 1).first()["max_click"] == at(10)
-    assert epochs.previous_epoch(spark, path, windowed.STATE_SCHEMA, 3).first()["max_click"] == at(20)
-    assert epochs.previous_epoch(spark, path, windowed.STATE_SCHEMA, 5).first()["max_click"] == at(20)
+        epochs.write_epoch(spark.createDataFrame([(at(second),)], schema), path, epoch)
+    assert epochs.previous_epoch(spark, path, schema, 0) is None
+    assert epochs.previous_epoch(spark, path, schema, 1).first()["max_click"] == at(10)
+    assert epochs.previous_epoch(spark, path, schema, 3).first()["max_click"] == at(20)
+    assert epochs.previous_epoch(spark, path, schema, 5).first()["max_click"] == at(20)
 
 
 def test_window_count_compaction(spark, staged, tmp_path):
@@ -200,3 +202,43 @@ def test_quarantine_compaction(spark, tmp_path):
         live.compact_quarantine(spark, f"{base}/q", target)
     rows = spark.read.parquet(target).collect()
     assert sorted((r.message_id, str(r.day)) for r in rows) == [(50, "2017-02-07"), (51, "2017-02-08")]
+
+
+def test_a_micro_batch_may_end_inside_an_arrival_second(spark, tmp_path):
+    # Both clicks arrive in one second, so neither counts as earlier than the other.
+    halves = [batch(spark, 5, [(G, 58)], 1), batch(spark, 5, [(B, 48)], 2), batch(spark, 9, [(G, 59)], 3)]
+    found = []
+    for name, cut in (("cut", halves), ("whole", [halves[0].unionByName(halves[1]), halves[2]])):
+        stage_batches(spark, str(tmp_path / name), cut)
+        base = run_windowed(spark, str(tmp_path / name), str(tmp_path / f"{name}-out"))
+        counts = windowed.read_window_counts(spark, windowed.WindowedTables(base).counts).collect()
+        closed = windowed.read_closed_windows(spark, base, ended=(1, 5)).collect()
+        assert windowed.read_late_clicks(spark, base).count() == 0
+        found.append((sorted(map(tuple, counts)), sorted(map(tuple, closed))))
+    assert found[0] == found[1]
+    assert [row[0] for row in found[0][0]] == [B, G, G]
+    assert [row[0] for row in found[0][1]] == [B]
+
+
+def test_archive_keeps_line_breaks_and_forgets_a_failed_micro_batch(spark, tmp_path):
+    good = payload(G, "A", "2017-02-07 16:34:48")
+    # Payloads with odd breaks and marks, made up for the test.
+    values = [good.replace(", ", ",\r\n"), good.replace(", ", ",\r"), good, good, "\n", "", "\x1en \x1er \x1e\n", "a\\nb"]
+    folder, out = str(tmp_path / "topic"), str(tmp_path / "archive")
+    arrival = dt.datetime(2017, 2, 7, 16, 35)
+    stage_batches(spark, folder, [messages(spark, [(arrival, value) for value in values])])
+    # The same micro-batch runs again when its checkpoint was lost after the write.
+    for checkpoint in ("first", "again"):
+        drain(archive.start_archive(stream_messages(spark, folder, 1), out, str(tmp_path / checkpoint), every=None))
+    assert sorted(row.value for row in archive.read_archive(spark, out).collect()) == sorted(values)
+    assert archive.scan_archive(spark, archive.archive_pattern(out)).count() == 4
+
+
+def test_compacted_days_change_in_one_step(spark, staged, tmp_path):
+    base = str(tmp_path / "live")
+    series = sorted(map(tuple, run_live(spark, staged, base).select("batch_time", "source", "count").collect()))
+    for version in (1, 2):
+        live.compact_live_counts(spark, f"{base}/t", f"{base}/days", version)
+    # A version that is written but not listed, as a crash leaves it.
+    spark.read.parquet(f"{base}/days/days/version=2").write.partitionBy("day").parquet(f"{base}/days/days/version=3")
+    assert sorted(map(tuple, live.read_live_days(spark, f"{base}/days").select("batch_time", "source", "count").collect())) == series
