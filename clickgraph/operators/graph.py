@@ -2,8 +2,8 @@
 closed graph the ranking runs on.
 
 Edges stay flat (one row per edge) throughout. Per-source totals are computed
-with a two-phase aggregate and joined back instead of a window, so a hub
-referrer with a large share of all edges never lands whole in one task.
+with a two-phase aggregate, stored, and joined back instead of a window, so the
+join can be split for a hub referrer with a large share of all edges.
 """
 
 from __future__ import annotations

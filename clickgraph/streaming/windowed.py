@@ -7,12 +7,12 @@ watermark of its batch; dropped clicks go to a side table for auditing.
 
 Spark's own watermark moves once per micro-batch, so its results depend on
 how the stream happens to be cut. This job computes the watermark per arrival
-second inside each micro-batch instead, carrying the latest click time of
-earlier micro-batches as a one-row state table, so the counts are the same
+second inside each micro-batch instead. A one-row state table carries the newest
+second and the latest click times before and up to it, so the counts are the same
 however the stream is cut and however often it restarts. Window counts of
 each micro-batch are stored in that micro-batch's epoch partition and summed
-on read; closed windows (end at or before the watermark after a micro-batch)
-are emitted once, in the micro-batch that closes them.
+on read. Open windows are carried from one micro-batch to the next, and each is
+emitted once, when the watermark has passed its end.
 
 The per-second watermark is a running maximum. It is computed in two levels,
 within each day and then across days, so no window operator ever holds more
