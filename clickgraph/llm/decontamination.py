@@ -1,9 +1,9 @@
 """Finding test items that leaked into training documents, edited copies included.
 
-Runs of five words that a document shares with a test item are its seeds. The
-rarest seeds of each item say which passages to compare with it, and an
-alignment of the words decides, so a copy with changed, added or missing words
-is found as well.
+An alignment of the words decides, so a copy with changed, added or missing
+words is found as well. To reach a given score, a passage must share a certain
+number of pairs of neighbouring words with the item, so only passages that do
+are aligned, and no copy with that score is missed.
 """
 
 from __future__ import annotations
@@ -12,17 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgraph.llm.frames import share_package, stored, whole_text
 from clickgraph.llm.shingles import ngram_hashes
 
-SEED_WORDS = 5
-#: Seeds are sent to every task in blocks of so many at most, each a pass over the documents.
+#: Shorter items can't be told from ordinary phrases.
+LEAST_WORDS = 5
+#: Items are sent to every task in blocks of about so many words, each a pass over the documents.
 BLOCK = 5_000_000
-#: The rarest half of an item's seeds start a comparison, and never fewer than these.
-LEAST_SEEDS = 16
+#: Long documents are searched in parts of so many words.
+PART = 1 << 17
 _MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
 
@@ -32,7 +33,7 @@ def plain_words(text: str) -> list[bytes]:
 
 
 def align(item: list[bytes], passage: list[bytes]) -> tuple[int, int]:
-    """The best Smith-Waterman score of two word lists, and where it ends in the passage.
+    """The best Smith-Waterman score of two word lists, and where it first ends in the passage.
 
     An equal word counts 1; a different, added or missing one costs 1.
     """
@@ -45,52 +46,98 @@ def align(item: list[bytes], passage: list[bytes]) -> tuple[int, int]:
         score[1:] = np.maximum(row[:-1] + np.where(target == numbers[word], 1, -1), row[1:] - 1)
         # A word missing from the item: the best score to the left, less the steps from there.
         row = np.maximum.accumulate(np.maximum(score, 0) + steps) - steps
-        if row.max() > best:
-            best, end = int(row.max()), int(row.argmax())
+        top, at = int(row.max()), int(row.argmax())
+        if top > best or (top == best and at < end):
+            best, end = top, at
     return best, end
 
 
-def _seeds(items: DataFrame) -> DataFrame:
-    """Every seed of every item: item, seed, words of the item before and after it."""
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for item, text in zip(batch["item"], batch["text"], strict=True):
-                seeds = ngram_hashes(plain_words(text), SEED_WORDS).view(np.int64)
-                before = np.arange(len(seeds))
-                yield pd.DataFrame({"item": item, "seed": seeds, "before": before, "after": before[::-1]})
-
-    return items.mapInPandas(cut, "item long, seed long, before int, after int")
+class _Index:
+    """Items by their pairs of neighbouring words, to find passages that may be copies.
 
+    A score of s takes s more equal words than errors, so at least s - 1 pairs
+    of the item are left whole, within twice the item's words less s. Of these,
+    up to half may be an item's commonest pairs, which are not looked up; all
+    others must still be there.
+    """
 
-def _passages(docs: DataFrame, seeds: pd.DataFrame) -> DataFrame:
-    """Stretches of documents around seeds, as wide as the items that have them."""
-    seeds = seeds.sort_values("seed")
-    known = seeds["seed"].to_numpy()
-    # A quarter more on both sides, for words that were added.
-    before, after = (seeds[side].to_numpy() * 5 // 4 + 2 for side in ("before", "after"))
+    def __init__(self, items: list[tuple[int, str]], min_score: float) -> None:
+        self.items = items
+        pairs = [ngram_hashes(plain_words(text), 2) for _, text in items]
+        sizes = np.array([len(x) + 1 for x in pairs])
+        scores = np.maximum(np.ceil(sizes * min_score - 1e-9).astype(np.int64), 1)
+        spared = np.clip(scores - 3, 0, (scores - 1) // 2)
+        #: For each item, the shared pairs that a copy has at least, and the words it has at most.
+        self.least, self.width = np.maximum(scores - 1 - spared, 1), 2 * sizes - scores
+        _, kinds, counts = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
+        common = np.split(counts[kinds], np.cumsum(sizes - 1)[:-1])
+        kept = [np.unique(x[np.argsort(n, kind="stable")[: len(x) - out]]) for x, n, out in zip(pairs, common, spared, strict=True)]
+        hashes, owners = np.concatenate(kept), np.repeat(np.arange(len(kept)), [len(x) for x in kept])
+        order = np.argsort(hashes, kind="stable")
+        self.owners = owners[order]
+        self.known, self.first = np.unique(hashes[order], return_index=True)
+        self.number = np.diff(np.append(self.first, len(order)))
+
+    def passages(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """Stretches that may hold a copy: place of the item, first word and end."""
+        hashes = ngram_hashes(words, 2)
+        found = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        hits = np.flatnonzero(self.known[found] == hashes)
+        number = self.number[found[hits]]
+        # Every hit once for each item that has the pair.
+        steps = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
+        owner, at = self.owners[np.repeat(self.first[found[hits]], number) + steps], np.repeat(hits, number)
+        order = np.argsort(owner, kind="stable")
+        owner, at = owner[order], at[order]
+        last = np.arange(len(owner)) + self.least[owner] - 1
+        inside = np.flatnonzero(last < len(owner))
+        last = last[inside]
+        near = (owner[last] == owner[inside]) & (at[last] - at[inside] + 2 <= self.width[owner[inside]])
+        inside, last = inside[near], last[near]
+        width = self.width[owner[inside]]
+        starts, ends = np.maximum(at[last] + 2 - width, 0), np.minimum(at[inside] + width, len(words))
+        # Overlapping stretches of one item merge.
+        new = np.append(True, (owner[inside][1:] != owner[inside][:-1]) | (starts[1:] > ends[:-1]))[: len(inside)]
+        first = np.flatnonzero(new)
+        final = np.append(first[1:], len(inside))[: len(first)] - 1
+        yield from zip(owner[inside][first].tolist(), starts[first].tolist(), ends[final].tolist(), strict=True)
+
+
+def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The items that are long enough, in blocks."""
+    block, size = [], 0
+    for item, text in items.toLocalIterator():
+        n = len(plain_words(text))
+        if n >= LEAST_WORDS:
+            block.append((item, text))
+            size += n
+        if size >= BLOCK:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _matches(docs: DataFrame, index: _Index, min_score: float) -> DataFrame:
+    """Aligned passages with a sufficient score: doc, item, score, end."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        widest = int(index.width.max())
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc"].astype(object), batch["text"], strict=True):
                 words = plain_words(text)
-                hashes = ngram_hashes(words, SEED_WORDS).view(np.int64)
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                hits = np.flatnonzero(known[at] == hashes)
-                if not len(hits):
-                    continue
-                starts = np.maximum(hits - before[at[hits]], 0)
-                ends = np.maximum.accumulate(np.minimum(hits + SEED_WORDS + after[at[hits]], len(words)))
-                # Starts in order from the right, so that overlapping stretches merge.
-                starts = np.minimum.accumulate(starts[::-1])[::-1]
-                cuts = np.flatnonzero(starts[1:] > ends[:-1]) + 1
-                for part in np.split(np.arange(len(hits)), cuts):
-                    a, b = int(starts[part[0]]), int(ends[part[-1]])
-                    rows.append((None if pd.isna(doc) else int(doc), a, b" ".join(words[a:b]).decode(), np.unique(hashes[hits[part]])))
-            yield pd.DataFrame(rows, columns=["doc", "at", "passage", "seeds"]).astype({"doc": "Int64"})
-
-    return docs.mapInPandas(find, "doc long, at int, passage string, seeds array<long>")
+                for at in range(0, len(words), PART):
+                    part = words[at : at + PART + widest]
+                    for place, a, b in index.passages(part):
+                        item, body = index.items[place]
+                        target = plain_words(body)
+                        score, end = align(target, part[a:b])
+                        if score / len(target) >= min_score:
+                            rows.append((None if pd.isna(doc) else int(doc), item, score / len(target), at + a + end))
+            yield pd.DataFrame(rows, columns=["doc", "item", "score", "end"]).astype({"doc": "Int64"})
+
+    return docs.mapInPandas(find, "doc long, item long, score double, end long")
 
 
 def find_leaks(
@@ -100,7 +147,9 @@ def find_leaks(
 
     ``score`` is the alignment score over the item's words: 1 for an exact
     copy, 0.6 if one word in five was replaced. ``end_word`` is the place of the
-    word after the passage. Each pair is returned once, with its best passage.
+    word after the passage. Each pair is returned once, with the first of its
+    best passages. All passages with ``min_score`` are found, except those that
+    share no two neighbouring words with the item, whose score is one word.
 
     Case and punctuation don't matter. Items under five words are not searched,
     as they can't be told from ordinary phrases; missing texts match nothing. A
@@ -110,50 +159,12 @@ def find_leaks(
     share_package(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc"), whole_text(text).alias("text"))
     items = items.select(F.col(item_id).cast("long").alias("item"), whole_text(text).alias("text")).where("item IS NOT NULL")
-    seeds = stored(_seeds(items), "seeds")
-
-    reach = seeds.groupBy("seed").agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    blocks = -(-reach.count() // BLOCK)
-    found = []
-    for i in range(blocks):
-        block = reach.where(F.pmod("seed", F.lit(blocks)) == i).toPandas()
-        if len(block):
-            found.append(_passages(docs, block))
-    if not found:
-        found = [docs.sparkSession.createDataFrame([], "doc long, at int, passage string, seeds array<long>")]
-    passages = found[0]
-    for more in found[1:]:
-        passages = passages.union(more)
-    passages = stored(passages, "passages")
-
-    hits = passages.select("doc", "at", F.explode("seeds").alias("seed"))
-    counts = hits.groupBy("seed").count()
-    order = Window.partitionBy("item").orderBy("count", "seed")
-    ranked = seeds.select("item", "seed").distinct().join(counts, "seed").withColumn("rank", F.row_number().over(order))
-    sizes = seeds.groupBy("item").agg(F.count_distinct("seed").alias("n"))
-    rare = stored(ranked.join(sizes, "item").where(F.col("rank") <= F.greatest(F.lit(LEAST_SEEDS), F.col("n") / 2)).select("seed", "item"), "rare-seeds")
-    pairs = stored(hits.join(rare, "seed").select("doc", "at", "item").distinct(), "passage-items")
-
-    @F.pandas_udf("score double, end int")
-    def compare(item: pd.Series, passage: pd.Series) -> pd.DataFrame:
-        rows = []
-        for a, b in zip(item, passage, strict=True):
-            words = plain_words(a)
-            score, end = align(words, b.encode().split())
-            rows.append((score / len(words), end))
-        return pd.DataFrame(rows, columns=["score", "end"])
-
-    same = F.col("p.doc").eqNullSafe(F.col("q.doc")) & (F.col("p.at") == F.col("q.at"))
-    compared = (
-        passages.select("doc", "at", "passage").alias("p").join(pairs.alias("q"), same)
-        .select("p.doc", "p.at", "passage", "item").join(items, "item")
-        .select("doc", "at", "item", compare("text", "passage").alias("match"))
-    )
-    best = F.max(F.struct("match.score", (F.col("at") + F.col("match.end")).alias("end"))).alias("best")
-    return (
-        compared.where(F.col("match.score") >= min_score)
-        .groupBy("doc", "item").agg(best)
-        .select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), "best.score", F.col("best.end").alias("end_word"))
+    found = docs.sparkSession.createDataFrame([], "doc long, item long, score double, end long")
+    for block in _blocks(items):
+        found = found.union(stored(_matches(docs, _Index(block, min_score), min_score), "leak-passages"))
+    best = F.min(F.struct((-F.col("score")).alias("minus"), "end")).alias("best")
+    return found.groupBy("doc", "item").agg(best).select(
+        F.col("doc").alias(doc_id), F.col("item").alias(item_id), (-F.col("best.minus")).alias("score"), F.col("best.end").alias("end_word")
     )
 
 

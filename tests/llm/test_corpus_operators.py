@@ -101,6 +101,19 @@ def test_leaks_of_exact_and_edited_items(spark):
     assert sorted(r.doc_id for r in decontamination.drop_leaks(documents(spark, texts), items).collect()) == [2, 3, 4]
 
 
+def test_edited_leaks_beside_an_exact_copy(spark):
+    # Made up for the test: one exact copy, and copies with some of the words replaced, also evenly.
+    item = prose(4, 40).split()
+    texts = [" ".join(item)]
+    for i in range(60):
+        places = range(i % 5, 40, 5) if i < 5 else random.Random(i).sample(range(40), 6)
+        texts.append(" ".join([*prose(100 + i, 30).split(), *("new" if at in places else word for at, word in enumerate(item))]))
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontamination.find_leaks(documents(spark, texts), items).collect()}
+    expected = [decontamination.align(decontamination.plain_words(texts[0]), decontamination.plain_words(text))[0] / 40 for text in texts]
+    assert found == {doc: score for doc, score in enumerate(expected) if score >= 0.6} and len(found) > 55
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_repeated_strings_match_a_scan_of_all(spark, keep_first):
     shared = prose(6, 30)
