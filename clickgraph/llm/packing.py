@@ -24,18 +24,15 @@ from clickgraph.llm.tokens import encoder
 GROUPS = 64
 
 
-def cut_pieces(
-    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool = True, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode documents, end each with ``end_id`` and cut those over ``capacity``.
 
-    One row a piece: doc_id, piece, start, length, ids_crc32 and, if ``with_ids``,
-    ids (little-endian unsigned 32-bit integers). A missing or empty text gives one piece holding
-    the end id. Repeated rows give repeated pieces; other columns are left out.
+    One row a piece: doc_id, piece, start, length, ids_crc32 and ids (little-endian
+    unsigned 32-bit integers). A missing or empty text gives one piece holding the end id. Repeated rows give repeated pieces; other columns are left out.
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    columns = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
     names = [column.split()[0] for column in columns.split(", ")]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,8 +43,7 @@ def cut_pieces(
                     ids = encoded + end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         cut_ids = ids[at : at + 4 * capacity]
-                        row = (None if pd.isna(doc) else int(doc), piece, at // 4, len(cut_ids) // 4, zlib.crc32(cut_ids), cut_ids)
-                        rows.append(row[: len(names)])
+                        rows.append((None if pd.isna(doc) else int(doc), piece, at // 4, len(cut_ids) // 4, zlib.crc32(cut_ids), cut_ids))
                 yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     share_package(docs.sparkSession)
@@ -185,8 +181,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
-    """The packing of whole documents: their pieces with sequence_id and offset.
+    """The packing of whole documents: the pieces of :func:`cut_pieces` with sequence_id and offset.
 
-    The layout leaves out the ids themselves, which :func:`cut_pieces` gives.
+    The ids of a sequence, in the order of their offsets, are what a model is trained on.
     """
-    return pack(stored(cut_pieces(docs, tokenizer, capacity, end_id, with_ids=False), "pieces"), capacity)
+    return pack(stored(cut_pieces(docs, tokenizer, capacity, end_id), "pieces"), capacity)

@@ -66,7 +66,8 @@ def token_store(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every document, or piece of a long one, in sequences of 4096 tokens."""
-    return pack_sequences(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    packed = pack_sequences(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def pack_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document in the training sequences."""
+    """The token ids of every document and their place in the training sequences."""
     return pack_sequences(docs)
 
 

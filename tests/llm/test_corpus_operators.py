@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickgraph.llm import credentials, decontamination, hosts, licenses, lines, near_duplicates, packing, quality, repeats, tokens
 from clickgraph.session import fresh_path
 
@@ -161,6 +162,16 @@ def test_packing_is_gapless_and_tight(spark, tokenizer):
     assert len(sequences) <= sum(r.length for r in rows) // 512 + 2
 
 
+def test_packed_documents_hold_their_tokens(spark):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = defaultdict(list)
+    for row in corpus_pipeline.pack(spark, documents(spark, ODD), "").orderBy("doc_id", "piece").collect():
+        ids[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
+    assert ids == {i: [*plain.encode(text or "", add_special_tokens=False).ids, 1] for i, text in enumerate(ODD)}
+
+
 def test_plan_is_near_the_lower_bound():
     chosen = random.Random(9)
     counts = Counter(min(4096, int(chosen.lognormvariate(6, 1.3)) + 1) for _ in range(50_000))
