@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 
 from clickgraph.llm.frames import whole_text
 
-#: Full texts, one file for each licence, named by its SPDX identifier.
+#: Full texts, one file for each licence, named by its SPDX identifier. They are
+#: 0BSD, Apache 2.0, Artistic 1.0 (Perl), BSD with two and three clauses, CC0, GFDL
+#: 1.2 and 1.3, GPL 1 to 3, ISC, LGPL 2 to 3, MIT, and MPL 1.1 and 2.0. A text alone
+#: doesn't say whether later versions may be used, so the GNU ones are named "only".
 TEXTS = Path(__file__).with_name("license_texts")
+#: What follows this line tells how to apply a licence, and many copies leave it out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 #: Sentences that put a work under a licence, and its SPDX identifier.
 NOTICES = {
@@ -63,9 +68,20 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def _editions(text: str) -> set[str]:
+    """A full text as it is copied: with or without what follows the terms, with new or old web addresses."""
+    terms, end, _ = text.partition(END_OF_TERMS)
+    return {x for whole in (text, terms + end) for x in (whole, whole.replace("https://", "http://"))}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The licences this package knows: license, digest. One row for each text."""
-    rows = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    """The licences this package knows: license, digest. One row for each edition of a text in ``TEXTS`` and each notice.
+
+    Other licences, and editions with other words such as a former postal
+    address, are not known; a catalogue with more can be given to
+    :func:`scan_licenses`.
+    """
+    rows = [(path.stem, text) for path in sorted(TEXTS.glob("*.txt")) for text in sorted(_editions(path.read_text(encoding="utf-8")))]
     rows += [(name, notice) for notice, name in NOTICES.items()]
     return spark.createDataFrame(rows, "license string, text string").select("license", digest(F.col("text")).alias("digest"))
 

@@ -62,6 +62,14 @@ def test_licenses_in_other_spelling(spark):
     assert rows == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, [])}
 
 
+def test_long_licenses_in_full(spark):
+    names = ["Apache-2.0", "Artistic-1.0-Perl", "CC0-1.0", "GFDL-1.3-only", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
+    texts = [(licenses.TEXTS / f"{name}.txt").read_text() for name in names]
+    terms = texts[0][: texts[0].index("APPENDIX")]
+    found = licenses.scan_licenses(documents(spark, [*[text.replace("\n", "\r\n") for text in texts], terms, texts[0][:5000]]))
+    assert [r.license for r in found.orderBy("doc_id").collect()] == [*names, "Apache-2.0", None]
+
+
 def test_secrets_by_shape_and_by_randomness(spark):
     # Invented credentials, none of them in use.
     key = "q7Zp4LxW9sVt2KdYb8RmNc3HfJ6gTa5E"
