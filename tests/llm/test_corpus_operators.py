@@ -79,6 +79,17 @@ def test_secrets_by_shape_and_by_randomness(spark):
     assert rows == {0: [("assign", 3, 29), ("random", start, start + len(key))], 1: [], 2: [], 3: []}
 
 
+def test_random_keys_in_every_encoding(spark):
+    # Invented keys, drawn for the test. Each is 30 characters long, so no known shape fits.
+    chosen = random.Random(11)
+    keys = ["".join(chosen.choices(alphabet, k=30)) for _, alphabet in credentials.ENCODINGS.values()]
+    texts = [*[f"key {key} end" for key in keys], "key " + "abcdefghij" * 2 + "0123456789 end"]
+    found = credentials.find_secrets(documents(spark, texts), ["doc_id"]).collect()
+    assert {r.doc_id: [(x.kind, x.start, x.end) for x in r.secrets] for r in found} == {
+        **{i: [("random", 4, 34)] for i in range(len(keys))}, len(keys): []
+    }
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = prose(3, 200).split()
     texts = [*ODD[:7], "two words", "TWO words"]
