@@ -17,6 +17,8 @@ from clickgraph.llm.frames import ascii_lower, stored
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 #: Share of its rank that a host passes on.
 DAMPING = 0.85
+#: Share of all rank that may be missing when the ranks count as settled.
+TOLERANCE = 1e-6
 
 
 def host_of(url: Column) -> Column:
@@ -58,25 +60,34 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.union(both).where("source != target AND source != '' AND target != ''").groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, steps: int = 10) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank over several graphs at once: kind, host, rank.
 
     ``links`` has kind, source, target and weight; ``seeds`` has kind, host and
     rank, where all rank starts and to which the rest returns at each step. What
     reaches a host without links ends there.
+
+    A host's rank is the sum of what arrives over paths of every length. Paths
+    are followed until all longer ones together bring at most ``tolerance`` of
+    the seeds' rank. Each step passes on ``DAMPING`` of the last at most, so
+    the number of steps is bounded.
     """
     totals = links.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
     shares = stored(
         links.join(totals, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("weight") / F.col("total")).alias("share")),
         "host-links",
     )
-    seeds = stored(seeds, "host-seeds")
-    ranks = seeds
-    for _ in range(steps):
-        passed = ranks.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
-        kept = seeds.withColumn("rank", F.col("rank") * (1 - DAMPING))
-        ranks = stored(passed.union(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "host-ranks")
-    return ranks
+    start = F.col("rank") * (1 - DAMPING)
+    # ``fresh`` is the part of the rank that came with the last step.
+    ranks = stored(seeds.select("kind", "host", start.alias("rank"), start.alias("fresh")), "host-seeds")
+    total = fresh = ranks.agg(F.sum("fresh")).first()[0] or 0.0
+    while fresh * DAMPING > tolerance * total:
+        share = F.col("fresh") * F.col("share") * DAMPING
+        passed = ranks.where("fresh > 0").join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), share.alias("rank"), share.alias("fresh"))
+        kept = ranks.withColumn("fresh", F.lit(0.0))
+        ranks = stored(passed.union(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("fresh").alias("fresh")), "host-ranks")
+        fresh = ranks.agg(F.sum("fresh")).first()[0]
+    return ranks.drop("fresh")
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str], threshold: float = 1.0) -> DataFrame:

@@ -214,6 +214,13 @@ def test_pages_by_rule_and_by_links(spark):
     }
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i - 1}.net/">x</a>' if i else "") for i in range(16)]
+    judged = hosts.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), {"h0.net/": "block"})
+    rows = {r.page_id: (r.verdict, r.distrust) for r in judged.collect()}
+    assert rows == {i: ("block", pytest.approx(0.15 * 0.85**i)) for i in range(16)}
+
+
 def test_results_on_empty_tables(spark):
     none = documents(spark, [])
     assert quality.judge(none).count() == licenses.scan_licenses(none).count() == 0
