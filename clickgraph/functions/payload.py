@@ -22,17 +22,22 @@ CLICK_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 NOT_OBJECT = "not_object"
 BAD_TIMESTAMP = "bad_timestamp"
 
-# A payload is parsed as the first of two array elements, the second being this
-# one. Text after the object, or a second object, then breaks the pair.
-_END = ',{"timestamp":"#end"}]'
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_payload(value: Column) -> Column:
-    """Parse a payload into a struct of text fields; null unless it is one JSON object."""
-    pair = F.from_json(F.concat(F.lit("["), value, F.lit(_END)), T.ArrayType(PAYLOAD_SCHEMA), _PARSE_OPTIONS)
+    """Parse a payload into a struct of text fields; null unless it is one JSON object.
+
+    The payload is read as the first of two array elements. The second carries the
+    payload's own hash, which the payload can't hold, so whatever follows the object,
+    even if it closes the array early, leaves no second element with that hash.
+    """
+    seal = F.xxhash64(value).cast("string")
+    array = F.concat(F.lit("["), value, F.lit(',{"timestamp":"'), seal, F.lit('"}]'))
+    pair = F.from_json(array, T.ArrayType(PAYLOAD_SCHEMA), _PARSE_OPTIONS)
+    sealed = lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1))["timestamp"] == seal)
     # The one-element array keeps the parsed pair, so it is not parsed again for each use.
-    return F.transform(F.array(pair), lambda x: F.when(F.size(x) == 2, F.get(x, F.lit(0))))[0]
+    return F.transform(F.array(pair), lambda x: F.when(sealed(x), F.get(x, F.lit(0))))[0]
 
 
 def is_object(parsed: Column) -> Column:

@@ -87,6 +87,15 @@ def test_only_one_strict_object_is_accepted(spark):
         good + good,
         good + "," + good,
         good + ",",
+        good + ",{}]",
+        good + ',{"x":1}] junk',
+        good + ',{"timestamp":"#end"}] junk',
+        good + ',{"timestamp":"2017-02-07 16:34:48"}]',
+        good + "]",
+        good + "] junk",
+        good + ',{"x":[1',
+        good + ',{"x":"',
+        "{}," + good,
         good[:-1] + ', "n": NaN}',
         good[:-1] + ', "n": -Infinity}',
         "[" + good + "]",
