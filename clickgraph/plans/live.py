@@ -34,13 +34,15 @@ def run_live_job(spark: SparkSession, data_dir: str) -> str:
 
 
 def live_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live job over the topic and read its merged series back."""
-    return live.read_live_counts(spark, f"{run_live_job(spark, data_dir)}/table")
+    """Run the live job over the topic, fold its micro-batches into days and read the series back."""
+    base = run_live_job(spark, data_dir)
+    live.compact_live_counts(spark, f"{base}/table", f"{base}/by_day", running=False)
+    return live.read_live_counts(spark, f"{base}/table", f"{base}/by_day")
 
 
 def live_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live series: clicks per referrer per arrival second."""
-    return live_series(spark, data_dir).select("batch_time", "source", "count", "timestamp")
+    return live.read_live_counts(spark, f"{run_live_job(spark, data_dir)}/table").select("batch_time", "source", "count", "timestamp")
 
 
 def latest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +99,8 @@ def lookup_answers_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_counts_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table compacted by day, twice, and read back."""
     base = run_live_job(spark, data_dir)
-    for version in (1, 2):
-        live.compact_live_counts(spark, f"{base}/table", f"{base}/by_day", version)
+    for _ in range(2):
+        live.compact_live_counts(spark, f"{base}/table", f"{base}/by_day", running=False)
     return live.read_live_days(spark, f"{base}/by_day")
 
 
@@ -140,7 +142,8 @@ def running_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_path(spark, "totals")
     query = totals.start_running_totals(stream_messages(spark, data_dir), f"{base}/table", f"{base}/checkpoint", every=None)
     drain(query)
-    return totals.read_running_totals(spark, f"{base}/table")
+    totals.compact_running_totals(spark, f"{base}/table", f"{base}/folded", running=False)
+    return totals.read_running_totals(spark, f"{base}/table", f"{base}/folded")
 
 
 def run_archive_job(spark: SparkSession, data_dir: str) -> str:

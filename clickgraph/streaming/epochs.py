@@ -32,6 +32,25 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(full).parquet(path)
 
 
+def _from(epoch: int) -> str:
+    """A path pattern for the folders of this micro-batch and all later ones."""
+    digits = str(epoch)
+    later = [f"{digits[:i]}[{int(d) + 1}-9]{'[0-9]' * (len(digits) - i - 1)}" for i, d in enumerate(digits) if d != "9"]
+    return f"{EPOCH}={{{','.join([digits, *later, '[0-9]' * (len(digits) + 1) + '*'])}}}"
+
+
+def read_after(spark: SparkSession, path: str, schema: T.StructType, epoch: int | None) -> DataFrame:
+    """Rows of the micro-batches after ``epoch``, which must have its folder; all if None.
+
+    Earlier folders are not opened, however many there are.
+    """
+    if epoch is None:
+        return read_table(spark, path, schema)
+    full = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())])
+    rows = spark.read.schema(full).option("basePath", path).parquet(f"{path.rstrip('/')}/{_from(epoch)}")
+    return rows.where(F.col(EPOCH) > epoch)
+
+
 def latest_before(spark: SparkSession, path: str, schema: T.StructType, epoch_id: int) -> DataFrame:
     """Rows of the newest epoch strictly before ``epoch_id`` (small state tables)."""
     rows = read_table(spark, path, schema).where(F.col(EPOCH) < epoch_id)

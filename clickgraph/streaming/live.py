@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickgraph.operators.clicks import CLICK_TOPIC, split_payloads, split_staged, stage_payloads
 from clickgraph.sources.tables import spread
-from clickgraph.streaming import epochs
+from clickgraph.streaming import days, epochs
 from clickgraph.streaming.runner import with_trigger
 
 LIVE_SCHEMA = T.StructType(
@@ -88,14 +88,23 @@ def start_live_counts(
     return with_trigger(writer, every).start()
 
 
-def read_live_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The live series: one row per (batch_time, source), partial rows merged."""
-    rows = epochs.read_table(spark, table, LIVE_SCHEMA)
+def _merged(rows: DataFrame) -> DataFrame:
     return rows.groupBy("batch_time", "source").agg(
         F.sum("count").cast("long").alias("count"), F.max("timestamp").alias("timestamp")
     )
 
 
+def read_live_counts(spark: SparkSession, table: str, folded: str | None = None) -> DataFrame:
+    """The live series: one row per (batch_time, source), partial rows merged.
+
+    With ``folded``, where :func:`compact_live_counts` keeps the table's days, only
+    the micro-batches after those days are opened.
+    """
+    if folded is None:
+        return _merged(epochs.read_table(spark, table, LIVE_SCHEMA))
+    return days.read_folded(spark, table, folded, LIVE_SCHEMA, _merged)
+
+
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected payloads; a replayed epoch replaced itself, so ids are unique."""
     return epochs.read_table(spark, path, REJECT_SCHEMA).drop(epochs.EPOCH)
@@ -135,41 +144,21 @@ def read_processing_batches(spark: SparkSession, table: str) -> DataFrame:
     return rows.select(F.col(epochs.EPOCH).alias("batch_id"), "batch_time", "source", "count", "timestamp")
 
 
-def compact_quarantine(spark: SparkSession, path: str, target: str, files_per_day: int = 4) -> None:
-    """Rewrite the quarantine's epoch partitions as one folder per UTC day of
-    arrival, at most ``files_per_day`` files each; a day is replaced whole."""
-    rows = read_quarantine(spark, path).withColumn("day", F.to_date("arrival_ts"))
-    piece = F.pmod(F.xxhash64("message_id"), F.lit(int(files_per_day)))
-    (
-        rows.repartition("day", piece)
-        .sortWithinPartitions("day", "arrival_ts", "message_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(target)
-    )
+def compact_quarantine(spark: SparkSession, path: str, target: str, running: bool = True) -> None:
+    """Fold the quarantine's new micro-batches into one folder per UTC day of arrival."""
+    days.fold(spark, path, target, REJECT_SCHEMA, F.to_date("arrival_ts"), lambda rows: rows, ["arrival_ts", "message_id"], running)
 
 
-def compact_live_counts(spark: SparkSession, table: str, target: str, version: int) -> None:
-    """Rewrite a live table, merged per batch, into one folder per UTC day of ``batch_time``.
+def read_quarantine_days(spark: SparkSession, target: str) -> DataFrame:
+    """The folded quarantine with its ``day``."""
+    return days.read_days(spark, target, REJECT_SCHEMA)
 
-    The days are written as a new ``version``, a number above all earlier ones.
-    Readers move to them when the one small file that lists them appears, so they
-    see each day either as it was or as it is now.
-    """
-    merged = read_live_counts(spark, table).withColumn("day", F.to_date("batch_time"))
-    order = ["day", "batch_time", "source"]
-    days = f"{target}/days/version={version}"
-    merged.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").partitionBy("day").parquet(days)
-    written = spark.read.schema("source string, day date").parquet(days).select("day").distinct()
-    written.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{target}/current")
+
+def compact_live_counts(spark: SparkSession, table: str, target: str, running: bool = True) -> None:
+    """Fold the new micro-batches of a live table into one folder per UTC day of ``batch_time``."""
+    days.fold(spark, table, target, LIVE_SCHEMA, F.to_date("batch_time"), _merged, ["batch_time", "source"], running)
 
 
 def read_live_days(spark: SparkSession, target: str) -> DataFrame:
-    """The newest version of every compacted day."""
-    listed = spark.read.schema("day date, version int").parquet(f"{target}/current")
-    # One row per day.
-    newest = F.broadcast(listed.groupBy("day").agg(F.max("version").alias("version")))
-    schema = "batch_time timestamp, source string, count bigint, timestamp timestamp, version int, day date"
-    days = spark.read.schema(schema).parquet(f"{target}/days")
-    return days.join(newest, ["day", "version"], "left_semi").select("batch_time", "source", "count", "timestamp", "day")
+    """The folded live series with its ``day``."""
+    return days.read_days(spark, target, LIVE_SCHEMA)

@@ -3,7 +3,7 @@
 A plain streaming aggregation: Spark keeps one state row per referrer in its
 checkpointed state store, so the totals are the same however the stream is
 cut, stopped and restarted. Each micro-batch's updated rows land in its epoch
-partition; the newest epoch of each referrer is its current total.
+partition; a referrer's largest total is its current one.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickgraph.operators.clicks import CLICK_TOPIC, decode_clicks
 from clickgraph.operators.traffic import source_activity
-from clickgraph.streaming import epochs
+from clickgraph.streaming import days, epochs
 from clickgraph.streaming.runner import with_trigger
 
 TOTALS_SCHEMA = T.StructType(
@@ -48,10 +48,22 @@ def start_running_totals(
     return with_trigger(writer, every).start()
 
 
-def read_running_totals(spark: SparkSession, table: str) -> DataFrame:
-    """Each referrer's newest total."""
-    rows = epochs.read_table(spark, table, TOTALS_SCHEMA)
-    newest = rows.groupBy("source").agg(
-        F.max_by(F.struct("count", "timestamp"), epochs.EPOCH).alias("t")
-    )
-    return newest.select("source", F.col("t.count").alias("count"), F.col("t.timestamp").alias("timestamp"))
+def _newest(rows: DataFrame) -> DataFrame:
+    # Totals only grow, so a referrer's newest ones are its largest.
+    return rows.groupBy("source").agg(F.max("count").alias("count"), F.max("timestamp").alias("timestamp"))
+
+
+def read_running_totals(spark: SparkSession, table: str, folded: str | None = None) -> DataFrame:
+    """Each referrer's newest total.
+
+    With ``folded``, where :func:`compact_running_totals` keeps earlier totals, only
+    the micro-batches after them are opened.
+    """
+    if folded is None:
+        return _newest(epochs.read_table(spark, table, TOTALS_SCHEMA))
+    return days.read_folded(spark, table, folded, TOTALS_SCHEMA, _newest)
+
+
+def compact_running_totals(spark: SparkSession, table: str, target: str, running: bool = True) -> None:
+    """Fold the new micro-batches into one row per referrer. Totals belong to no day."""
+    days.fold(spark, table, target, TOTALS_SCHEMA, F.lit(None).cast("date"), _newest, ["source"], running)

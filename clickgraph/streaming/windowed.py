@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickgraph.operators.clicks import CLICK_TOPIC, decode_clicks
 from clickgraph.sources.tables import spread
-from clickgraph.streaming import epochs
+from clickgraph.streaming import days, epochs
 from clickgraph.streaming.live import arrival_second
 from clickgraph.streaming.runner import with_trigger
 
@@ -215,18 +215,11 @@ def read_late_clicks(spark: SparkSession, base: str) -> DataFrame:
     return epochs.read_table(spark, WindowedTables(base).late, LATE_SCHEMA).drop(epochs.EPOCH)
 
 
-def compact_window_counts(spark: SparkSession, table: str, target: str, files_per_day: int = 4) -> None:
-    """Rewrite an epoch table of window counts as final counts, one folder per
-    UTC day of ``window_start`` with at most ``files_per_day`` files; a day's
-    folder is replaced as a whole, so running it again changes nothing. Run it
-    for days the watermark has passed, whose windows can no longer change."""
-    merged = read_window_counts(spark, table).withColumn("day", F.to_date("window_start"))
-    piece = F.pmod(F.xxhash64("source", "window_start"), F.lit(int(files_per_day)))
-    (
-        merged.repartition("day", piece)
-        .sortWithinPartitions("day", "window_start", "source")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(target)
-    )
+def compact_window_counts(spark: SparkSession, table: str, target: str, running: bool = True) -> None:
+    """Fold the new partial counts into final counts, one folder per UTC day of ``window_start``."""
+    days.fold(spark, table, target, WINDOW_SCHEMA, F.to_date("window_start"), _merged, ["window_start", "source"], running)
+
+
+def read_window_days(spark: SparkSession, target: str) -> DataFrame:
+    """The folded window counts with their ``day``."""
+    return days.read_days(spark, target, WINDOW_SCHEMA)

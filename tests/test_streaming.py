@@ -10,7 +10,7 @@ from clickgraph.operators import serving
 from clickgraph.operators.clicks import decode_clicks
 from clickgraph.operators.traffic import source_activity
 from clickgraph.sources.tables import stream_messages
-from clickgraph.streaming import archive, live, totals, windowed
+from clickgraph.streaming import archive, epochs, live, totals, windowed
 from clickgraph.streaming.runner import drain
 from tests.helpers import at, messages, payload, stage_batches
 
@@ -165,8 +165,6 @@ def test_processing_batches_count_every_click(spark, staged, tmp_path):
 
 
 def test_previous_epoch_state(spark, tmp_path):
-    from clickgraph.streaming import epochs
-
     path = str(tmp_path / "state")
     schema = T.StructType([T.StructField("max_click", T.TimestampType())])
     epochs.create_table(spark, path, schema)
@@ -182,9 +180,9 @@ def test_window_count_compaction(spark, staged, tmp_path):
     base = run_windowed(spark, staged, str(tmp_path / "w"))
     table = windowed.WindowedTables(base).counts
     target = str(tmp_path / "by_day")
-    for _ in range(2):
-        windowed.compact_window_counts(spark, table, target)
-    back = spark.read.parquet(target).select("source", "window_start", "count", "day").collect()
+    for running in (True, False, False):
+        windowed.compact_window_counts(spark, table, target, running)
+    back = windowed.read_window_days(spark, target).select("source", "window_start", "count", "day").collect()
     want = windowed.read_window_counts(spark, table).collect()
     assert sorted((r.source, r.window_start, r["count"]) for r in back) == sorted(map(tuple, want))
     assert {r.day for r in back} == {dt.date(2017, 2, 7)}
@@ -199,8 +197,8 @@ def test_quarantine_compaction(spark, tmp_path):
     run_live(spark, folder, base)
     target = str(tmp_path / "q_by_day")
     for _ in range(2):
-        live.compact_quarantine(spark, f"{base}/q", target)
-    rows = spark.read.parquet(target).collect()
+        live.compact_quarantine(spark, f"{base}/q", target, running=False)
+    rows = live.read_quarantine_days(spark, target).collect()
     assert sorted((r.message_id, str(r.day)) for r in rows) == [(50, "2017-02-07"), (51, "2017-02-08")]
 
 
@@ -237,8 +235,38 @@ def test_archive_keeps_line_breaks_and_forgets_a_failed_micro_batch(spark, tmp_p
 def test_compacted_days_change_in_one_step(spark, staged, tmp_path):
     base = str(tmp_path / "live")
     series = sorted(map(tuple, run_live(spark, staged, base).select("batch_time", "source", "count").collect()))
-    for version in (1, 2):
-        live.compact_live_counts(spark, f"{base}/t", f"{base}/days", version)
+    for _ in range(2):
+        live.compact_live_counts(spark, f"{base}/t", f"{base}/days", running=False)
     # A version that is written but not listed, as a crash leaves it.
     spark.read.parquet(f"{base}/days/days/version=2").write.partitionBy("day").parquet(f"{base}/days/days/version=3")
     assert sorted(map(tuple, live.read_live_days(spark, f"{base}/days").select("batch_time", "source", "count").collect())) == series
+
+
+def test_readers_open_folded_days_and_only_newer_micro_batches(spark, tmp_path):
+    # Micro-batches 8 to 12: two referrers, one of them cut inside an arrival second, over two days.
+    table, folded = str(tmp_path / "t"), str(tmp_path / "folded")
+    day1, day2 = dt.datetime(2017, 2, 7, 23, 59, 59), dt.datetime(2017, 2, 8)
+    parts = {8: [(day1, G, 1, day1)], 9: [(day1, G, 2, day2), (day1, B, 1, day1)], 10: [], 11: [(day2, G, 5, day2)], 12: [(day2, G, 7, day1), (day2, None, 1, day2)]}
+    epochs.create_table(spark, table, live.LIVE_SCHEMA)
+    for number, rows in parts.items():
+        epochs.write_epoch(spark.createDataFrame(rows, live.LIVE_SCHEMA), table, number)
+        live.compact_live_counts(spark, table, folded)
+        whole, cheap = live.read_live_counts(spark, table), live.read_live_counts(spark, table, folded)
+        assert sorted(map(str, whole.collect())) == sorted(map(str, cheap.collect()))
+    opened = {name.split("epoch=")[1].split("/")[0] for name in cheap.inputFiles() if "epoch=" in name}
+    assert opened == {"11", "12"}
+    live.compact_live_counts(spark, table, folded, running=False)
+    assert {(str(r.day), r.source, r["count"]) for r in live.read_live_days(spark, folded).collect()} == {
+        ("2017-02-07", G, 3), ("2017-02-07", B, 1), ("2017-02-08", G, 12), ("2017-02-08", None, 1)
+    }
+
+
+def test_running_totals_are_folded(spark, tmp_path):
+    table, folded = str(tmp_path / "t"), str(tmp_path / "folded")
+    epochs.create_table(spark, table, totals.TOTALS_SCHEMA)
+    for number, rows in enumerate([[(G, 1, at(5)), (None, 1, at(1))], [(G, 3, at(5))], [(B, 2, at(7)), (G, 4, at(9))]]):
+        epochs.write_epoch(spark.createDataFrame(rows, totals.TOTALS_SCHEMA), table, number)
+        totals.compact_running_totals(spark, table, folded)
+    want = {(G, 4, 9), (B, 2, 7), (None, 1, 1)}
+    for where in (None, folded):
+        assert {(r.source, r["count"], r.timestamp.second) for r in totals.read_running_totals(spark, table, where).collect()} == want
