@@ -111,3 +111,62 @@ def page_depth(edges: DataFrame, referrers: DataFrame) -> DataFrame:
         found = found.union(newest)
     titles = edges.select(F.col("prev_title").alias("topic")).union(edges.select("curr_title")).distinct()
     return titles.join(outside, "topic", "left_anti").join(found, "topic", "left").select("topic", "depth")
+
+
+def click_ranks(clicks: DataFrame, history: DataFrame) -> DataFrame:
+    """Each click with the rank that its page last had on a date before the click's day.
+
+    Dates that don't list the page are passed over. Ranks are looked up once per page
+    and day, so a busy page's clicks never meet in one task.
+    """
+    clicks = stored(clicks.select("message_id", F.col("curr_title").alias("topic"), "timestamp"), "clicks")
+    days = clicks.select("topic", F.to_date("timestamp").alias("day")).where("topic IS NOT NULL").distinct()
+    ranked = history.select("topic", F.col("date").alias("day"), F.struct("date", "rank").alias("known"))
+    events = days.withColumn("known", F.lit(None).cast(ranked.schema["known"].dataType)).union(ranked)
+    earlier = Window.partitionBy("topic").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    last = events.select("topic", "day", F.col("known").isNull().alias("asked"), F.last("known", ignorenulls=True).over(earlier).alias("known"))
+    last = stored(last.where("asked AND known IS NOT NULL").drop("asked"), "last-ranks")
+    found = clicks.withColumn("day", F.to_date("timestamp")).join(last, ["topic", "day"], "left")
+    return found.select("message_id", "topic", "timestamp", F.col("known.date").alias("rank_date"), F.col("known.rank").alias("rank"))
+
+
+def traffic_shifts(clicks: DataFrame) -> DataFrame:
+    """For each referrer, the hour from which its share of all clicks differs most from before.
+
+    ``strength`` measures how far the clicks before that hour are from an even
+    share, in units of what chance would give; equal ones go to the earliest hour. While a
+    referrer is silent, the measure only moves one way. So the change lies at an hour
+    in which it sent clicks or at the next one, and no other hour has to be tried.
+    """
+    hour = F.date_trunc("hour", "timestamp")
+    sent = stored(clicks.groupBy(F.col("prev_title").alias("source"), hour.alias("hour")).agg(F.count("*").alias("n")), "hourly-clicks")
+    # One row per hour: small, whatever the traffic.
+    in_order = Window.orderBy("hour")
+    hours = sent.groupBy("hour").agg(F.sum("n").alias("all"))
+    hours = hours.select(
+        "hour",
+        F.lead("hour").over(in_order).alias("next_hour"),
+        (F.sum("all").over(in_order) - F.col("all")).alias("before"),
+        F.sum("all").over(in_order).alias("through"),
+        F.sum("all").over(Window.partitionBy()).alias("total"),
+    )
+    own = Window.partitionBy("source").orderBy("hour")
+    rows = sent.join(F.broadcast(hours), "hour").select(
+        "*", F.sum("n").over(own).alias("own_through"), F.sum("n").over(Window.partitionBy("source")).alias("own")
+    )
+    at_start = F.struct(F.col("hour"), (F.col("own_through") - F.col("n")).alias("b"), F.col("before").alias("all_b"))
+    at_next = F.struct(F.col("next_hour").alias("hour"), F.col("own_through").alias("b"), F.col("through").alias("all_b"))
+    tried = rows.select("source", "own", "total", F.inline(F.array(at_start, at_next))).where("hour IS NOT NULL AND all_b > 0 AND own < total")
+    exact = lambda name: F.col(name).cast("decimal(18,0)")
+    tried = tried.withColumn("distance", F.abs(exact("total") * exact("b") - exact("own") * exact("all_b")))
+    best = tried.groupBy("source", "own", "total").agg(
+        F.max_by(F.struct("hour", "b", "all_b", "distance"), F.struct("distance", -F.unix_timestamp("hour"))).alias("best")
+    )
+    total, own = F.col("total").cast("double"), F.col("own").cast("double")
+    return best.select(
+        "source",
+        "best.hour",
+        (F.col("best.b") / F.col("best.all_b")).alias("share_before"),
+        ((F.col("own") - F.col("best.b")) / (F.col("total") - F.col("best.all_b"))).alias("share_after"),
+        (F.col("best.distance").cast("double") / F.sqrt(total * own * (total - own))).alias("strength"),
+    )

@@ -200,6 +200,42 @@ def pagerank_until_stable(
     return _finish(ranks)
 
 
+def settle_ranks(weights: DataFrame, known: DataFrame | None = None, damping: float = DAMPING, rel_tol: float = 1e-4) -> DataFrame:
+    """Settled ranks, starting from ``known`` ones (topic, rank) of an earlier graph.
+
+    A page's gap is what one more step would change its rank by. Only pages with a gap
+    above a limit add it to their rank and pass it on, so after few new clicks
+    most of the graph stays untouched. What a page passes to itself is
+    added up at once. With every gap at most ``rel_tol`` times 1 - damping, no rank is
+    further than ``rel_tol`` of itself from the settled one, as settled ranks are the
+    same sum with gaps of 1 - damping everywhere.
+    """
+    loop = F.when(F.col("prev_title") == F.col("curr_title"), F.col("weight"))
+    loops = weights.groupBy("prev_title").agg((1 / (1 - damping * F.coalesce(F.max(loop), F.lit(0.0)))).alias("gain"))
+    loops = stored(loops, "rank-loops")
+    edges = stored(weights.where("prev_title != curr_title AND weight > 0").select("prev_title", "curr_title", "weight"), "rank-edges")
+    # With its loop, a page's rank is gain * (1 - damping + damping * what others pass on).
+    state = loops.select(F.col("prev_title").alias("topic"), "gain")
+    if known is None:
+        state = state.select("*", F.lit(0.0).alias("rank"), F.lit(1.0 - damping).alias("gap"))
+    else:
+        start = state.join(known, "topic", "left").select("topic", "gain", F.coalesce("rank", F.lit(0.0)).alias("rank"))
+        start = stored(start, "known-ranks")
+        inflow = edges.join(start, edges["prev_title"] == start["topic"]).groupBy("curr_title").agg(F.sum(F.col("rank") * F.col("weight")).alias("inflow"))
+        passed = damping * F.coalesce("inflow", F.lit(0.0))
+        gap = F.lit(1.0 - damping) + passed - F.col("rank") / F.col("gain")
+        state = start.join(inflow, start["topic"] == inflow["curr_title"], "left").select("topic", "gain", "rank", gap.alias("gap"))
+    state = stored(state, "rank-state")
+    moving = F.abs("gap") > rel_tol * (1.0 - damping)
+    while state.where(moving).head(1):
+        sent = state.where(moving).select(F.col("topic").alias("prev_title"), (damping * F.col("gap") * F.col("gain")).alias("sent"))
+        got = edges.join(sent, "prev_title").groupBy(F.col("curr_title").alias("topic")).agg(F.sum(F.col("sent") * F.col("weight")).alias("got"))
+        rank = F.col("rank") + F.when(moving, F.col("gap") * F.col("gain")).otherwise(0.0)
+        gap = F.when(moving, 0.0).otherwise(F.col("gap")) + F.coalesce("got", F.lit(0.0))
+        state = stored(state.join(got, "topic", "left").select("topic", "gain", rank.alias("rank"), gap.alias("gap")), "rank-state")
+    return state.select("topic", "rank")
+
+
 def pagerank_by(
     weights: DataFrame,
     by: Sequence[str],

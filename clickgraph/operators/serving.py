@@ -228,3 +228,33 @@ def answer_latest_lookups(requests: DataFrame, series: DataFrame) -> DataFrame:
     answers = stored(latest_activity(_asked(series, "source", asked, "_key")), "answers")
     joined = asked.join(answers, asked["_key"] == answers["source"])
     return joined.select("request_id", "source", "count", "timestamp")
+
+
+# ---- suggestions for lookups without an answer ----------------------------
+
+def _plain(text):
+    """Text as a reader would call it the same: no case, underscores or outer spaces."""
+    return F.lower(F.trim(F.translate(text, "_", " ")))
+
+
+def suggest_names(requests: DataFrame, referrers: DataFrame, counts: DataFrame) -> DataFrame:
+    """For each source or topic lookup that finds nothing, the stored name most likely meant.
+
+    That is the most-clicked name that differs only in case, underscores and outer
+    spaces, equal ones by the first name; a referrer also goes by its short name.
+    """
+    def totals(kind: str) -> DataFrame:
+        named = counts.where(F.col(kind).isNotNull()).groupBy(F.col(kind).alias("name"))
+        return named.agg(F.sum("count").cast("long").alias("clicks")).withColumn("kind", F.lit(kind))
+
+    names = stored(totals("source").union(totals("topic")), "names")
+    asked = referrer_key(requests.where("kind IN ('source', 'topic') AND typed_key IS NOT NULL"), referrers)
+    asked = asked.withColumn("name", F.when(F.col("kind") == "source", F.col("lookup_key")).otherwise(F.col("typed_key")))
+    unanswered = asked.join(names, ["kind", "name"], "left_anti")
+    short = referrers.where("short_name IS NOT NULL").select(F.lit("source").alias("kind"), F.col("source").alias("name"), "short_name")
+    called = names.select("*", _plain(F.col("name")).alias("plain"))
+    called = called.union(names.join(short, ["kind", "name"]).select("name", "clicks", "kind", _plain(F.col("short_name"))))
+    first = F.min_by(F.struct("name", "clicks"), F.struct(-F.col("clicks"), F.col("name"))).alias("meant")
+    best = stored(called.groupBy("kind", "plain").agg(first), "suggestions")
+    rows = unanswered.withColumn("plain", _plain(F.col("typed_key"))).join(best, ["kind", "plain"], "left")
+    return rows.select("request_id", "kind", "typed_key", F.col("meant.name").alias("suggestion"), F.col("meant.clicks").alias("count"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickgraph.operators.topk import top_k
+from clickgraph.sources.tables import stored
 
 
 def pair_counts(clicks: DataFrame) -> DataFrame:
@@ -53,6 +54,44 @@ def heaviest_pairs(pairs: DataFrame, k: int = 1000) -> DataFrame:
     return top_k(pairs, order, k).select("position", "prev_title", "curr_title", "n", "type")
 
 
+def monthly_pairs(clicks: DataFrame, known: DataFrame, month: str) -> DataFrame:
+    """The pair dump of a month (``yyyy-MM``): clicks per referrer, page and type.
+
+    Clicks without a referrer, page or type are left out. Page ids come from ``known``,
+    an earlier dump, by exact title; a page behind a red link has none.
+    """
+    # A stored table, so that Spark can split the joins for a frequent title.
+    sides = known.select(F.col("prev_title").alias("title"), F.col("prev_id").alias("id"))
+    sides = sides.union(known.select("curr_title", "curr_id")).where("title IS NOT NULL AND id IS NOT NULL")
+    ids = stored(sides.groupBy("title").agg(F.min("id").alias("id")), "page-ids")
+    counted = clicks.where(
+        (F.date_format("timestamp", "yyyy-MM") == F.lit(month))
+        & F.col("prev_title").isNotNull() & F.col("curr_title").isNotNull() & F.col("type").isNotNull()
+    ).groupBy("prev_title", "curr_title", "type").agg(F.count("*").alias("n"))
+    rows = counted.join(ids.toDF("prev_title", "prev_id"), "prev_title", "left").join(ids.toDF("curr_title", "_id"), "curr_title", "left")
+    return rows.select("prev_id", F.when(F.col("type") != "redlink", F.col("_id")).alias("curr_id"), "n", "prev_title", "curr_title", "type")
+
+
+def traffic_report(clicks: DataFrame) -> DataFrame:
+    """Clicks and distinct pages per hour, per day and in all, each also by type and by referrer.
+
+    Clicks are counted once per hour, type, referrer and page; all twelve levels come
+    from those counts in one pass. A missing type or referrer is a group of its own.
+    """
+    hour = F.date_trunc("hour", "timestamp").alias("hour")
+    counted = clicks.groupBy(hour, "type", F.col("prev_title").alias("source"), "curr_title").agg(F.count("*").alias("n"))
+    counted = counted.withColumn("day", F.date_trunc("day", "hour"))
+    levels = [[*period, *by_type, *by_source] for period in (["hour"], ["day"], []) for by_type in (["type"], []) for by_source in (["source"], [])]
+    sets = counted.groupingSets(levels, "hour", "day", "type", "source")
+    rows = sets.agg(
+        *[(F.grouping(name) == 0).alias(f"by_{name}") for name in ("hour", "day", "type", "source")],
+        F.sum("n").cast("long").alias("count"),
+        F.countDistinct("curr_title").alias("pages"),
+    ).where("count IS NOT NULL")
+    period = F.when(F.col("by_hour"), "hour").when(F.col("by_day"), "day").otherwise("all")
+    return rows.select(period.alias("period"), "by_type", "by_source", F.coalesce("hour", "day").alias("start"), "type", "source", "count", "pages")
+
+
 def approx_top_pairs(clicks: DataFrame, k: int = 10, eps: float = 1e-4) -> DataFrame:
     """The k heaviest pairs with approximate counts, in one pass with bounded memory.
 

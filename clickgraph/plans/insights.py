@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickgraph.operators import insights
-from clickgraph.plans.common import clicks, dump_edges
+from clickgraph.operators import circles, insights
+from clickgraph.plans.common import CLICKS_SQL, DUMP_EDGES_SQL, clicks, dump_edges
 from clickgraph.plans.jobs import rank_history
 from clickgraph.sources.tables import read_table
 
@@ -38,3 +38,49 @@ def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest clicks from any outside referrer to each page of the dump."""
     return insights.page_depth(dump_edges(spark, data_dir), read_table(spark, data_dir, "referrers"))
+
+
+def click_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each click with the rank its page last held before that day."""
+    return insights.click_ranks(clicks(spark, data_dir), rank_history(spark, data_dir))
+
+
+def traffic_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour in which each referrer's share of the traffic changed most."""
+    return insights.traffic_shifts(clicks(spark, data_dir))
+
+
+def page_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of pages between which readers can go back and forth."""
+    return circles.page_circles(dump_edges(spark, data_dir))
+
+
+TRAFFIC_SHIFTS_SQL = CLICKS_SQL + """
+, hourly AS (SELECT prev_title AS source, date_trunc('hour', timestamp) AS hour, count(*) AS n FROM clicks GROUP BY ALL)
+, hours AS (SELECT hour, sum(sum(n)) OVER (ORDER BY hour) - sum(n) AS all_before FROM hourly GROUP BY hour)
+, sources AS (SELECT source, sum(n) AS own, (SELECT sum(n) FROM hourly) AS total FROM hourly GROUP BY source)
+, tried AS (
+  SELECT s.source, s.own, s.total, h.hour, h.all_before,
+         (SELECT coalesce(sum(n), 0) FROM hourly o WHERE o.source IS NOT DISTINCT FROM s.source AND o.hour < h.hour) AS own_before
+  FROM sources s CROSS JOIN hours h WHERE all_before > 0 AND own < total
+), best AS (
+  SELECT *, abs(total * own_before - own * all_before) AS distance,
+         row_number() OVER (PARTITION BY source ORDER BY abs(total * own_before - own * all_before) DESC, hour) AS place
+  FROM tried
+)
+SELECT source, hour, own_before::DOUBLE / all_before::DOUBLE AS share_before,
+       (own - own_before)::DOUBLE / (total - all_before)::DOUBLE AS share_after,
+       distance::DOUBLE / sqrt(total::DOUBLE * own::DOUBLE * (total - own)::DOUBLE) AS strength
+FROM best WHERE place = 1
+"""
+
+PAGE_CIRCLES_SQL = DUMP_EDGES_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + """
+, paths AS (
+  SELECT prev_title AS a, curr_title AS b FROM edges UNION SELECT p.a, e.curr_title FROM paths p JOIN edges e ON e.prev_title = p.b
+), titles AS (SELECT prev_title AS topic FROM edges UNION SELECT curr_title FROM edges)
+, circles AS (
+  SELECT topic, least(topic, coalesce(min(p.b), topic)) AS circle FROM titles
+  LEFT JOIN (SELECT p.a, p.b FROM paths p JOIN paths q ON p.a = q.b AND p.b = q.a) p ON p.a = topic GROUP BY topic
+)
+SELECT topic, circle, count(*) OVER (PARTITION BY circle) AS size FROM circles
+"""

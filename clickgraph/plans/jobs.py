@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from clickgraph.operators import graph, pagerank as pr, serving, traffic
 from clickgraph.operators.clicks import decode_clicks
 from clickgraph.operators.topk import top_k_per_key
-from clickgraph.plans.common import CLICKS_SQL, closed_graph_sql, pagerank_sql
+from clickgraph.plans.common import CLICKS_SQL, clicks as clicks_of, closed_graph_sql, pagerank_sql
 from clickgraph.plans.live import run_archive_job
 from clickgraph.session import fresh_path, use_utc
-from clickgraph.sources import stores
+from clickgraph.sources import dump, stores
 from clickgraph.sources.tables import read_messages, read_table, stored
 from clickgraph.streaming.archive import archive_pattern, scan_archive
 
 RUN_DATE = dt.date(2017, 2, 9)
 SPLIT_TIME = dt.datetime(2017, 2, 8, tzinfo=dt.timezone.utc)
+REFRESH_TIME = dt.datetime(2017, 2, 8, 23, tzinfo=dt.timezone.utc)
+DUMP_MONTH = "2017-02"
 
 
 def top_pairs_job(spark: SparkSession, archive: str, by_source: str, by_topic: str, k: int = 10) -> None:
@@ -51,6 +53,20 @@ def rank_job(spark: SparkSession, archive: str, history: str, run_date, iteratio
     stores.write_rank_snapshot(pr.rank_snapshot(ranks, run_date, k), history, run_date)
 
 
+def pair_dump_job(spark: SparkSession, archive: str, known: DataFrame, dumps: str, month: str) -> None:
+    """Count a month's clicks in the archive and write them as its pair dump; ``known`` is an earlier dump."""
+    dump.write_monthly_dump(traffic.monthly_pairs(scan_archive(spark, archive), known, month), dumps, month)
+
+
+def refresh_ranks_job(edges: DataFrame, ranks: str, version: int) -> None:
+    """Bring the stored ranks up to date with the click edges; version 1 ranks them anew."""
+    spark = edges.sparkSession
+    before = stores.read_ranks(spark, ranks, version - 1).select("topic", "rank") if version > 1 else None
+    settled = pr.settle_ranks(graph.transition_weights(graph.closed_graph(edges)), before)
+    before = settled.select("topic", F.lit(None).cast("double").alias("previous_rank")) if before is None else before.toDF("topic", "previous_rank")
+    stores.write_ranks(settled.join(before, "topic", "left").select("topic", "previous_rank", "rank"), ranks, version)
+
+
 def batch_top_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the top-pairs job twice on the archived topic; the by-source store read back."""
     archive = archive_pattern(run_archive_job(spark, data_dir))
@@ -78,6 +94,33 @@ def click_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("date") == F.lit(RUN_DATE)).select("topic", "rank", "date")
 
 
+def build_pair_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the month's pair dump from the archive twice; the dump read back."""
+    archive, dumps = archive_pattern(run_archive_job(spark, data_dir)), fresh_path(spark, "dumps")
+    for _ in range(2):
+        pair_dump_job(spark, archive, read_table(spark, data_dir, "pair_dump"), dumps, DUMP_MONTH)
+    return dump.read_monthly_dump(spark, dumps, DUMP_MONTH)
+
+
+def traffic_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the traffic report; the report read back."""
+    report = traffic.traffic_report(clicks_of(spark, data_dir))
+    path = fresh_path(spark, "traffic-report")
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
+def rank_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the clicks from before the last hour, then refresh the ranks with those of that hour."""
+    clicks = clicks_of(spark, data_dir, keep=["arrival_ts"]).withColumn("early", F.col("arrival_ts") < F.lit(REFRESH_TIME))
+    ends = clicks.where("prev_title IS NOT NULL AND curr_title IS NOT NULL").groupBy("prev_title", "curr_title")
+    edges = stored(ends.agg(F.count_if("early").alias("early"), F.count("*").alias("n")), "click-edges")
+    ranks = fresh_path(spark, "ranks")
+    refresh_ranks_job(edges.where("early > 0").select("prev_title", "curr_title", F.col("early").alias("n")), ranks, 1)
+    refresh_ranks_job(edges.drop("early"), ranks, 2)
+    return stores.read_ranks(spark, ranks, 2)
+
+
 def run_edges(clicks: DataFrame, runs: DataFrame, cutoffs: list) -> DataFrame:
     """Click edges of every run: (run_id, prev_title, curr_title, n) over the
     clicks that arrived before the run's cutoff.
@@ -269,3 +312,29 @@ SELECT b.source, b.topic, b.count, false FROM before b
 WHERE NOT EXISTS (SELECT 1 FROM after a WHERE a.source IS NOT DISTINCT FROM b.source
                                            AND a.topic IS NOT DISTINCT FROM b.topic)
 """
+
+BUILD_PAIR_DUMP_SQL = CLICKS_SQL + """
+, ids AS (
+  SELECT title, min(id) AS id FROM (
+    SELECT prev_title AS title, prev_id AS id FROM pair_dump UNION ALL SELECT curr_title, curr_id FROM pair_dump
+  ) GROUP BY title
+), pairs AS (
+  SELECT prev_title, curr_title, type, count(*) AS n FROM clicks
+  WHERE prev_title IS NOT NULL AND curr_title IS NOT NULL AND type IS NOT NULL
+    AND timestamp >= TIMESTAMP '2017-02-01' AND timestamp < TIMESTAMP '2017-03-01'
+  GROUP BY ALL
+)
+SELECT p.id AS prev_id, CASE WHEN type <> 'redlink' THEN c.id END AS curr_id, n, prev_title, curr_title, type
+FROM pairs LEFT JOIN ids p ON p.title = prev_title LEFT JOIN ids c ON c.title = curr_title
+"""
+
+TRAFFIC_REPORT_JOB_SQL = CLICKS_SQL + ", levels AS (" + " UNION ALL ".join(
+    f"SELECT '{period}' AS period, {by_type} AS by_type, {by_source} AS by_source, {start} AS start,"
+    f" {'type' if by_type else 'NULL'} AS type, {'prev_title' if by_source else 'NULL'} AS source, curr_title FROM clicks"
+    for period, start in (("hour", "date_trunc('hour', timestamp)"), ("day", "date_trunc('day', timestamp)::TIMESTAMP"), ("all", "NULL"))
+    for by_type in (True, False)
+    for by_source in (True, False)
+) + """)
+SELECT period, by_type, by_source, start, type, source, count(*) AS count, count(DISTINCT curr_title) AS pages
+FROM levels GROUP BY ALL
+"""

@@ -15,7 +15,7 @@ from clickgraph.plans.common import CLICKS_SQL, PAYLOAD_SQL
 from clickgraph.session import fresh_path, use_utc
 from clickgraph.sources.tables import read_table, stream_messages
 from clickgraph.streaming import archive as arch
-from clickgraph.streaming import live, totals, windowed
+from clickgraph.streaming import bursts, live, totals, windowed
 from clickgraph.streaming.runner import drain
 
 HOT_REFERRER = "other-google"
@@ -198,6 +198,14 @@ def reconcile_hours(archived: DataFrame, series: DataFrame, rejects: DataFrame)
     )
 
 
+def traffic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waves of clicks that each referrer sends."""
+    use_utc(spark)
+    base = fresh_path(spark, "bursts")
+    drain(bursts.start_bursts(stream_messages(spark, data_dir), base, f"{base}/checkpoint", every=None))
+    return bursts.read_bursts(spark, base)
+
+
 _LIVE_SQL = CLICKS_SQL + """
 , live AS (
   SELECT date_trunc('second', arrival_ts) AS batch_time, prev_title AS source,
@@ -288,6 +296,16 @@ LATE_CLICKS_SQL = windowed_sql("1 SECOND", "5 SECOND", "second") + """
 SELECT message_id, source, timestamp, batch_time, watermark FROM classified WHERE late
 """
 
+TRAFFIC_BURSTS_SQL = windowed_sql("1 SECOND", "10 MINUTE", "second") + """
+, kept AS (
+  SELECT source, timestamp, coalesce(timestamp - lag(timestamp) OVER (PARTITION BY source ORDER BY timestamp) >= INTERVAL 5 MINUTE, true) AS starts
+  FROM classified WHERE watermark IS NULL OR timestamp > watermark
+), numbered AS (
+  SELECT *, sum(starts::INTEGER) OVER (PARTITION BY source ORDER BY timestamp) AS burst FROM kept
+)
+SELECT source, min(timestamp) AS started, max(timestamp) AS ended, count(*) AS count FROM numbered GROUP BY source, burst
+"""
+
 ARCHIVE_STREAM_SQL = """
 SELECT value, strftime(timezone('UTC', arrival_ts), '%Y%m%d%H') AS hour
 FROM click_messages WHERE topic = 'clickstream' AND value IS NOT NULL

@@ -57,6 +57,12 @@ def lookup_answers_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answer_topic_lookups(requests, _counts(spark, data_dir), k=10)
 
 
+def lookup_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored name most likely meant by each logged lookup that found nothing."""
+    requests = read_table(spark, data_dir, "lookup_requests")
+    return serving.suggest_names(requests, read_table(spark, data_dir, "referrers"), _counts(spark, data_dir))
+
+
 _COUNTS_SQL = CLICKS_SQL + """
 , counts AS (SELECT prev_title AS source, curr_title AS topic, count(*) AS count FROM clicks GROUP BY 1, 2)
 """
@@ -110,3 +116,24 @@ SELECT r.request_id, a.position, a.source, a.topic, a.count
 FROM lookup_requests r JOIN answers a ON r.typed_key = a.topic
 WHERE r.kind = 'topic' AND a.position <= 10
 """
+
+LOOKUP_SUGGESTIONS_SQL = _COUNTS_SQL + """
+, names AS (
+  SELECT 'source' AS kind, source AS name, sum(count) AS clicks FROM counts WHERE source IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'topic', topic, sum(count) FROM counts WHERE topic IS NOT NULL GROUP BY ALL
+), called AS (
+  SELECT *, name AS text FROM names
+  UNION ALL SELECT n.*, r.short_name FROM names n JOIN referrers r ON n.kind = 'source' AND n.name = r.source
+), best AS (
+  SELECT kind, lower(trim(replace(text, '_', ' '), ' ')) AS plain, name, clicks,
+         row_number() OVER (PARTITION BY kind, lower(trim(replace(text, '_', ' '), ' ')) ORDER BY clicks DESC, name) AS place
+  FROM called
+), asked AS (
+  SELECT *, CASE WHEN kind = 'source' AND typed_key IN (SELECT short_name FROM referrers WHERE on_dashboard)
+                 THEN 'other-' || typed_key ELSE typed_key END AS lookup_key
+  FROM lookup_requests WHERE kind IN ('source', 'topic') AND typed_key IS NOT NULL
+)
+SELECT a.request_id, a.kind, a.typed_key, b.name AS suggestion, CAST(b.clicks AS BIGINT) AS count
+FROM asked a LEFT JOIN best b ON b.kind = a.kind AND b.place = 1 AND b.plain = lower(trim(replace(a.typed_key, '_', ' '), ' '))
+WHERE NOT EXISTS (SELECT 1 FROM names n WHERE n.kind = a.kind AND n.name = a.lookup_key)
+"""

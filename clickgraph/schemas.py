@@ -46,3 +46,15 @@ PAIR_SCHEMA = T.StructType(
 )
 
 PAIR_COLUMNS = [f.name for f in PAIR_SCHEMA.fields]
+
+# The monthly dump as published, with page ids.
+DUMP_SCHEMA = T.StructType(
+    [
+        T.StructField("prev_id", T.LongType()),
+        T.StructField("curr_id", T.LongType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("prev_title", T.StringType()),
+        T.StructField("curr_title", T.StringType()),
+        T.StructField("type", T.StringType()),
+    ]
+)

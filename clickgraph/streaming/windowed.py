@@ -108,7 +108,7 @@ def windowed_counts(clicks: DataFrame, width_s: int = 1, delay_s: int = 5) -> Da
     return window_counts(classify(clicks, width_s, delay_s))
 
 
-def _advance(clicks: DataFrame, carried: Row | None) -> tuple[int, int | None, int] | None:
+def advance(clicks: DataFrame, carried: Row | None) -> tuple[int, int | None, int] | None:
     """The state after a micro-batch; None before the first click."""
     arrived, clicked = F.unix_micros(arrival_second()), F.unix_micros("timestamp")
     newest = clicks.agg(F.max(arrived)).first()[0]
@@ -168,7 +168,7 @@ def start_windowed_counts(
         counted = window_counts(classified).persist()
         epochs.write_epoch(counted, tables.counts, epoch_id)
         epochs.write_epoch(late_rows(classified), tables.late, epoch_id)
-        after = _advance(clicks, before)
+        after = advance(clicks, before)
         epochs.write_epoch(session.createDataFrame([after] if after else [], STATE_SCHEMA), tables.state, epoch_id)
         # The newest second may go on in the next micro-batch, so its own clicks close no window yet.
         ended = _ended(width_s, delay_s, after[1] if after else None)

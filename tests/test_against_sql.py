@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from clickgraph.plans import graph, ingest, jobs, live, lookups, traffic
+from clickgraph.plans import graph, ingest, insights, jobs, live, lookups, traffic
 
 TABLES = ["click_messages", "pair_dump", "lookup_requests", "referrers", "rank_runs"]
 
@@ -65,6 +65,12 @@ CASES = {
     "top_ranked": (jobs.top_ranked, jobs.TOP_RANKED_SQL),
     "lookup_answers_date": (jobs.lookup_answers_date, jobs.LOOKUP_ANSWERS_DATE_SQL),
     "pair_store_upsert": (jobs.pair_store_upsert, jobs.PAIR_STORE_UPSERT_SQL),
+    "build_pair_dump": (jobs.build_pair_dump, jobs.BUILD_PAIR_DUMP_SQL),
+    "traffic_report_job": (jobs.traffic_report_job, jobs.TRAFFIC_REPORT_JOB_SQL),
+    "lookup_suggestions": (lookups.lookup_suggestions, lookups.LOOKUP_SUGGESTIONS_SQL),
+    "traffic_bursts": (live.traffic_bursts, live.TRAFFIC_BURSTS_SQL),
+    "traffic_shifts": (insights.traffic_shifts, insights.TRAFFIC_SHIFTS_SQL),
+    "page_circles": (insights.page_circles, insights.PAGE_CIRCLES_SQL),
 }
 
 
