@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgraph.llm import credentials, decontamination, hosts, licenses, lines, near_duplicates, packing, quality, repeats, tokens
+from clickgraph.llm import credentials, decontamination, hard_negatives, hosts, licenses, lines, near_duplicates, near_vectors, packing, quality, repeats, search, tokens
 from clickgraph.session import fresh_path
 from clickgraph.sources.tables import read_table
 
@@ -105,3 +105,23 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without any 400 bytes that also stand elsewhere."""
     left = repeats.drop_repeats(read_table(spark, data_dir, "documents"), length=400, keep_first=False)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hard_negative_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector and its five best positives, the five hardest negatives of each.
+
+    Every seventh vector is first given the next label, as a share of wrongly labelled rows.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", label), is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best."""
+    return search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more, and the one to keep."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.9)
