@@ -40,6 +40,7 @@ class PostingLists:
     def __init__(self, impacts: np.ndarray):
         self.impacts = impacts
         self.highest = impacts.max(axis=0).astype(np.int64)
+        self.lengths = np.count_nonzero(impacts, axis=0)
         self._lists: dict[int, tuple[list[np.ndarray], np.ndarray]] = {}
 
     def blocks(self, term: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -47,18 +48,26 @@ class PostingLists:
         if term not in self._lists:
             docs = np.flatnonzero(self.impacts[:, term])
             own = self.impacts[docs]
-            if len(docs) > BLOCK:
-                # Every document joins the one of some evenly drawn members that it is most like.
-                drawn = own[:: BLOCK].astype(np.float32)
-                drawn /= np.linalg.norm(drawn, axis=1, keepdims=True)
-                nearest = np.argmax(own.astype(np.float32) @ drawn.T, axis=1)
-                order = np.argsort(nearest, kind="stable")
-                docs, own, starts = docs[order], own[order], np.flatnonzero(np.diff(nearest[order], prepend=-1))
-            else:
-                starts = np.zeros(1, int)
-            self._lists[term] = np.split(docs, starts[1:]), np.maximum.reduceat(own, starts, axis=0)
+            # Every document joins the one of some evenly drawn members that it is most like.
+            drawn = own[::BLOCK].astype(np.float32)
+            drawn /= np.linalg.norm(drawn, axis=1, keepdims=True)
+            nearest = np.argmax(own.astype(np.float32) @ drawn.T, axis=1)
+            order = np.argsort(nearest, kind="stable")
+            starts = np.flatnonzero(np.diff(nearest[order], prepend=-1))
+            self._lists[term] = np.split(docs[order], starts[1:]), np.maximum.reduceat(own[order], starts, axis=0)
         return self._lists[term]
 
+    def able(self, term: int, columns: np.ndarray, weights: np.ndarray, least: int) -> np.ndarray:
+        """Documents of a term's list, without the blocks in which none can score ``least``.
+
+        A list no longer than a block is scored whole; that takes less than its highest impacts would.
+        """
+        if self.lengths[term] <= BLOCK:
+            return np.flatnonzero(self.impacts[:, term])
+        blocks, summaries = self.blocks(term)
+        possible = summaries[:, columns].astype(np.int64) @ weights >= least
+        return np.concatenate([docs for docs, reach in zip(blocks, possible) if reach] or [np.zeros(0, int)])
+
     def search(self, columns: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Documents that score ``least`` or more, with their scores.
 
@@ -72,12 +81,10 @@ class PostingLists:
         for place, most in zip(order, left):
             if most < least:
                 return
-            blocks, summaries = self.blocks(int(columns[place]))
-            possible = summaries[:, columns].astype(np.int64) @ weights >= least
-            if not possible.any():
-                continue
-            docs = np.concatenate([docs for docs, able in zip(blocks, possible) if able])
+            docs = self.able(int(columns[place]), columns, weights, least)
             docs = docs[~seen[docs]]
+            if not len(docs):
+                continue
             seen[docs] = True
             scores = self.impacts[np.ix_(docs, columns)].astype(np.int64) @ weights
             good = scores >= least
