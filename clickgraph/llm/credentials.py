@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickgraph.llm.frames import let, running_sums, stored, whole_text
+from clickgraph.llm.frames import let, running_sums, whole_text
+from clickgraph.sources.tables import stored
 
 #: Kind, pattern, the group whose length counts, and its least length.
 SHAPES = [
@@ -46,6 +47,17 @@ ENCODINGS = {
     ),
 }
 
+#: Pairs of letters that are common in English, French, German and Spanish words.
+COMMON_PAIRS = """
+ab ac ad ag ai al am an ap ar as at au ay ba be bi bl bo br ca ce ch ci ck cl co cr ct da de di do du
+ea ec ed ee ei el em en er es et eu ex fe fi fo fr ga ge gh gi go gr ha he hi ho ht ia ic id ie if ig il im in io ir is it iv
+ke ki la ld le li ll lo ls lt ly ma me mi mm mo mp mu na nc nd ne ng ni no ns nt nu oc od of og ol om on oo op or os ot ou ov ow
+pa pe ph pl po pr qu ra rc rd re ri rm ro rr rs rt ru ry sa sc se sh si so sp ss st su ta te th ti to tr ts tt tu ty
+ub uc ue ul um un up ur us ut va ve vi wa we wi wo
+""".split()
+#: Share of such pairs among the pairs of letters in ordinary names and compounds, on the low side.
+ORDINARY_SHARE = 0.75
+
 
 def find_all(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost matches that don't overlap: array of start, end and value.
@@ -118,8 +130,20 @@ def nonrandom_chance(token: Column, alphabet: str) -> Column:
     return F.least(F.lit(1.0), 3 * F.least(_upper_tail(uneven), 2 * _upper_tail(runs), 2 * _upper_tail(serial)))
 
 
+def ordinary_chance(token: Column) -> Column:
+    """How probable it is that an ordinary name has as few common pairs of letters as this one.
+
+    Names in code, file paths and compounds are made of words, however they are joined.
+    Where an upper-case letter follows a lower-case one or a digit, a new word may begin, and the pair doesn't count.
+    """
+    pairs = F.regexp_count(token, F.lit("(?=[A-Za-z][a-z]|[A-Z][A-Z])")).cast("double")
+    common = F.regexp_count(token, F.lit(f"(?=(?i:{'|'.join(COMMON_PAIRS)}))(?=[A-Za-z][a-z]|[A-Z][A-Z])"))
+    missing = pairs * ORDINARY_SHARE - common
+    return F.when(pairs == 0, F.lit(0.0)).otherwise(_upper_tail(missing / F.sqrt(pairs * (ORDINARY_SHARE * (1 - ORDINARY_SHARE)))))
+
+
 def _tested(text: Column) -> Column:
-    """Long tokens in an inferred encoding, with the chance of :func:`nonrandom_chance`."""
+    """Long tokens in an inferred encoding, with their chances of being regular and of being ordinary."""
 
     def test(token: Column) -> Column:
         chance = F.lit(None).cast("double")
@@ -135,21 +159,23 @@ def _tested(text: Column) -> Column:
             # Length class: 20-31 characters, 32-63, 64-127 and so on.
             F.floor(F.log2((x["end"] - x["start"]).cast("double"))).cast("int").alias("size"),
             test(x["value"]).alias("chance"),
+            # Words can't be written in hexadecimal digits.
+            F.when(x["value"].rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.lit(0.0)).otherwise(ordinary_chance(x["value"])).alias("ordinary"),
         ),
     )
     return F.filter(tokens, lambda x: x["chance"].isNotNull())
 
 
-def _cuts(tested: DataFrame, rate: float) -> DataFrame:
-    """For each length class, the largest chance at which a token counts as regular.
+def _cuts(tested: DataFrame, chance: str, rate: float) -> dict[int, float]:
+    """For each length class, the largest ``chance`` that still counts as a discovery.
 
     The step-up rule of Benjamini and Hochberg within each class: at most
-    ``rate`` of the tokens set aside as regular are random after all. Chances
+    ``rate`` of the tokens up to that chance are there by chance. Chances
     are first counted in bins, so the rule runs on a few rows.
     """
     bins = (
         tested.select(F.explode("tested").alias("t"))
-        .groupBy(F.col("t.size").alias("size"), F.ceil(F.log2("t.chance") * 8).alias("bin"))
+        .groupBy(F.col("t.size").alias("size"), F.ceil(F.log2(F.greatest(f"t.{chance}", F.lit(1e-12))) * 8).alias("bin"))
         .count()
     )
     by_size = Window.partitionBy("size")
@@ -159,7 +185,17 @@ def _cuts(tested: DataFrame, rate: float) -> DataFrame:
         F.sum("count").over(by_size.orderBy("bin")).alias("rank"),
         F.sum("count").over(by_size).alias("total"),
     )
-    return ranked.where(F.col("chance") * F.col("total") <= rate * F.col("rank")).groupBy("size").agg(F.max("chance").alias("cut"))
+    cuts = ranked.where(F.col("chance") * F.col("total") <= rate * F.col("rank")).groupBy("size").agg(F.max("chance").alias("cut"))
+    # One row for each length class.
+    return {row["size"]: row["cut"] for row in cuts.collect()}
+
+
+def _cut(cuts: dict[int, float], size: Column) -> Column:
+    """The cut of a length class; 0 for one without discoveries."""
+    limit = F.lit(0.0)
+    for known, value in cuts.items():
+        limit = F.when(size == known, F.lit(value)).otherwise(limit)
+    return limit
 
 
 def find_secrets(docs: DataFrame, keep: list[str], text: str = "text", rate: float = 0.05) -> DataFrame:
@@ -180,12 +216,10 @@ def find_secrets(docs: DataFrame, keep: list[str], text: str = "text", rate: flo
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"), F.concat(*shapes).alias("known"), _tested(body).alias("tested")
     )
     found = stored(found, "secrets")
-    cuts = {row["size"]: row["cut"] for row in _cuts(found, rate).collect()}
-    def over_cut(x: Column) -> Column:
-        limit = F.lit(0.0)
-        for size, value in cuts.items():
-            limit = F.when(x["size"] == size, F.lit(value)).otherwise(limit)
-        return x["chance"] > limit
-
-    random = F.transform(F.filter("tested", over_cut), lambda x: _span(x, len(SHAPES), "random"))
+    regular, strange = _cuts(found, "chance", rate), _cuts(found, "ordinary", rate)
+
+    def suspicious(x: Column) -> Column:
+        return (x["chance"] > _cut(regular, x["size"])) & (x["ordinary"] <= _cut(strange, x["size"]))
+
+    random = F.transform(F.filter("tested", suspicious), lambda x: _span(x, len(SHAPES), "random"))
     return found.select("kept.*", F.array_sort(F.concat("known", random)).alias("secrets"))

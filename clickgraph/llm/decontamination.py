@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgraph.llm.frames import share_package, stored, whole_text
+from clickgraph.llm.frames import share_package, whole_text
 from clickgraph.llm.shingles import ngram_hashes
+from clickgraph.sources.tables import stored
 
 #: Shorter items can't be told from ordinary phrases.
 LEAST_WORDS = 5
@@ -175,4 +176,4 @@ def drop_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.6) -> Dat
     them all.
     """
     leaked = stored(find_leaks(docs, items, min_score).select(F.col("doc_id").alias("leaked")).distinct(), "leaks")
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked"]), "left_anti")

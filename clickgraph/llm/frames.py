@@ -10,7 +10,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgraph.session import fresh_path
 
 #: The six ASCII white-space characters that separate words.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -33,15 +32,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a frame to a new table in the shared folder and read it back.
-
-    Later steps then neither compute it again nor depend on the executors that
-    made it, and joins with it can be split where a key is frequent.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that the frame doesn't have yet."""
+    while name.lower() in (column.lower() for column in df.columns):
+        name += "_"
+    return name
 
 
 def share_package(spark: SparkSession) -> None:

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgraph.llm.frames import share_package, stored
+from clickgraph.llm.frames import share_package
 from clickgraph.llm.vectors import matrix, padded, usable
 from clickgraph.operators.topk import top_k_per_key
+from clickgraph.sources.tables import stored
 
 #: Anchors and rows that one task compares at once.
 ANCHOR_BLOCK = 1024

@@ -11,10 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgraph.llm.frames import ascii_lower, stored
+from clickgraph.llm.frames import ascii_lower
+from clickgraph.sources.tables import stored
 
 #: The host of an absolute link in a page.
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
+#: Second labels below which countries register names, as in ``co.uk``.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "ne", "net", "nom", "or", "org")
+#: Domains whose hosts belong to different people.
+SHARED = ("appspot.com", "blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "netlify.app", "pages.dev", "tumblr.com", "vercel.app", "wordpress.com")
+#: The longest name that a host can have.
+LONGEST_NAME = 253
 #: Share of its rank that a host passes on.
 DAMPING = 0.85
 #: Share of all rank that may be missing when the ranks count as settled.
@@ -41,22 +48,35 @@ def _matching(rules: dict[str, str], host: Column, path: Column) -> Column:
     return found
 
 
+def family_links(hosts: DataFrame) -> DataFrame:
+    """Every host with its parent domain, up to the name that was registered: child, parent.
+
+    That name has two labels, or three below a country's second level or a domain
+    that many people share. IP addresses and names longer than a host can have get no parent.
+    """
+    # a.b.example.org stands below b.example.org, and that below example.org.
+    labels = F.split("host", r"\.")
+    size = F.size(labels)
+    last = lambda n: F.array_join(F.slice(labels, size - n + 1, F.lit(n)), ".")
+    country = (F.length(F.get(labels, size - 1)) == 2) & F.get(labels, size - 2).isin(*SECOND_LEVEL)
+    registered = F.when(country | last(2).isin(*SHARED), 3).otherwise(2)
+    named = hosts.where((F.length("host") <= LONGEST_NAME) & ~F.col("host").rlike(r"^[0-9.]+(:[0-9]*)?$|^\[") & (size > 2))
+    named = named.where(size > registered)
+    chain = F.transform(F.sequence(F.lit(1), size - registered), lambda i: F.struct(*[F.array_join(F.slice(labels, i + n, size), ".").alias(name) for n, name in enumerate(("child", "parent"))]))
+    return named.select(F.inline(chain)).distinct()
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """Weighted links between hosts: source, target, weight.
 
     They are the absolute links in ``html`` to other hosts, one for each page
     and target. A host and its parent domain, run by the same people, are
-    linked both ways, up to the registered name of two labels.
+    linked both ways.
     """
     linked = pages.select("host", F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))).alias("target"))
     links = linked.select(F.col("host").alias("source"), ascii_lower(F.col("target")).alias("target"))
-    hosts = pages.select("host").union(links.select("target")).distinct()
-    # a.b.example.org stands below b.example.org and example.org.
-    labels = F.split("host", r"\.")
-    chain = F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = hosts.where(F.size(labels) > 2).select(F.explode(F.arrays_zip(chain.alias("a"), F.slice(chain, 2, 1000).alias("b"))).alias("x"))
-    family = steps.select("x.a", "x.b").where("b IS NOT NULL").distinct()
-    both = family.union(family.select("b", "a")).toDF("source", "target")
+    family = family_links(pages.select("host").union(links.select("target")).distinct())
+    both = family.union(family.select("parent", "child")).toDF("source", "target")
     return links.union(both).where("source != target AND source != '' AND target != ''").groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 

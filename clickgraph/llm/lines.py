@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgraph.llm.frames import BLANKS, ascii_lower, stored, whole_text
+from clickgraph.llm.frames import BLANKS, ascii_lower, free_name, whole_text
+from clickgraph.sources.tables import stored
 
 
 def line_key(line: Column) -> Column:
@@ -33,6 +34,7 @@ def drop_shared_lines(
     shuffle, so a line found everywhere stays cheap. The frequent hashes are
     stored too, which lets the join that follows split a frequent one.
     """
+    dropped_at, all_lines = free_name(docs, "line_dedup_at"), free_name(docs, "line_dedup_lines")
     body = whole_text(text)
     lines = F.split(body, "\n", -1)
     docs = docs.withColumn("line_dedup", F.struct(F.coalesce(F.col(doc_id), F.lit(-(2**63))).alias("id"), F.xxhash64(body).alias("h")))
@@ -61,23 +63,23 @@ def drop_shared_lines(
         .join(frequent, ["a", "b"])
         .where(F.col("line_dedup.id") != F.col("keeper"))
         .groupBy("line_dedup")
-        .agg(F.array_sort(F.collect_set("at")).alias("line_dedup_at"))
+        .agg(F.array_sort(F.collect_set("at")).alias(dropped_at))
     )
     joined = docs.join(dropped, "line_dedup", "left")
-    gone = F.coalesce(F.col("line_dedup_at"), F.array().cast("array<int>"))
+    gone = F.coalesce(F.col(dropped_at), F.array().cast("array<int>"))
     # What stays: the stretches of lines between one dropped line and the next.
     stretches = F.transform(
         F.concat(gone, F.array(F.size(lines))),
         lambda end, i: F.struct(F.when(i == 0, F.lit(0)).otherwise(F.get(gone, i - 1) + 1).alias("from"), end.alias("to")),
     )
-    kept = F.flatten(F.transform(stretches, lambda s: F.slice(F.col("line_dedup_lines"), s["from"] + 1, s["to"] - s["from"])))
+    kept = F.flatten(F.transform(stretches, lambda s: F.slice(F.col(all_lines), s["from"] + 1, s["to"] - s["from"])))
     named = [c for c in docs.columns if c not in (text, "line_dedup")]
     return (
-        joined.withColumn("line_dedup_lines", lines)
+        joined.withColumn(all_lines, lines)
         .withColumn(text, F.when(F.size(gone) == 0, body).otherwise(F.array_join(kept, "\n")))
         .withColumn(
             "line_dedup",
-            F.struct(F.size("line_dedup_lines").cast("long").alias("n_lines"), F.size(gone).cast("long").alias("n_dropped")),
+            F.struct(F.size(all_lines).cast("long").alias("n_lines"), F.size(gone).cast("long").alias("n_dropped")),
         )
         .select(*[F.col(f"`{c}`") for c in docs.columns if c in named or c == text], "line_dedup")
     )

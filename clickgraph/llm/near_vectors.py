@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgraph.llm.components import connected_components
-from clickgraph.llm.frames import share_package, stored
+from clickgraph.llm.frames import share_package
 from clickgraph.llm.vectors import matrix, padded, usable
+from clickgraph.sources.tables import stored
 
 #: Reference points that describe a vector. Those that share two are compared.
 NEAREST = 8

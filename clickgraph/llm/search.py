@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgraph.llm.frames import share_package, stored
+from clickgraph.llm.frames import share_package
 from clickgraph.operators.topk import top_k_per_key
+from clickgraph.sources.tables import stored
 
 #: Every byte as it stands in a term: A-Z in lower case, other ASCII signs as a blank.
 _IN_TERM = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()

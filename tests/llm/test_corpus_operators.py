@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -90,6 +91,32 @@ def test_random_keys_in_every_encoding(spark):
     }
 
 
+def test_ordinary_names_are_no_secrets(spark):
+    names = ["getUserAccountById2Name", "windows2000professional", "sha256WithRSAEncryption", "articles/2024/About/Us", "iso8859characterencoding"]
+    names += ["mountain2valleyrailway", "HTTPServerErrorHandler2", "com/example/app/MainActivity7", "section-3-introduction-overview"]
+    # Invented keys, drawn for the test.
+    chosen = random.Random(12)
+    keys = ["".join(chosen.choices(alphabet, k=31)) for _, alphabet in credentials.ENCODINGS.values()]
+    rows = credentials.find_secrets(documents(spark, names * 30 + keys), ["doc_id"]).collect()
+    assert {r.doc_id for r in rows if r.secrets} == set(range(30 * len(names), 30 * len(names) + len(keys)))
+
+
+def test_known_shapes_match_a_plain_scan(spark):
+    # Invented credentials and near misses.
+    parts = ["password", "PassWd", "api_key", "apikey", "token", '"', "'", " ", ":", "=", "AKIA", "AKIAABCDEFGHIJKL", "0123456789abcdef" * 2, "abc12345", "short", "é😀", "\n", "A" * 9, "f" * 31, "secret="]
+    chosen = random.Random(2)
+    texts = ["".join(chosen.choices(parts, k=chosen.randint(1, 25))) for _ in range(300)]
+    assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    want = {}
+    for i, text in enumerate(texts):
+        spans = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[2]) >= 8]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        want[i] = sorted(spans)
+    rows = credentials.find_secrets(documents(spark, texts), ["doc_id"]).collect()
+    assert {r.doc_id: [(x.start, x["rank"], x.end) for x in r.secrets if x.kind != "random"] for r in rows} == want
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = prose(3, 200).split()
     texts = [*ODD[:7], "two words", "TWO words"]
@@ -110,6 +137,58 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [rows[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_near_duplicates_in_one_large_group(spark, monkeypatch):
+    # A chain of ever more changed texts: all share buckets, some link, and blocks hold a few texts each.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
+    base, texts = prose(8, 120).split(), []
+    for i in range(150):
+        changed, chosen = list(base), random.Random(i)
+        for at in chosen.sample(range(120), chosen.choice([1, 2, 3, 4, 6])):
+            changed[at] = f"new{chosen.randint(0, 2)}"
+        texts.append(" ".join(changed))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    rows = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts), 85).collect()}
+    assert [rows[i] for i in range(len(texts))] == group and len(set(group)) > 5
+
+
+def test_pipeline_stages_on_odd_rows(spark):
+    text = prose(9, 80)
+    columns = "doc_id long, text string, n_chars long, copy string, leaked string, line_dedup_at int, id long, ledger_ int"
+    rows = [(1, text), (1, text), (2, text + " end"), (3, prose(10, 80)), (3, prose(11, 80)), (None, prose(12, 70)), (None, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, 0, "x", "y", 1, 2, 3) for i, t in rows], columns)
+    assert corpus_pipeline.keep_good(spark, docs, "").columns == docs.columns == corpus_pipeline.drop_lines(spark, docs, "").columns
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
+        [(False, 1, text), (False, 3, min(rows[3][1], rows[4][1])), (True, 0, rows[5][1]), (True, 0, ""), (False, 4, "")]
+    )
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    clean = decontamination.drop_leaks(docs, items)
+    assert clean.columns == docs.columns and clean.where("doc_id < 3").count() == 0
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_lines, corpus_pipeline.drop_near_duplicates):
+        assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_shared_lines_match_plain_python(spark):
+    chosen = random.Random(6)
+    known = ["A line that many documents have", "  a LINE that many documents have\t", "another quite long line here", "short", "", "Ünïcode line of some length é", "ÜNÏCODE line of some length é"]
+    texts = ["\n".join(chosen.choices(known, k=chosen.randint(1, 6))) for _ in range(60)]
+    key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
+    holders = defaultdict(set)
+    for i, text in enumerate(texts):
+        for line in text.split("\n"):
+            holders[key(line)].add(i)
+    keep = lambda i, line: len(key(line)) < 20 or len(holders[key(line)]) < 3 or i == max(holders[key(line)])
+    want = {i: "\n".join(line for line in text.split("\n") if keep(i, line)) for i, text in enumerate(texts)}
+    assert {r.doc_id: r.text for r in lines.drop_shared_lines(documents(spark, texts)).collect()} == want
+
+
 def test_leaks_of_exact_and_edited_items(spark):
     item = prose(4, 40).split()
     edited = [*item[:9], "new", *item[10:25], "more", *item[25:]]
@@ -221,6 +300,27 @@ def test_distrust_reaches_hosts_many_links_away(spark):
     assert rows == {i: ("block", pytest.approx(0.15 * 0.85**i)) for i in range(16)}
 
 
+def test_only_hosts_of_one_owner_are_linked(spark):
+    names = ["a.spam.co.uk", "honest.co.uk", "10.0.3.4", "99.9.3.4:80", "www.a.example.org", "me.github.io", "x.me.github.io", "org", "", "a" + ".b" * 200, "[::1]"]
+    found = hosts.family_links(spark.createDataFrame([(n,) for n in names], "host string")).collect()
+    assert {tuple(r) for r in found} == {("a.spam.co.uk", "spam.co.uk"), ("www.a.example.org", "a.example.org"), ("a.example.org", "example.org"), ("x.me.github.io", "me.github.io")}
+
+
+def test_ranks_of_hosts_match_plain_python(spark):
+    chosen = random.Random(5)
+    edges = {(f"h{chosen.randrange(9)}", f"h{chosen.randrange(9)}"): chosen.randint(1, 4) for _ in range(25)}
+    table = spark.createDataFrame([("trust", a, b, n) for (a, b), n in edges.items()], "kind string, source string, target string, weight long")
+    seeds = spark.createDataFrame([("trust", "h1", 1.0), ("trust", "h2", 0.5)], "kind string, host string, rank double")
+    ranks = {f"h{i}": 0.0 for i in range(9)}
+    for _ in range(200):
+        new = {h: 0.15 * {"h1": 1.0, "h2": 0.5}.get(h, 0) for h in ranks}
+        for (a, b), n in edges.items():
+            new[b] += 0.85 * ranks[a] * n / sum(m for (x, _), m in edges.items() if x == a)
+        ranks = new
+    got = {r.host: r["rank"] for r in hosts.propagate(table, seeds).collect()}
+    assert all(got.get(h, 0) == pytest.approx(rank, abs=1e-5) for h, rank in ranks.items())
+
+
 def test_results_on_empty_tables(spark):
     none = documents(spark, [])
     assert quality.judge(none).count() == licenses.scan_licenses(none).count() == 0
