@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +46,83 @@ def referrer_reach(clicks: DataFrame, error: float = 0.01) -> DataFrame:
     return exact.union(estimate).groupBy(*key).agg(F.max("pages").alias("pages"), F.max("approx_pages").alias("approx_pages"))
 
 
+def reach_sketches(clicks: DataFrame, precision: int = 12) -> DataFrame:
+    """The distinct pages each referrer sends clicks to per UTC hour, as sketches: source, hour, pages.
+
+    A sketch has a fixed size, 2 to the power of ``precision`` small cells, however many
+    pages it saw. So hours can be stored once and merged for any range of time.
+    A missing referrer is one of its own; a missing page is not counted.
+    """
+    hour = F.date_trunc("hour", "timestamp").alias("hour")
+    return clicks.groupBy(F.col("prev_title").alias("source"), hour).agg(F.hll_sketch_agg("curr_title", precision).alias("pages"))
+
+
+def trailing_reach(sketches: DataFrame, days: int = 7) -> DataFrame:
+    """Distinct pages each referrer reached in the last ``days`` days, up to each day with clicks.
+
+    ``sketches`` come from :func:`reach_sketches`. They are merged per day first, so at
+    most ``days`` of them meet for each row: source, date, approx_pages.
+    """
+    daily = sketches.groupBy("source", F.to_date("hour").alias("day")).agg(F.hll_union_agg("pages").alias("pages"))
+    daily = stored(daily, "daily-reach")
+    # Each day's sketch counts for that day and the following ones.
+    counted = F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("date")
+    spread = daily.select("source", counted, "pages", "day").groupBy("source", "date")
+    merged = spread.agg(F.hll_union_agg("pages").alias("pages"), F.max("day").alias("_last")).where("date = _last")
+    return merged.select("source", "date", F.hll_sketch_estimate("pages").alias("approx_pages"))
+
+
+def page_forecast(clicks: DataFrame, cutoff: dt.datetime, hours: int = 12) -> DataFrame:
+    """Clicks expected on each page in each of the ``hours`` hours from ``cutoff`` (UTC) on.
+
+    A page is expected to keep its share of the site's clicks, in which a day counts
+    half as much as the next one, and the site to be as busy as at the same time a day
+    before. One page's clicks in one hour are mostly chance, so they aren't used alone.
+    Only clicks before ``cutoff`` count; those without a page are left out.
+    """
+    start = F.lit(cutoff.replace(tzinfo=dt.timezone.utc).timestamp()).cast("long")
+    # Whole hours before the cutoff, from 0.
+    age = F.floor((start - F.unix_timestamp("timestamp") - 1) / HOUR_SECONDS).alias("age")
+    known = clicks.where(F.col("curr_title").isNotNull() & (F.unix_timestamp("timestamp") < start))
+    counts = stored(known.groupBy(F.col("curr_title").alias("topic"), age).agg(F.count("*").alias("n")), "hourly-clicks")
+    weighted = F.sum(F.col("n") * F.pow(F.lit(0.5), F.floor(F.col("age") / 24)))
+    # One row per hour: small, whatever the traffic.
+    site = counts.groupBy("age").agg(F.sum("n").alias("busy"), weighted.alias("part"))
+    site = site.select("age", "busy", F.sum("part").over(Window.partitionBy()).alias("all"))
+    pages = counts.groupBy("topic").agg(weighted.alias("own"))
+    ahead = pages.select("topic", "own", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("ahead"))
+    # An hour ahead resembles the hour a whole number of days before it, the latest that is known.
+    like = (F.ceil((F.col("ahead") + 1) / 24) * 24 - 1 - F.col("ahead")).alias("age")
+    found = ahead.select("topic", "own", "ahead", like).join(F.broadcast(site), "age", "left")
+    expected = F.coalesce(F.col("own") * F.col("busy") / F.col("all"), F.lit(0.0))
+    return found.select("topic", F.timestamp_seconds(start + F.col("ahead") * HOUR_SECONDS).alias("hour"), expected.alias("expected"))
+
+
+def reader_origins(edges: DataFrame, referrers: DataFrame, steps: int = 10) -> DataFrame:
+    """The share of each page's readers that each outside referrer first brought to the site.
+
+    Readers are followed back over up to ``steps`` clicks, in proportion to the clicks on
+    each link; those who came from elsewhere or by longer ways are of unknown origin. There is
+    a row for every page and referrer, also where the share is 0.
+    """
+    outside = stored(referrers.select("source").distinct(), "outside-referrers")
+    edges = stored(edges.select("prev_title", F.col("curr_title").alias("topic"), "n"), "links")
+    arrivals = stored(edges.groupBy("topic").agg(F.sum("n").alias("_all")), "arrivals")
+    inside = edges.join(outside, edges["topic"] == outside["source"], "left_anti")
+    links = stored(inside.join(arrivals, "topic").select("prev_title", "topic", (F.col("n") / F.col("_all")).alias("weight")), "link-shares")
+    from_outside = links["prev_title"] == outside["source"]
+    direct = links.join(outside, from_outside).select("topic", "source", F.col("weight").alias("share"))
+    direct = shares = stored(direct, "direct-origins")
+    between = stored(links.join(outside, from_outside, "left_anti"), "inner-links")
+    for _ in range(steps - 1):
+        before = shares.select(F.col("topic").alias("prev_title"), "source", "share")
+        passed = between.join(before, "prev_title").select("topic", "source", F.col("weight") * F.col("share"))
+        shares = stored(direct.union(passed).groupBy("topic", "source").agg(F.sum("share").alias("share")), "origins")
+    # The report has a row for each page and each of the few listed referrers.
+    every = links.select("topic").distinct().crossJoin(outside)
+    return every.join(shares, ["topic", "source"], "left").fillna(0.0, "share")
+
+
 def trending_pages(clicks: DataFrame, k: int = 10) -> DataFrame:
     """For each hour, the k pages furthest above their hourly average of the 24 hours before."""
     hourly = clicks.where("curr_title IS NOT NULL").groupBy(F.col("curr_title").alias("topic"), F.date_trunc("hour", "timestamp").alias("hour"))
@@ -109,6 +188,9 @@ def page_depth(edges: DataFrame, referrers: DataFrame) -> DataFrame:
         reached = edges.join(newest, edges["prev_title"] == newest["topic"], "left_semi").select(F.col("curr_title").alias("topic")).distinct()
         newest = stored(reached.join(found, "topic", "left_anti").withColumn("depth", F.lit(depth)), "depths")
         found = found.union(newest)
+        if depth % 8 == 0:
+            # One table again, so that long chains of pages don't reread ever more of them.
+            found = stored(found, "depths")
     titles = edges.select(F.col("prev_title").alias("topic")).union(edges.select("curr_title")).distinct()
     return titles.join(outside, "topic", "left_anti").join(found, "topic", "left").select("topic", "depth")
 

@@ -120,13 +120,12 @@ def approx_top_pairs(clicks: DataFrame, k: int = 10, eps: float = 1e-4) -> DataF
 
 def hourly_referrer_share(clicks: DataFrame) -> DataFrame:
     """Per hour of click time (UTC) and referrer: clicks and their share of the
-    hour's clicks. Hour totals are aggregated and joined back, not windowed,
-    so a busy hour is not gathered into one task."""
-    hour = F.date_trunc("hour", F.col("timestamp"))
-    per_source = clicks.groupBy(hour.alias("hour"), F.col("prev_title").alias("source")).agg(
-        F.count(F.lit(1)).alias("clicks")
-    )
-    totals = clicks.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("_total"))
+    hour's clicks. Hour totals are summed from the stored counts and joined back, not
+    windowed, so a busy hour is not gathered into one task."""
+    hour = F.date_trunc("hour", F.col("timestamp")).alias("hour")
+    per_source = clicks.groupBy(hour, F.col("prev_title").alias("source")).agg(F.count("*").alias("clicks"))
+    per_source = stored(per_source, "hourly-clicks")
+    totals = per_source.groupBy("hour").agg(F.sum("clicks").alias("_total"))
     return per_source.join(totals, "hour").select(
         "hour", "source", "clicks", (F.col("clicks") / F.col("_total")).alias("share")
     )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickgraph.operators import circles, insights
+from clickgraph.operators.traffic import click_edges
 from clickgraph.plans.common import CLICKS_SQL, DUMP_EDGES_SQL, clicks, dump_edges
 from clickgraph.plans.jobs import rank_history
-from clickgraph.sources.tables import read_table
+from clickgraph.sources.tables import read_table, stored
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +58,37 @@ def page_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     return circles.page_circles(dump_edges(spark, data_dir))
 
 
+def weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct pages each referrer reached in the seven days up to each day, from stored hourly sketches."""
+    sketches = stored(insights.reach_sketches(clicks(spark, data_dir)), "hourly-reach")
+    return insights.trailing_reach(sketches, days=7)
+
+
+def page_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2017, 2, 8)) -> DataFrame:
+    """Each page's expected clicks in the twelve hours from the cutoff on, to prepare servers and caches."""
+    return insights.page_forecast(clicks(spark, data_dir), cutoff, hours=12)
+
+
+def reader_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside referrers that first brought each page's readers to the site, over ten clicks."""
+    return insights.reader_origins(click_edges(clicks(spark, data_dir)), read_table(spark, data_dir, "referrers"), steps=10)
+
+
+READER_ORIGINS_SQL = CLICKS_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + """
+, links AS (
+  SELECT prev_title, curr_title AS topic, count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY curr_title) AS weight
+  FROM clicks WHERE prev_title IS NOT NULL AND curr_title IS NOT NULL GROUP BY 1, 2
+), inside AS (SELECT * FROM links WHERE topic NOT IN (SELECT source FROM referrers))
+, parts(i, topic, source, part) AS (
+  SELECT 1, topic, prev_title, weight FROM inside WHERE prev_title IN (SELECT source FROM referrers)
+  UNION ALL
+  SELECT i + 1, l.topic, p.source, sum(l.weight * p.part)
+  FROM parts p JOIN inside l ON l.prev_title = p.topic WHERE i < 10 GROUP BY i, l.topic, p.source
+), shares AS (SELECT topic, source, sum(part) AS share FROM parts GROUP BY 1, 2)
+SELECT topic, source, coalesce(share, 0) AS share
+FROM (SELECT DISTINCT topic FROM inside) CROSS JOIN (SELECT DISTINCT source FROM referrers) LEFT JOIN shares USING (topic, source)
+"""
+
 TRAFFIC_SHIFTS_SQL = CLICKS_SQL + """
 , hourly AS (SELECT prev_title AS source, date_trunc('hour', timestamp) AS hour, count(*) AS n FROM clicks GROUP BY ALL)
 , hours AS (SELECT hour, sum(sum(n)) OVER (ORDER BY hour) - sum(n) AS all_before FROM hourly GROUP BY hour)

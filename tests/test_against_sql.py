@@ -70,6 +70,7 @@ CASES = {
     "lookup_suggestions": (lookups.lookup_suggestions, lookups.LOOKUP_SUGGESTIONS_SQL),
     "traffic_bursts": (live.traffic_bursts, live.TRAFFIC_BURSTS_SQL),
     "traffic_shifts": (insights.traffic_shifts, insights.TRAFFIC_SHIFTS_SQL),
+    "reader_origins": (insights.reader_origins, insights.READER_ORIGINS_SQL),
     "page_circles": (insights.page_circles, insights.PAGE_CIRCLES_SQL),
 }
 

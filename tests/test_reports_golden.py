@@ -1,12 +1,16 @@
 """Dumps, suggestions, bursts, circles and ranks on rows written by hand, and against plain Python."""
 
 import datetime as dt
+import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickgraph.operators import circles, graph, insights, pagerank, serving, traffic
+from clickgraph.plans import insights as plans
+from clickgraph.plans.common import clicks
 from clickgraph.schemas import DUMP_SCHEMA
 from clickgraph.sources import dump
 from clickgraph.sources.tables import stream_messages
@@ -165,3 +169,47 @@ def test_shifts_try_every_hour(spark):
     one_source = spark.createDataFrame([("A", "x", "link", T0), ("A", "x", "link", later(hours=1))], CLICK)
     one_hour = spark.createDataFrame([("A", "x", "link", T0), ("B", "x", "link", T0)], CLICK)
     assert insights.traffic_shifts(one_source).count() == insights.traffic_shifts(one_hour).count() == 0
+
+
+def test_reach_over_days_counts_each_page_once(spark):
+    draw = random.Random(8)
+    rows = [(draw.choice(["A", "B", None]), draw.choice([None, *map(str, range(60))]), "link", later(hours=draw.choice([0, 1, 5, 30, 31, 200, 400]))) for _ in range(500)]
+    found = insights.trailing_reach(insights.reach_sketches(spark.createDataFrame(rows, CLICK)), days=7).collect()
+    days = {(source, time.date()) for source, _, _, time in rows}
+    # Sketches of few pages are exact.
+    want = {
+        (source, day, len({p for s, p, _, t in rows if s == source and p is not None and 0 <= (day - t.date()).days < 7})) for source, day in days
+    }
+    assert {tuple(r) for r in found} == want
+    assert insights.trailing_reach(insights.reach_sketches(spark.createDataFrame([], CLICK))).count() == 0
+
+
+def test_forecast_follows_the_shares_of_pages_and_the_hours_of_the_site(spark):
+    cutoff = dt.datetime(2017, 2, 8)
+    yesterday = lambda hour: cutoff - dt.timedelta(hours=24 - hour, seconds=-5)
+    rows = [("x", "A", "link", yesterday(0))] * 6 + [("x", "B", "link", yesterday(1))] * 2 + [("x", None, "link", yesterday(1))]
+    later_clicks = [("x", "C", "link", cutoff), ("x", "A", "link", cutoff + dt.timedelta(hours=1))]
+    found = insights.page_forecast(spark.createDataFrame(rows + later_clicks, CLICK), cutoff, hours=3).collect()
+    hour = lambda n: cutoff + dt.timedelta(hours=n)
+    assert {(r.topic, r.hour): r.expected for r in found} == {
+        ("A", hour(0)): 4.5, ("A", hour(1)): 1.5, ("A", hour(2)): 0, ("B", hour(0)): 1.5, ("B", hour(1)): 0.5, ("B", hour(2)): 0
+    }
+
+
+def test_forecast_beats_the_day_before(spark, data_root):
+    cutoff = dt.datetime(2017, 2, 8)
+    folder = os.path.join(data_root, "sf0.01")
+    counts = clicks(spark, folder).groupBy("curr_title", F.date_trunc("hour", "timestamp").alias("hour")).count().collect()
+    real = {(r.curr_title, r.hour): r["count"] for r in counts}
+    rows = plans.page_forecast(spark, folder, cutoff).collect()
+    error = sum((r.expected - real.get((r.topic, r.hour), 0)) ** 2 for r in rows)
+    naive = sum((real.get((r.topic, r.hour - dt.timedelta(days=1)), 0) - real.get((r.topic, r.hour), 0)) ** 2 for r in rows)
+    assert len(rows) == 12 * len({page for page, hour in real if page is not None and hour < cutoff})
+    assert error <= 0.7 * naive
+
+
+def test_origins_of_readers_by_hand(spark):
+    referrers = spark.createDataFrame([("g",), ("h",), ("h",)], "source string")
+    rows = [("g", "A", 3), ("B", "A", 1), ("A", "B", 1), ("h", "B", 1), ("A", "g", 5), ("g", "h", 1), ("lost", "C", 2), ("C", "C", 2)]
+    found = {(r.topic, r.source): r.share for r in insights.reader_origins(edges(spark, rows), referrers, steps=2).collect()}
+    assert found == {("A", "g"): 0.75, ("A", "h"): 0.125, ("B", "g"): 0.375, ("B", "h"): 0.5, ("C", "g"): 0, ("C", "h"): 0}
