@@ -8,7 +8,7 @@ is suspicious.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickgraph.llm.frames import ascii_lower
@@ -98,15 +98,21 @@ def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE)
         "host-links",
     )
     start = F.col("rank") * (1 - DAMPING)
+
+    def kept(ranks: DataFrame) -> tuple[DataFrame, float]:
+        """The stored ranks with what came fresh, summed while they are written."""
+        sums = Observation()
+        table = stored(ranks.observe(sums, F.sum("fresh").alias("fresh")), "host-ranks")
+        return table, sums.get["fresh"] or 0.0
+
     # ``fresh`` is the part of the rank that came with the last step.
-    ranks = stored(seeds.select("kind", "host", start.alias("rank"), start.alias("fresh")), "host-seeds")
-    total = fresh = ranks.agg(F.sum("fresh")).first()[0] or 0.0
+    ranks, total = kept(seeds.select("kind", "host", start.alias("rank"), start.alias("fresh")))
+    fresh = total
     while fresh * DAMPING > tolerance * total:
         share = F.col("fresh") * F.col("share") * DAMPING
         passed = ranks.where("fresh > 0").join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), share.alias("rank"), share.alias("fresh"))
-        kept = ranks.withColumn("fresh", F.lit(0.0))
-        ranks = stored(passed.union(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("fresh").alias("fresh")), "host-ranks")
-        fresh = ranks.agg(F.sum("fresh")).first()[0]
+        before = ranks.withColumn("fresh", F.lit(0.0))
+        ranks, fresh = kept(passed.union(before).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("fresh").alias("fresh")))
     return ranks.drop("fresh")
 
 
