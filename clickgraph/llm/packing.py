@@ -2,18 +2,21 @@
 
 Documents of one length are alike, so the packing is worked out on the counts
 of each length: at most ``capacity`` numbers, however large the corpus is. The
-plan says which sequence the n-th piece of a length goes to, and every piece
-finds its place by its rank among those of its length.
+plan says which sequence the n-th piece of a length goes to. Pieces are numbered
+by length where they are made, part by part, so each finds its place without
+meeting the others of its length.
 """
 
 from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,30 +24,31 @@ from clickgraph.llm.frames import share_package, whole_text
 from clickgraph.llm.tokens import encoder
 from clickgraph.sources.tables import stored
 
-#: Pieces of one length are ranked in so many groups, so that a frequent length is shared among tasks.
-GROUPS = 64
-
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode documents, end each with ``end_id`` and cut those over ``capacity``.
 
     One row a piece: doc_id, piece, start, length, ids_crc32 and ids (little-endian
-    unsigned 32-bit integers). A missing or empty text gives one piece holding the end id. Repeated rows give repeated pieces; other columns are left out.
+    unsigned 32-bit integers), with the part that made it and its number, from 0,
+    among that part's pieces of this length. A missing or empty text gives one piece holding the end id. Repeated rows give repeated pieces; other columns are left out.
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    columns = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
+    columns = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, part int, number long"
     names = [column.split()[0] for column in columns.split(", ")]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, made = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for first in range(0, len(batch), 500):
-                part, rows = batch.iloc[first : first + 500], []
-                for doc, encoded in zip(part["doc"].astype(object), encoder(tokenizer)(part["text"]), strict=True):
+                some, rows = batch.iloc[first : first + 500], []
+                for doc, encoded in zip(some["doc"].astype(object), encoder(tokenizer)(some["text"]), strict=True):
                     ids = encoded + end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         cut_ids = ids[at : at + 4 * capacity]
-                        rows.append((None if pd.isna(doc) else int(doc), piece, at // 4, len(cut_ids) // 4, zlib.crc32(cut_ids), cut_ids))
+                        length = len(cut_ids) // 4
+                        rows.append((None if pd.isna(doc) else int(doc), piece, at // 4, length, zlib.crc32(cut_ids), cut_ids, part, made[length]))
+                        made[length] += 1
                 yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     share_package(docs.sparkSession)
@@ -150,35 +154,35 @@ class Plan:
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, in few sequences of ``capacity`` tokens.
 
-    ``pieces`` needs doc_id, piece and length (1 to ``capacity``; others raise an
-    error) and is read twice, so it should be a stored table. Sequences are
-    filled without gaps from offset 0. Repeated rows get places of their own. An
-    empty table gives an empty result.
+    ``pieces`` are those of :func:`cut_pieces`, with a length of 1 to ``capacity``
+    (others raise an error). They are read twice, so they should be a stored table.
+    Sequences are filled without gaps from offset 0. Repeated rows get places of
+    their own. An empty table gives an empty result.
     """
-    grouped = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(GROUPS)).cast("int"))
-    sizes = np.zeros((capacity + 1, GROUPS), np.int64)
-    for length, group, n in grouped.groupBy("length", "pack_group").count().toLocalIterator():
+    counts = stored(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-counts")
+    # At most one row for each length.
+    totals = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("n").alias("n")).toLocalIterator()}
+    for length in totals:
         if length is None or not 0 < length <= capacity:
             raise ValueError(f"a piece has {length} tokens; 1 to {capacity} fit")
-        sizes[length, group] = n
-    plan = Plan({length: int(n) for length, n in enumerate(sizes.sum(1)) if n}, capacity)
-    ranks_before = sizes.cumsum(1) - sizes
+    plan = Plan(totals, capacity)
     # Placements by length and first rank, to be found by binary search.
     table = np.array(sorted(plan.placements), np.int64).reshape(-1, 5)
     starts = table[:, 0] * (1 << 48) + table[:, 1]
 
     @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, group: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        rank = ranks_before[length, group] + rank.to_numpy() - 1
-        at = table[np.searchsorted(starts, length.to_numpy() * (1 << 48) + rank, "right") - 1]
-        sequence, slot = np.divmod(rank - at[:, 1], at[:, 3])
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        at = table[np.searchsorted(starts, length.to_numpy() * (1 << 48) + rank.to_numpy(), "right") - 1]
+        sequence, slot = np.divmod(rank.to_numpy() - at[:, 1], at[:, 3])
         return pd.DataFrame({"sequence_id": at[:, 2] + sequence, "offset": at[:, 4] + slot * at[:, 0]})
 
-    ranked = grouped.withColumn(
-        "pack_rank", F.row_number().over(Window.partitionBy("length", "pack_group").orderBy("doc_id", "piece"))
-    )
-    placed = ranked.withColumn("pack_place", place("length", "pack_group", "pack_rank"))
-    return placed.select(*[F.col(f"`{c}`") for c in pieces.columns], "pack_place.sequence_id", "pack_place.offset")
+    # A row for each length of each part: Spark sends it to the pieces while it is small,
+    # and otherwise no key has more pieces than one part made.
+    earlier = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
+    before = stored(counts.select("length", "part", earlier.alias("before")), "pieces-before")
+    placed = pieces.join(before, ["length", "part"]).withColumn("place", place("length", F.col("before") + F.col("number")))
+    kept = [name for name in pieces.columns if name not in ("part", "number")]
+    return placed.select(*kept, "place.sequence_id", "place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
