@@ -7,8 +7,11 @@ its anchor, and only strings with one anchor have to be compared:
 * Neighbouring starts with one anchor are kept together as a *stretch*. Equal
   stretches are found by their digests, without moving any text.
 * Where stretches with one anchor differ, at the edges of copies, one text of
-  each is fetched. Their suffixes are sorted by the first ``length`` bytes; a
-  suffix with an equal one at a smaller position repeats an earlier string.
+  each is fetched. In the order of their suffixes, the nearest smaller positions
+  before and after each suffix give its longest previous factor: the most bytes
+  that also start at an earlier position. ``length`` or more of them are a repeat.
+* An anchor with very many different stretches would make one task long. Its
+  strings are counted by their digests instead, which spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from clickgraph.llm.shingles import mix
 from clickgraph.sources.tables import stored
 
 GRAM = 32
+#: Texts around one anchor that are sorted together, a few megabytes.
+SORTED_TOGETHER = 2000
 _CHUNK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _STRETCH = "doc long, digest long, low long, high long, anchor long, a long, b long"
@@ -81,8 +86,8 @@ def _digests(data: np.ndarray, seed: int, starts: np.ndarray, ends: np.ndarray)
     return mix((sums[ends - 7] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)).view(np.int64)
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Each position's place in the order of suffixes, cut after ``length`` bytes.
+def suffix_ranks(data: np.ndarray, length: int) -> list[tuple[int, np.ndarray]]:
+    """Each position's place in the order of suffixes, cut after 1, 8 and more bytes, at last ``length``.
 
     Equal numbers mean equal strings. The order by 8 bytes gives that by 24, as a
     string is three thirds, then that by 72 and so on; in data over two million
@@ -93,10 +98,12 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     key = np.zeros(len(data), np.uint64)
     for i in range(size):
         key = (key << np.uint64(8)) | padded[i : i + len(data)]
+    orders = [(1, data)]
     while True:
         ranks = np.unique(key, return_inverse=True)[1].astype(np.uint64)
+        orders.append((size, ranks))
         if size >= length:
-            return ranks
+            return orders
         longer = min(parts * size, length)
         key = ranks
         for part in range(1, parts):
@@ -107,27 +114,109 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
         size = longer
 
 
+def smaller_before(values: np.ndarray) -> np.ndarray:
+    """For each value, the index of the nearest smaller one before it, or -1."""
+    # Least values of pairs, of fours and so on: climb until one on the left is smaller, then go down to it.
+    least = [values]
+    while len(least[-1]) > 1:
+        even = np.append(least[-1], np.iinfo(values.dtype).max) if len(least[-1]) % 2 else least[-1]
+        least[-1] = even
+        least.append(even.reshape(-1, 2).min(1))
+    found = np.full(len(values), -1)
+    who = node = np.arange(len(values))
+    for level, lows in enumerate(least):
+        hit = (node % 2 == 1) & (lows[node - 1] < values[who])
+        at = node[hit] - 1
+        for below in reversed(least[:level]):
+            at = 2 * at + (below[2 * at + 1] < values[who[hit]])
+        found[who[hit]] = at
+        who, node = who[~hit], node[~hit] // 2
+    return found
+
+
+def _common(orders: list[tuple[int, np.ndarray]], a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+    """How many bytes the strings at ``a`` and ``b`` share from their start, up to ``length``."""
+    shared = np.zeros(len(a), np.int64)
+    for size, ranks in reversed(orders):
+        left = np.arange(len(a))
+        while len(left):
+            left = left[shared[left] + size <= length]
+            left = left[ranks[a[left] + shared[left]] == ranks[b[left] + shared[left]]]
+            shared[left] += size
+    return shared
+
+
+def previous_factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The longest previous factor of each start, up to ``length`` bytes, and where it stands.
+
+    ``starts`` ascend and have ``length`` bytes behind them. Of all earlier
+    starts, one of the two nearest in suffix order shares the most bytes. The
+    place is -1 where no earlier start shares any.
+    """
+    orders = suffix_ranks(data, length)
+    order = starts[np.argsort(orders[-1][1][starts], kind="stable")]
+    before = smaller_before(order)
+    after = len(order) - 1 - smaller_before(order[::-1])[::-1]
+    factors, places = np.zeros(len(data), np.int64), np.full(len(data), -1)
+    for near, some in ((before, before >= 0), (after, after < len(order))):
+        here, there = order[some], order[near[some]]
+        shared = _common(orders, here, there, length)
+        more = shared > factors[here]
+        factors[here[more]], places[here[more]] = shared[more], there[more]
+    return factors[starts], places[starts]
+
+
+def _whole_starts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts in a row, where each begins, and all starts with ``length`` bytes of their text behind them."""
+    sizes = np.array([len(text) for text in texts])
+    offsets = np.cumsum(sizes) - sizes
+    starts = np.concatenate([np.arange(a, a + n - length + 1) for a, n in zip(offsets, sizes, strict=True)])
+    return np.frombuffer(b"".join(texts), np.uint8), offsets, starts
+
+
 def _repeated_starts(texts: list[bytes], length: int) -> list[tuple[list[int], list[int]]]:
     """For each text, runs of starts whose string occurs again in any, and of those with an earlier one.
 
     Runs are flat lists of first start and end. Only strings wholly inside a
     text count.
     """
-    sizes = np.array([len(text) for text in texts])
-    offsets = np.cumsum(sizes) - sizes
-    ranks = suffix_ranks(np.frombuffer(b"".join(texts), np.uint8), length)
-    whole = np.concatenate([np.arange(a, a + n - length + 1) for a, n in zip(offsets, sizes, strict=True)])
-    # In suffix order, with equal strings by position, only the first of each has none before it.
-    order = whole[np.argsort(ranks[whole], kind="stable")]
-    same = ranks[order[1:]] == ranks[order[:-1]]
-    earlier, again = np.zeros(len(ranks) + 1, bool), np.zeros(len(ranks) + 1, bool)
-    earlier[order[1:][same]] = True
-    again[order[1:][same]] = again[order[:-1][same]] = True
+    data, offsets, starts = _whole_starts(texts, length)
+    factors, places = previous_factors(data, starts, length)
+    repeats = factors >= length
+    earlier, again = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+    earlier[starts[repeats]] = True
+    # Equal strings point from each to the one before, so every one of them is named.
+    again[starts[repeats]] = again[places[repeats]] = True
 
     def runs(marks: np.ndarray) -> list[int]:
         return np.flatnonzero(np.diff(np.concatenate([[False], marks, [False]]).astype(np.int8))).tolist()
 
-    return [tuple(runs(marks[a : a + n - length + 1]) for marks in (again, earlier)) for a, n in zip(offsets, sizes, strict=True)]
+    return [tuple(runs(marks[a : a + len(text) - length + 1]) for marks in (again, earlier)) for a, text in zip(offsets, texts, strict=True)]
+
+
+def _repeats_by_digest(texts: DataFrame, length: int) -> DataFrame:
+    """What :func:`_repeated_starts` finds, for texts whose anchors have too many of them to be sorted together."""
+
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A stretch has under twice the length.
+        some = max(1, _CHUNK // (2 * length))
+        for batch in batches:
+            for first in range(0, len(batch), some):
+                part = batch.iloc[first : first + some]
+                data, offsets, starts = _whole_starts([bytes(x) for x in part["text"]], length)
+                row = np.searchsorted(offsets, starts, "right") - 1
+                x, y = (_digests(data, seed, starts, starts + length) for seed in (1, 2))
+                yield part.drop(columns="text").iloc[row].assign(at=starts - offsets[row], x=x, y=y)
+
+    strings = stored(texts.mapInPandas(digests, "anchor long, a long, b long, doc long, digest long, low long, at long, x long, y long"), "strings")
+    # Most strings occur once; half of the digest is enough to leave them out.
+    several = stored(strings.groupBy("x").count().where("count > 1").select("x"), "shared-strings")
+    strings = stored(strings.join(several, "x"), "likely-repeats")
+    place = F.struct("doc", "digest", "low", "at")
+    groups = strings.groupBy("x", "y").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
+    flat = lambda starts: F.flatten(F.transform(F.sort_array(starts), lambda at: F.array(at, at + 1)))
+    found = strings.join(groups, ["x", "y"]).groupBy("anchor", "a", "b")
+    return found.agg(flat(F.collect_list("at")).alias("again"), flat(F.collect_list(F.when(place != F.col("first"), F.col("at")))).alias("earlier"))
 
 
 def drop_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -161,11 +250,15 @@ def drop_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, do
     kinds = stored(stretches.groupBy("anchor", "a", "b").agg(F.count("*").alias("n"), first), "stretch-kinds")
 
     # Anchors with several kinds of stretches: fetch one text of each kind.
-    several = stored(kinds.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
-    wanted = kinds.join(several, "anchor").select("anchor", "a", "b", "first.*")
-    by_doc = wanted.groupBy("doc", "digest").agg(F.collect_list(F.struct("anchor", "a", "b", "low", "high")).alias("parts"))
-    parts = docs.join(by_doc, ["doc", "digest"]).select("doc", "digest", F.encode("text", "UTF-8").alias("text"), F.explode("parts").alias("p"))
-    texts = parts.select("p.anchor", "p.a", "p.b", "doc", "digest", "p.low", F.substring("text", F.col("p.low") + 1, F.col("p.high") - F.col("p.low") + length).alias("text"))
+    several = stored(kinds.groupBy("anchor").count().where("count > 1"), "shared-anchors")
+
+    def fetch(anchors: DataFrame) -> DataFrame:
+        wanted = kinds.join(anchors.select("anchor"), "anchor").select("anchor", "a", "b", "first.*")
+        by_doc = wanted.groupBy("doc", "digest").agg(F.collect_list(F.struct("anchor", "a", "b", "low", "high")).alias("parts"))
+        parts = docs.join(by_doc, ["doc", "digest"]).select("doc", "digest", F.encode("text", "UTF-8").alias("text"), F.explode("parts").alias("p"))
+        text = F.substring("text", F.col("p.low") + 1, F.col("p.high") - F.col("p.low") + length).alias("text")
+        # Repeated rows give their texts more than once.
+        return parts.select("p.anchor", "p.a", "p.b", "doc", "digest", "p.low", text).dropDuplicates(["anchor", "a", "b"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = pd.DataFrame()
@@ -185,10 +278,11 @@ def drop_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, do
         runs = _repeated_starts([bytes(x) for x in rows["text"]], length)
         return rows[["anchor", "a", "b"]].assign(again=[x for x, _ in runs], earlier=[x for _, x in runs])
 
-    # Repeated rows give their texts more than once.
-    texts = texts.dropDuplicates(["anchor", "a", "b"])
-    ordered = texts.repartition("anchor").sortWithinPartitions("anchor", "doc", "digest", "low")
+    ordered = fetch(several.where(F.col("count") <= SORTED_TOGETHER)).repartition("anchor").sortWithinPartitions("anchor", "doc", "digest", "low")
     edges = ordered.mapInPandas(compare, "anchor long, a long, b long, again array<long>, earlier array<long>")
+    crowded = several.where(F.col("count") > SORTED_TOGETHER)
+    if crowded.head(1):
+        edges = edges.unionByName(_repeats_by_digest(fetch(crowded), length))
     edges = stored(edges.where("size(again) > 0"), "stretch-edges")
 
     kinds = kinds.join(edges, ["anchor", "a", "b"], "left").where("n > 1 OR again IS NOT NULL")

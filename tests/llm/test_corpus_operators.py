@@ -213,8 +213,23 @@ def test_edited_leaks_beside_an_exact_copy(spark):
     assert found == {doc: score for doc, score in enumerate(expected) if score >= 0.6} and len(found) > 55
 
 
+def test_previous_factors_match_a_scan_of_all():
+    chosen = random.Random(12)
+    for size, letters, length in [(300, "ab", 40), (400, "abcd", 9), (500, "a", 100), (200, "abcdefgh", 1), (700, "ab", 75)]:
+        text = "".join(chosen.choices(letters, k=size)).encode()
+        text += text[50:150]
+        starts = np.arange(len(text) - length + 1)
+        factors, places = repeats.previous_factors(np.frombuffer(text, np.uint8), starts, length)
+        for at in starts:
+            longest = max((n for n in range(length + 1) if n == 0 or 0 <= text.find(text[at : at + n]) < at), default=0)
+            assert factors[at] == longest
+            assert text[places[at] :][:longest] == text[at : at + longest] and places[at] < at if longest else places[at] == -1
+
+
+@pytest.mark.parametrize("together", [repeats.SORTED_TOGETHER, 1])
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_strings_match_a_scan_of_all(spark, keep_first):
+def test_repeated_strings_match_a_scan_of_all(spark, monkeypatch, keep_first, together):
+    monkeypatch.setattr(repeats, "SORTED_TOGETHER", together)
     shared = prose(6, 30)
     texts = [*ODD, shared + prose(7, 20), prose(8, 30) + shared + "é", "ab" * 100]
     data = [(t or "").encode() for t in texts]
