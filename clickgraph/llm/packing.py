@@ -91,10 +91,10 @@ class Plan:
 
         A pair that fills a sequence dominates every other set with that piece:
         whatever else would join it could take the partner's place elsewhere.
-        The same holds for the longest partner that fits if no two pieces fit
-        together, or if it is as long as any two that do. If nothing fits, the
-        piece stays alone. What is fixed shrinks the instance without making
-        the best packing worse.
+        The same holds for the longest partner that fits, if no three pieces fit
+        and no two that do are longer together. If nothing fits, the piece stays
+        alone. What is fixed shrinks the instance without making the best
+        packing worse.
         """
         for length in sorted(self._left, reverse=True):
             partner = self.capacity - length
@@ -103,18 +103,28 @@ class Plan:
         for length in sorted(self._left, reverse=True):
             while length in self._left:
                 rest = sorted(self._left)
-                room = self.capacity - length
-                # The shortest pieces to join, other than the piece itself.
-                others = [x for x in rest[:3] for _ in range(min(2, self._left[x] - (x == length)))]
-                if not others or others[0] > room:
-                    self._fix(length, None)
-                    continue
-                best = rest[bisect_left(rest, room + 1) - 1]
-                if best == length and self._left[length] == 1:
-                    best = rest[rest.index(length) - 1]
-                if len(others) > 1 and others[0] + others[1] <= room:
+                # The pieces that fit, other than the piece itself.
+                fits = [x for x in rest[: bisect_left(rest, self.capacity - length + 1)] if self._left[x] > (x == length)]
+                if fits and self._longest_others(fits, length) > fits[-1]:
                     break
-                self._fix(length, best)
+                self._fix(length, fits[-1] if fits else None)
+
+    def _longest_others(self, fits: list[int], length: int) -> int:
+        """The most tokens of two pieces that fit beside one of ``length``; the whole room if three fit."""
+        room = self.capacity - length
+        least = [x for x in fits[:3] for _ in range(min(3, self._left[x] - (x == length)))][:3]
+        if len(least) == 3 and sum(least) <= room:
+            return room
+        longest, low, high = 0, 0, len(fits) - 1
+        while low <= high:
+            total = fits[low] + fits[high]
+            if total > room:
+                high -= 1
+                continue
+            if low < high or self._left[fits[low]] - (fits[low] == length) > 1:
+                longest = max(longest, total)
+            low += 1
+        return longest
 
     def _fix(self, length: int, partner: int | None) -> None:
         """Close as many sequences with this pair as there are pieces for."""

@@ -34,7 +34,7 @@ DICTIONARY_BYTES = 64 * 1024
 #: A block is closed once it has so many bytes.
 BLOCK_BYTES = 4 << 20
 
-BLOCKS = """part int, before long, first_doc long, last_doc long, docs array<long>, counts array<long>,
+BLOCKS = """part int, before long, total long, first_doc long, last_doc long, docs array<long>, counts array<long>,
             ends array<long>, data binary, dictionary string"""
 
 
@@ -153,7 +153,7 @@ def write_token_store(
         before, ids, counts, ends, data = 0, [], [], [], bytearray()
 
         def close() -> pd.DataFrame:
-            row = (TaskContext.get().partitionId(), before, ids[0], ids[-1], ids, counts, ends, bytes(data), name)
+            row = (TaskContext.get().partitionId(), before, sum(counts), ids[0], ids[-1], ids, counts, ends, bytes(data), name)
             return pd.DataFrame([row], columns=[part.split()[0] for part in BLOCKS.split(",")])
 
         for batch in batches:
@@ -182,8 +182,8 @@ def read_token_store(spark: SparkSession, path: str, only: int | None = None) ->
     share_package(spark)
     name, dictionary = spark.read.parquet(f"{path}/dictionary").first()
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
-    # One row for each task that wrote blocks: few enough to send everywhere.
-    parts = blocks.groupBy("part").agg(F.max_by(F.col("before") + F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n), "before").alias("n"))
+    # Two numbers a block give one row for each task that wrote blocks: few enough to send everywhere.
+    parts = blocks.groupBy("part").agg(F.max(F.col("before") + F.col("total")).alias("n"))
     starts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
     if only is not None:
         blocks = blocks.where((F.col("first_doc") <= only) & (F.col("last_doc") >= only))

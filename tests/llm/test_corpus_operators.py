@@ -292,6 +292,40 @@ def test_plan_is_near_the_lower_bound():
     assert packing.Plan({}, 10).sequences == 0
 
 
+def fewest_sequences(pieces, capacity):
+    """The best packing, by trying every place for every piece."""
+    best = len(pieces)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(pieces):
+            best = len(rooms)
+            return
+        for room in set(rooms):
+            if room >= pieces[at]:
+                left = list(rooms)
+                left[left.index(room)] -= pieces[at]
+                place(at + 1, left)
+        place(at + 1, [*rooms, capacity - pieces[at]])
+
+    place(0, [])
+    return best
+
+
+def test_fixed_sequences_leave_the_best_packing_possible(monkeypatch):
+    monkeypatch.setattr(packing.Plan, "_best_fit", lambda self: None)
+    chosen, fixed = random.Random(13), 0
+    for _ in range(1500):
+        pieces = sorted((chosen.randint(chosen.choice([3, 12]), 50) for _ in range(chosen.randint(1, 9))), reverse=True)
+        plan = packing.Plan(Counter(pieces), 50)
+        left = sorted((length for length, n in plan._left.items() for _ in range(n)), reverse=True)
+        assert plan.sequences + fewest_sequences(left, 50) == fewest_sequences(pieces, 50)
+        fixed += plan.sequences
+    assert fixed > 1500
+
+
 def test_pages_by_rule_and_by_links(spark):
     link = '<a href="https://bad.test/x">x</a>'
     pages = [(1, "http://a.Good.org/en/1?q", ""), (2, "https://bad.test/spam/", ""), (3, "https://friend.net/", link), (4, None, None), (5, "no address", ""), (6, "http://other.net#x", None)]
