@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickgraph.functions import keys
 from clickgraph.operators import graph, pagerank as pr
 from clickgraph.operators.traffic import click_edges
 from tests.helpers import SMALL_GRAPH, edges, single_clicks
@@ -129,3 +130,18 @@ def test_batched_runs_with_split_hubs(spark):
     for run_id, steps in [(1, 2), (2, 10), (3, 0)]:
         for k, v in EXPECTED_RANKS[steps].items():
             assert got[(run_id, k)] == pytest.approx(v, abs=1e-9)
+
+
+@pytest.mark.parametrize("edges_per_piece", [1, 1_000_000])
+def test_graphs_ranked_together_equal_each_alone(spark, monkeypatch, edges_per_piece):
+    # With the first seed, titles of equal length share a key.
+    monkeypatch.setattr(keys, "hashed", lambda text, seed: F.xxhash64(F.lit(seed), F.col(text)) if seed else F.length(text).cast("long"))
+    # The second graph lacks two links; "empty" has no click at all.
+    rows = [(p, c, n, n if (p, c) not in (("B", "A"), ("B", "C")) else 0, 0) for p, c, n in SMALL_GRAPH]
+    links = spark.createDataFrame([*rows, ("A", "B", 1, 1, 0)], "prev_title string, curr_title string, all int, some int, empty int")
+    together = pr.rank_graphs(links, {"all": 10, "some": 3, "empty": 5}, edges_per_piece=edges_per_piece).collect()
+    assert len(together) == 5 and all(r["empty"] is None for r in together)
+    for name, steps in (("all", 10), ("some", 3)):
+        clicked = links.where(F.col(name) > 0).groupBy("prev_title", "curr_title").agg(F.sum(name).alias("n"))
+        alone = ranks_of(pr.pagerank(graph.transition_weights(graph.closed_graph(clicked)), steps))
+        assert {r["topic"]: r[name] for r in together if r[name] is not None} == pytest.approx(alone, rel=1e-12)
