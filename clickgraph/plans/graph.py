@@ -81,7 +81,7 @@ def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks of the dump graph at the fixed point of the recurrence."""
-    return pr.pagerank_until_stable(dump_weights(spark, data_dir))
+    return pr.settle_click_ranks(stored(dump_edges(spark, data_dir), "dump-edges"), rel_tol=1e-7)
 
 
 def rank_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,6 +141,16 @@ def test_refreshed_ranks_solve_the_equation(spark):
         assert all(abs(got[t] - exact[i]) <= 1e-4 * exact[i] for t, i in at.items())
 
 
+def test_settling_over_short_keys_keeps_titles(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "EDGES_PER_PIECE", 1)
+    links = edges(spark, [("x", "x", 3), ("x", "é", 1), ("é", "", 2), ("new", "x", 1), ("", "é", 5)])
+    settled = {r.topic: r["rank"] for r in pagerank.settle_click_ranks(links.where("prev_title != 'new'")).collect()}
+    known = spark.createDataFrame(list(settled.items()), "topic string, rank double")
+    got = {r.topic: r["rank"] for r in pagerank.settle_click_ranks(links, known, rel_tol=1e-7).collect()}
+    want = {r.topic: r["rank"] for r in pagerank.pagerank_until_stable(graph.transition_weights(graph.closed_graph(links))).collect()}
+    assert set(settled) == {"x", "é", ""} and got == pytest.approx(want, rel=1e-6)
+
+
 def test_a_click_takes_the_last_rank_from_before_its_day(spark):
     days = [dt.date(2017, 2, d) for d in (5, 6, 7)]
     history = spark.createDataFrame([("A", 1.0, days[0]), ("B", 2.0, days[0]), ("A", 3.0, days[1]), ("A", 9.0, days[2])], "topic string, rank double, date date")
