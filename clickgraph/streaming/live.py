@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickgraph.operators.clicks import CLICK_TOPIC, split_payloads, split_staged, stage_payloads
+from clickgraph.operators.clicks import CLICK_TOPIC, split_payloads, stage_payloads
 from clickgraph.sources.tables import spread
 from clickgraph.streaming import days, epochs
 from clickgraph.streaming.runner import with_trigger
@@ -56,6 +56,22 @@ def live_counts(clicks: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("count"), F.max("timestamp").alias("timestamp"))
 
 
+def judge_payloads(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
+    """What the live table and the quarantine need of each message.
+
+    Only a rejected payload keeps its id and text, so that the rows take little memory.
+    """
+    rejected = F.col("_reason").isNotNull()
+    return stage_payloads(messages, topic).select(
+        "arrival_ts",
+        F.col("_payload.prev_title").alias("prev_title"),
+        F.col("_click_time").alias("timestamp"),
+        F.when(rejected, F.col("message_id")).alias("message_id"),
+        F.when(rejected, F.col("value")).alias("value"),
+        F.col("_reason").alias("reason"),
+    )
+
+
 def start_live_counts(
     messages: DataFrame,
     table: str,
@@ -75,11 +91,10 @@ def start_live_counts(
     epochs.create_table(spark, quarantine, REJECT_SCHEMA)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        staged = stage_payloads(spread(batch), topic).persist()
-        good, bad = split_staged(staged, keep=["arrival_ts"])
-        epochs.write_epoch(live_counts(good), table, epoch_id)
-        epochs.write_epoch(bad.select(*REJECT_SCHEMA.fieldNames()), quarantine, epoch_id)
-        staged.unpersist()
+        judged = judge_payloads(spread(batch), topic).persist()
+        epochs.write_epoch(live_counts(judged.where("reason IS NULL")), table, epoch_id)
+        epochs.write_epoch(judged.where("reason IS NOT NULL").select(*REJECT_SCHEMA.fieldNames()), quarantine, epoch_id)
+        judged.unpersist()
 
     writer = (
         messages.writeStream.foreachBatch(write_batch)

@@ -270,3 +270,10 @@ def test_running_totals_are_folded(spark, tmp_path):
     want = {(G, 4, 9), (B, 2, 7), (None, 1, 1)}
     for where in (None, folded):
         assert {(r.source, r["count"], r.timestamp.second) for r in totals.read_running_totals(spark, table, where).collect()} == want
+
+
+def test_only_rejected_messages_keep_their_text(spark):
+    # The second payload is broken on purpose.
+    rows = [(at(1), payload("A", "B", "2017-02-07 16:34:00")), (at(2), "not json")]
+    judged = live.judge_payloads(messages(spark, rows)).orderBy("arrival_ts").collect()
+    assert [(r.prev_title, r.message_id, r.value, r.reason) for r in judged] == [("A", None, None, None), (None, 2, "not json", "not_object")]
