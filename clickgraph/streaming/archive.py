@@ -3,7 +3,8 @@
 Folders are named by topic, arrival hour (``yyyyMMddHH``, UTC) and micro-batch.
 A micro-batch that is repeated after a failure replaces its own folders, so
 whoever reads the folders by pattern finds every line once. Each hour of a
-micro-batch gets as many files as its bytes need.
+micro-batch gets as many files as its bytes need. Its messages are read again to
+write them, not kept in memory, as their text is most of the data.
 
 A line ends with a newline only. The few payloads that hold a newline themselves
 have it marked (see :func:`to_line`), so they stay on one line and come back whole.
@@ -79,9 +80,7 @@ def start_archive(
     """Start the archiver. ``max_records_per_file`` rolls files by line count."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        lines = archive_lines(batch, topic).persist()
-        _write_lines(lines, archive_dir, epoch_id, max_records_per_file)
-        lines.unpersist()
+        _write_lines(archive_lines(batch, topic), archive_dir, epoch_id, max_records_per_file)
 
     writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, every).start()
@@ -129,10 +128,9 @@ def start_rolling_archive(
     on replay."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        lines = archive_lines(batch, topic).persist()
+        lines = archive_lines(batch, topic)
         mean = lines.agg(F.avg(F.octet_length("value") + 1).alias("m")).first()["m"]
         _write_lines(lines, archive_dir, epoch_id, lines_per_file(mean, roll_bytes, check_every))
-        lines.unpersist()
 
     writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, every).start()

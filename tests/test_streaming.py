@@ -277,3 +277,11 @@ def test_only_rejected_messages_keep_their_text(spark):
     rows = [(at(1), payload("A", "B", "2017-02-07 16:34:00")), (at(2), "not json")]
     judged = live.judge_payloads(messages(spark, rows)).orderBy("arrival_ts").collect()
     assert [(r.prev_title, r.message_id, r.value, r.reason) for r in judged] == [("A", None, None, None), (None, 2, "not json", "not_object")]
+
+
+def test_archive_keeps_no_messages_in_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *a: pytest.fail("the lines were cached"))
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "archive")
+    stage_batches(spark, topic, [messages(spark, [(at(1), payload("A", "B", "2017-02-07 16:34:00"))])])
+    drain(archive.start_rolling_archive(stream_messages(spark, topic), out, str(tmp_path / "cp"), every=None))
+    assert archive.read_archive(spark, out).count() == 1
