@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from clickgraph.operators.topk import top_k
 from clickgraph.sources.tables import stored
 
+CLICKS_PER_PIECE = 100_000
+CLICKS_PER_PARTITION = 500_000
+
 
 def pair_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per (referrer, page): source, topic, count. A null title is its own group."""
@@ -72,24 +75,48 @@ def monthly_pairs(clicks: DataFrame, known: DataFrame, month: str) -> DataFrame:
     return rows.select("prev_id", F.when(F.col("type") != "redlink", F.col("_id")).alias("curr_id"), "n", "prev_title", "curr_title", "type")
 
 
-def traffic_report(clicks: DataFrame) -> DataFrame:
+def _by_period(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """Clicks and distinct pages of each hour, each day and in all, with and without the type, within ``keys``.
+
+    ``counted`` holds clicks per hour, type and page, and all rows of a page within
+    ``keys`` are in one partition, so that only the sums are shuffled.
+    """
+    periods = [("hour", F.col("hour")), ("day", F.date_trunc("day", "hour")), ("all", F.lit(None).cast("timestamp"))]
+    levels = [
+        F.struct(F.lit(name).alias("period"), F.lit(by_type).alias("by_type"), start.alias("start"), kind.alias("type"))
+        for name, start in periods
+        for by_type, kind in ((True, F.col("type")), (False, F.lit(None).cast("string")))
+    ]
+    rows = counted.select(*keys, "curr_title", "n", F.inline(F.array(*levels)))
+    group = [*keys, "period", "by_type", "start", "type"]
+    pages = rows.groupBy(*group, "curr_title").agg(F.sum("n").alias("n"))
+    return pages.groupBy(*group).agg(F.sum("n").alias("count"), F.count("curr_title").alias("pages"))
+
+
+def traffic_report(clicks: DataFrame, clicks_per_piece: int = CLICKS_PER_PIECE) -> DataFrame:
     """Clicks and distinct pages per hour, per day and in all, each also by type and by referrer.
 
-    Clicks are counted once per hour, type, referrer and page; all twelve levels come
-    from those counts in one pass. A missing type or referrer is a group of its own.
+    A referrer's clicks are counted in one partition for all its levels. One with more than
+    ``clicks_per_piece`` clicks has several, each with pages of its own, whose
+    counts add up. A missing type or referrer is a group of its own.
     """
     hour = F.date_trunc("hour", "timestamp").alias("hour")
-    counted = clicks.groupBy(hour, "type", F.col("prev_title").alias("source"), "curr_title").agg(F.count("*").alias("n"))
-    counted = counted.withColumn("day", F.date_trunc("day", "hour"))
-    levels = [[*period, *by_type, *by_source] for period in (["hour"], ["day"], []) for by_type in (["type"], []) for by_source in (["source"], [])]
-    sets = counted.groupingSets(levels, "hour", "day", "type", "source")
-    rows = sets.agg(
-        *[(F.grouping(name) == 0).alias(f"by_{name}") for name in ("hour", "day", "type", "source")],
-        F.sum("n").cast("long").alias("count"),
-        F.countDistinct("curr_title").alias("pages"),
-    ).where("count IS NOT NULL")
-    period = F.when(F.col("by_hour"), "hour").when(F.col("by_day"), "day").otherwise("all")
-    return rows.select(period.alias("period"), "by_type", "by_source", F.coalesce("hour", "day").alias("start"), "type", "source", "count", "pages")
+    clicks = stored(clicks.select(hour, "type", F.col("prev_title").alias("source"), "curr_title"), "hourly-clicks")
+    parts = max(clicks.sparkSession.sparkContext.defaultParallelism, -(-clicks.count() // CLICKS_PER_PARTITION))
+
+    # Few referrers have that many clicks.
+    busy = clicks.groupBy(F.col("source").alias("_busy")).agg(F.ceil(F.count("*") / clicks_per_piece).alias("_pieces")).where("_pieces > 1")
+    piece = F.pmod(F.xxhash64("curr_title"), F.coalesce("_pieces", F.lit(1))).alias("piece")
+    dealt = clicks.join(F.broadcast(busy), F.col("source").eqNullSafe(F.col("_busy")), "left").select("source", piece, "hour", "type", "curr_title")
+    dealt = dealt.repartition(parts, "source", "piece").groupBy("source", "piece", "hour", "type", "curr_title").agg(F.count("*").alias("n"))
+    by_source = _by_period(dealt, ["source", "piece"]).withColumn("by_source", F.lit(True))
+
+    hourly = clicks.groupBy("hour", "type", "curr_title").agg(F.count("*").alias("n")).repartition(parts, "curr_title")
+    overall = _by_period(hourly, []).select(F.lit(None).cast("string").alias("source"), "*", F.lit(False).alias("by_source"))
+
+    key = ["period", "by_type", "by_source", "start", "type", "source"]
+    rows = by_source.drop("piece").unionByName(overall).groupBy(*key)
+    return rows.agg(F.sum("count").alias("count"), F.sum("pages").alias("pages"))
 
 
 def approx_top_pairs(clicks: DataFrame, k: int = 10, eps: float = 1e-4) -> DataFrame:

@@ -223,3 +223,17 @@ def test_origins_of_readers_by_hand(spark):
     rows = [("g", "A", 3), ("B", "A", 1), ("A", "B", 1), ("h", "B", 1), ("A", "g", 5), ("g", "h", 1), ("lost", "C", 2), ("C", "C", 2)]
     found = {(r.topic, r.source): r.share for r in insights.reader_origins(edges(spark, rows), referrers, steps=2).collect()}
     assert found == {("A", "g"): 0.75, ("A", "h"): 0.125, ("B", "g"): 0.375, ("B", "h"): 0.5, ("C", "g"): 0, ("C", "h"): 0}
+
+
+def test_traffic_report_counts_each_page_once_for_a_busy_referrer(spark):
+    noon = dt.datetime(2017, 2, 7, 12)
+    rows = [(noon + dt.timedelta(hours=i % 3), kind, source, page)
+            for i in range(12) for kind in ("link", None) for source in ("A", None) for page in (f"P{i % 5}", None)]
+    clicks = spark.createDataFrame(rows, "timestamp timestamp, type string, prev_title string, curr_title string")
+    report = traffic.traffic_report(clicks, clicks_per_piece=5)
+    found = {(r.period, r.start, r.type, r.source): (r["count"], r.pages) for r in report.where("by_type AND by_source").collect()}
+    every = {(r.period, r.start): (r["count"], r.pages) for r in report.where("NOT by_type AND NOT by_source").collect()}
+    assert found[("all", None, "link", "A")] == found[("all", None, None, None)] == (24, 5)
+    assert found[("hour", noon, None, "A")] == (8, 4)
+    assert every[("all", None)] == every[("day", dt.datetime(2017, 2, 7))] == (96, 5)
+    assert report.count() == len({tuple(r)[:6] for r in report.collect()}) == 5 * (4 + 2 + 2 + 1)
