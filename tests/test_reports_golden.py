@@ -237,3 +237,14 @@ def test_traffic_report_counts_each_page_once_for_a_busy_referrer(spark):
     assert found[("hour", noon, None, "A")] == (8, 4)
     assert every[("all", None)] == every[("day", dt.datetime(2017, 2, 7))] == (96, 5)
     assert report.count() == len({tuple(r)[:6] for r in report.collect()}) == 5 * (4 + 2 + 2 + 1)
+
+
+def test_origins_of_more_referrers_than_are_traced_at_once(spark):
+    names = [f"g{i}" for i in range(insights.REFERRERS_AT_ONCE + 2)]
+    rows = [(name, "A", 1) for name in names] + [("A", "B", 1), ("B", "A", len(names))]
+    referrers = spark.createDataFrame([(name,) for name in [*names, "unused"]], "source string")
+    found = {(r.topic, r.source): r.share for r in insights.reader_origins(edges(spark, rows), referrers, steps=3).collect()}
+    # A's readers come from outside or, as often, back from B.
+    part = 1 / (2 * len(names))
+    expected = {("A", name): part * 1.5 for name in names} | {("B", name): part for name in names}
+    assert found == pytest.approx(expected | {("A", "unused"): 0, ("B", "unused"): 0})
