@@ -5,6 +5,7 @@ from pathlib import Path
 
 from clickgraph.operators import pagerank
 from clickgraph.sources import stores
+from clickgraph.sources.tables import spread
 
 PAIRS = "source string, topic string, count bigint"
 
@@ -37,3 +38,9 @@ def test_a_later_run_without_ranks_empties_its_date(spark, tmp_path):
 def test_steps_to_settle():
     assert pagerank.steps_to_settle(2_000_000) == 205
     assert pagerank.steps_to_settle(0) > 0
+
+
+def test_only_inputs_with_few_splits_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 100, 1, cores - 1)).rdd.getNumPartitions() == cores - 1
+    assert spread(spark.range(0, 100, 1, cores // 2)).rdd.getNumPartitions() == cores
