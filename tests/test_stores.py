@@ -4,6 +4,7 @@ import datetime as dt
 from pathlib import Path
 
 from clickgraph.operators import pagerank
+from clickgraph.session import shared_dir
 from clickgraph.sources import stores
 from clickgraph.sources.tables import spread
 
@@ -40,6 +41,17 @@ def test_steps_to_settle():
     assert pagerank.steps_to_settle(0) > 0
 
 
+def test_rankings_keep_only_their_last_steps(spark):
+    tables = lambda name: {*Path(shared_dir(spark).removeprefix("file:"), "clickgraph").glob(f"{name}-*")}
+    links = spark.createDataFrame([(f"P{i}", f"P{i + 1}", 1) for i in range(8)], "prev_title string, curr_title string, n bigint")
+    before = tables("page-ranks")
+    assert pagerank.rank_graphs(links, {"n": 6}).count() == 9
+    assert len(tables("page-ranks") - before) == 3  # the starting ranks and two steps
+    before = tables("rank-state")
+    assert pagerank.settle_click_ranks(links).count() == 9
+    assert len(tables("rank-state") - before) == 2
+
+
 def test_only_inputs_with_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 100, 1, cores - 1)).rdd.getNumPartitions() == cores - 1
