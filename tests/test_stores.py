@@ -1,12 +1,15 @@
 """Stored tables: what a later write replaces and what it leaves alone."""
 
 import datetime as dt
+import os
+import tempfile
+import time
 from pathlib import Path
 
 from clickgraph.operators import pagerank
 from clickgraph.session import shared_dir
 from clickgraph.sources import stores
-from clickgraph.sources.tables import spread
+from clickgraph.sources.tables import loop_store, spread, stored
 
 PAIRS = "source string, topic string, count bigint"
 
@@ -56,3 +59,17 @@ def test_only_inputs_with_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 100, 1, cores - 1)).rdd.getNumPartitions() == cores - 1
     assert spread(spark.range(0, 100, 1, cores // 2)).rdd.getNumPartitions() == cores
+
+
+def test_storing_a_table_leaves_no_shuffle_files(spark):
+    local = Path(os.environ.get("SPARK_LOCAL_DIRS") or tempfile.gettempdir())
+    files = lambda: {*local.glob("blockmgr-*/*/shuffle_*.data")}
+    before = files()
+    # Frames that are still in use keep their shuffle files from being collected as garbage.
+    twos, threes = (spark.range(1000).selectExpr(f"id % {n} AS k").groupBy("k").count() for n in (2, 3))
+    assert len(stored(twos, "counts").collect()) == 2
+    assert len(loop_store(spark, "counts")(threes).collect()) == 3
+    ends = time.monotonic() + 10
+    while files() - before and time.monotonic() < ends:
+        time.sleep(0.2)
+    assert not files() - before
