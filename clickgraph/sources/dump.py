@@ -64,8 +64,8 @@ def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PAIR_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
 
-# A monthly dump is tab-separated text without quotes, one line a row, so that large
-# files can be read in parts. Inside text these stand for the characters that would
+# A monthly dump is gzipped tab-separated text without quotes, one line a row, in as
+# many files as tasks wrote it. Inside text these stand for the characters that would
 # break a line, and \N for a missing text.
 ESCAPES = {"\\": "\\\\", "\t": "\\t", "\n": "\\n", "\r": "\\r", "\0": "\\0"}
 MISSING = "\\N"
@@ -111,7 +111,7 @@ def write_monthly_dump(rows: DataFrame, path: str, month: str) -> None:
     spark = rows.sparkSession
     run = (_newest_run(spark, path, month) or 0) + 1
     fields = [_escaped(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name) for f in DUMP_SCHEMA]
-    rows.select(*fields).write.mode("overwrite").options(**TSV_OPTIONS).csv(f"{path}/{month}/run-{run}")
+    rows.select(*fields).write.mode("overwrite").options(**TSV_OPTIONS, compression="gzip").csv(f"{path}/{month}/run-{run}")
     spark.createDataFrame([(month, run)], "month string, run bigint").coalesce(1).write.mode("append").parquet(f"{path}/current")
 
 

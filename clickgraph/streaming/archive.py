@@ -8,6 +8,8 @@ write them, not kept in memory, as their text is most of the data.
 
 A line ends with a newline only. The few payloads that hold a newline themselves
 have it marked (see :func:`to_line`), so they stay on one line and come back whole.
+Files are gzipped, as payloads are much alike. Such a file is read by one task, but
+none has more lines than one task wrote.
 """
 
 from __future__ import annotations
@@ -62,6 +64,7 @@ def _write_lines(lines: DataFrame, archive_dir: str, epoch_id: int, max_records:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", "\n")
+        .option("compression", "gzip")
         .partitionBy("topic", "hour", "epoch")
     )
     if max_records:

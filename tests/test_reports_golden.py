@@ -40,6 +40,13 @@ def test_titles_survive_the_dump_and_a_month_replaces_itself(spark, tmp_path):
     assert dump.read_monthly_dump(spark, path, "2017-03").count() == 0
 
 
+def test_the_dump_takes_little_room(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("1L prev_id", "2L curr_id", "id n", "'other-google' prev_title", "'Main_Page' curr_title", "'link' type").coalesce(1)
+    dump.write_monthly_dump(rows, str(tmp_path), "2017-02")
+    assert dump.read_monthly_dump(spark, str(tmp_path), "2017-02").count() == 2000
+    assert sum(file.stat().st_size for file in tmp_path.rglob("part-*")) < 2000 * 10
+
+
 def test_monthly_pairs_take_ids_from_either_side(spark):
     known = spark.createDataFrame(
         [(7, 8, 1, "A", "B", "link"), (5, None, 1, "B", "A", "link"), (None, 9, 1, "other-x", "C ", "other"), (None, None, None, None, None, "link")], DUMP_SCHEMA

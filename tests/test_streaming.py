@@ -232,6 +232,15 @@ def test_archive_keeps_line_breaks_and_forgets_a_failed_micro_batch(spark, tmp_p
     assert archive.scan_archive(spark, archive.archive_pattern(out)).count() == 4
 
 
+def test_archived_text_takes_little_room(spark, tmp_path):
+    folder, out = str(tmp_path / "topic"), tmp_path / "archive"
+    value = payload(G, "A", "2017-02-07 16:34:48")
+    stage_batches(spark, folder, [messages(spark, [(dt.datetime(2017, 2, 7, 16, 35), value)] * 500)])
+    drain(archive.start_archive(stream_messages(spark, folder, 1), str(out), str(tmp_path / "checkpoint"), every=None))
+    assert archive.read_archive(spark, str(out)).count() == 500
+    assert sum(file.stat().st_size for file in out.rglob("part-*")) < 500 * len(value) / 5
+
+
 def test_compacted_days_change_in_one_step(spark, staged, tmp_path):
     base = str(tmp_path / "live")
     series = sorted(map(tuple, run_live(spark, staged, base).select("batch_time", "source", "count").collect()))
